@@ -1,0 +1,28 @@
+"""Join helpers with a size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows we are willing to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
+    when the table turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark a dimension table for broadcast when it is proven small.
+
+    Beyond ``max_rows`` the table is joined by shuffle instead; adaptive
+    execution then splits skewed keys (a model used by a third of the
+    users, say) across tasks.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
