@@ -24,6 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when a Hadoop glob pattern matches at least one path."""
+    fs, jpath = _hadoop_path(spark, pattern)
+    found = fs.globStatus(jpath)
+    return found is not None and len(found) > 0
+
+
 def size_output(df: DataFrame, files: int | None) -> DataFrame:
     """Set the number of output files.
 
@@ -40,6 +47,24 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     size_output(df, files).write.mode("overwrite").parquet(path)
 
 
+def overwrite_days(df: DataFrame, root: str, n_days: int, files_per_day: int = 10) -> None:
+    """Replace the ``day`` partitions of ``root`` that ``df`` has rows for.
+
+    Dynamic partition overwrite: other days are untouched, and each day is
+    swapped in whole when the job commits.  Each day is spread over about
+    ``files_per_day`` files by a hash of all columns.
+    """
+    data_cols = [c for c in df.columns if c != "day"]
+    bucket = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_day))
+    (
+        df.repartition(max(n_days, 1) * files_per_day, F.col("day"), bucket)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(root)
+    )
+
+
 def write_daily(
     df: DataFrame,
     root: str,
@@ -66,15 +91,7 @@ def write_daily(
         raise ValueError(f"end {last} is before start {first}")
     n_days = (last - first).days + 1
     in_range = df.where(F.col("day").between(F.lit(first), F.lit(last)))
-    data_cols = [c for c in in_range.columns if c != "day"]
-    bucket = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_day))
-    (
-        in_range.repartition(n_days * files_per_day, F.col("day"), bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(root)
-    )
+    overwrite_days(in_range, root, n_days, files_per_day)
     if days_with_rows is None:
         days_with_rows = [
             r["day"] for r in in_range.select("day").distinct().collect()

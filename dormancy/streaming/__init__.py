@@ -1,0 +1,5 @@
+"""Incremental daily extraction with Structured Streaming."""
+
+from dormancy.streaming.daily import apply_batch, read_daily_table, start_daily_stream
+
+__all__ = ["apply_batch", "read_daily_table", "start_daily_stream"]
