@@ -16,18 +16,15 @@ from dormancy.sources.sinks import write_table
 from dormancy.sources.tables import TableFolder, read_table
 from dormancy.sources.workspace import new_run_folder
 
-FILES_PER_DAY = 10
-
-
-def write_partitioned(df: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Write a new ``day``-partitioned table and return it read back.
 
-    Rows of a day are spread over about ``files_per_day`` files by a hash
-    of all columns, so one heavy device cannot make a file huge.
+    The rows are rebalanced by ``day`` before the write: adaptive execution
+    packs small days into one file each and splits a large day across
+    several tasks and files of the advisory partition size, so file sizes
+    follow the data instead of a fixed count.
     """
-    data_cols = [c for c in df.columns if c != "day"]
-    bucket = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_day))
-    df.repartition(F.col("day"), bucket).write.mode("overwrite").partitionBy("day").parquet(path)
+    df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return read_table(df.sparkSession, path).select(*df.columns)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dormancy.functions.dates import as_date
 from dormancy.operators.features import action_features
 from dormancy.operators.labels import active_users, label_features
 from dormancy.operators.windows import busiest_app, lookahead_window, lookback_window
@@ -34,6 +35,9 @@ class Study:
     seed: int = 7
     tz: str = "UTC"
 
+    def __post_init__(self):
+        object.__setattr__(self, "watch_day", as_date(self.watch_day))
+
     def replace(self, **changes) -> "Study":
         return dataclasses.replace(self, **changes)
 

@@ -15,6 +15,8 @@ from dormancy.plans import (
     feature_sql as fs,
     model_jobs as mj,
     model_sql as ms,
+    retention_jobs as rj,
+    retention_sql as rs,
 )
 
 CASES = {
@@ -65,6 +67,9 @@ CASES = {
     "categorical_feature_maps": (mj.run_categorical_feature_maps, ms.CATEGORICAL_FEATURE_MAPS_SQL),
     "feature_vectors": (mj.run_feature_vectors, ms.FEATURE_VECTORS_SQL),
     "training_set": (mj.run_training_set, ms.TRAINING_SET_SQL),
+    "label_window_retention": (rj.run_label_window_retention, rs.LABEL_WINDOW_RETENTION_SQL),
+    "install_cohort_retention": (rj.run_install_cohort_retention, rs.INSTALL_COHORT_RETENTION_SQL),
+    "churn_rate_by_watch_day": (rj.run_churn_rate_by_watch_day, rs.CHURN_RATE_BY_WATCH_DAY_SQL),
 }
 
 _connections: dict[str, object] = {}
