@@ -150,14 +150,31 @@ def action_features(
     user-level statistics.  A 1970-01-01 default install date passes; a
     null install date never does.
     """
-    stats = user_statistics(
-        activity_gaps(user_day_rollup(window, by), by), watch_day, period, by
-    ).where(F.col("fPeriodActive") > F.lit(min_active))
-    profiles = stats.select("*", F.inline("profiles")).drop("profiles")
-    with_tenure = profiles.withColumn(
+    stats = user_statistics(activity_gaps(user_day_rollup(window, by), by), watch_day, period, by)
+    profiles = attach_profiles(filter_min_activity(stats, min_active))
+    return filter_min_tenure(with_tenure(profiles), min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
+
+
+def filter_min_activity(stats: DataFrame, bound: float = 2) -> DataFrame:
+    """Users with more than ``bound`` rollup rows (strict)."""
+    return stats.where(F.col("fPeriodActive") > F.lit(bound))
+
+
+def attach_profiles(stats: DataFrame) -> DataFrame:
+    """One row per user and (install date, model) profile, carrying the user's statistics."""
+    return stats.select("*", F.inline("profiles")).drop("profiles")
+
+
+def with_tenure(profiles: DataFrame) -> DataFrame:
+    """Adds ``tAliveTime``: days from the install date to the user's last active day."""
+    return profiles.withColumn(
         "tAliveTime", F.datediff(F.col("last_day"), F.col("installTime")).cast("double")
-    ).where(F.col("tAliveTime") > F.lit(min_tenure))
-    return with_tenure.select(*by, *FEATURE_TABLE_COLUMNS)
+    )
+
+
+def filter_min_tenure(features: DataFrame, days: float = 7) -> DataFrame:
+    """Rows with a tenure above ``days`` (strict); null tenure never passes."""
+    return features.where(F.col("tAliveTime") > F.lit(days))
 
 
 def user_gap_stats(rollup: DataFrame, by: list[str] = ()) -> DataFrame:

@@ -38,16 +38,18 @@ def label_features(features: DataFrame, active: DataFrame, by: list[str] = ()) -
     beyond the one that produced each side.
     """
     keys = [*by, "tdid"]
-    flags = active.select(*keys, F.lit(True).alias("_active"))
-    return (
-        features.join(flags, keys, "left")
-        .withColumn(
-            "label",
-            F.when(F.col("_active"), F.lit(RETAINED)).otherwise(F.lit(CHURNED)),
-        )
-        .drop("_active")
-        .select(*features.columns, "label")
-    )
+    joined = features.join(active.select(*keys, "label"), keys, "left")
+    return fill_label(joined).select(*features.columns, "label")
+
+
+def fill_label(df: DataFrame) -> DataFrame:
+    """A missing label means no activity in the label window: churned."""
+    return df.withColumn("label", F.coalesce(F.col("label"), F.lit(CHURNED)))
+
+
+def filter_class(df: DataFrame, label: float) -> DataFrame:
+    """The churned (1.0) or retained (0.0) rows."""
+    return df.where(F.col("label") == F.lit(float(label)))
 
 
 def label_balance(labeled: DataFrame) -> DataFrame:

@@ -54,3 +54,34 @@ def day_folder_paths(root: str, start: str | dt.date, end: str | dt.date) -> lis
         f"{base}/{(first + dt.timedelta(days=i)).strftime('%Y/%m/%d')}/*/"
         for i in range(max(days, 0))
     ]
+
+
+def read_dated_folders(
+    spark: SparkSession,
+    root: str,
+    start: str | dt.date,
+    end: str | dt.date,
+    schema=None,
+) -> DataFrame:
+    """Read a ``root/yyyy/MM/dd/<part>/`` layout for the days ``[start, end]``.
+
+    Only the folders of the requested days are listed.  ``log_day`` is taken
+    from each file's folder path, so rows carry the day they were uploaded
+    into.  Days with no folder are skipped; ``end`` before ``start`` reads
+    nothing.
+    """
+    from dormancy.sources.sinks import glob_matches
+
+    paths = [p for p in day_folder_paths(root, start, end) if glob_matches(spark, p)]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if not paths:
+        if schema is None:
+            raise ValueError(f"no day folders under {root} for {start}..{end}")
+        return spark.createDataFrame([], schema)
+    df = reader.parquet(*paths)
+    folder_day = F.to_date(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd"
+    )
+    if "log_day" in df.columns:
+        df = df.drop("log_day")
+    return df.withColumn("log_day", folder_day)
