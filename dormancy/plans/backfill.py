@@ -89,15 +89,6 @@ def _batches(days: list[dt.date], size: int | None) -> list[list[dt.date]]:
     return batches
 
 
-def days_with_kept_events(raw: DataFrame, app_keys: list[str]) -> set[dt.date]:
-    """Upload days that hold at least one event the extraction keeps.
-
-    Reads three columns only; the result has one row per day of the range.
-    """
-    kept = raw.where(ext.is_tracked(F.col("app.appKey"), app_keys) & F.col("tdid").isNotNull())
-    return {r["log_day"] for r in kept.select("log_day").distinct().collect()}
-
-
 def backfill_daily(
     spark: SparkSession,
     raw_path: str,
@@ -133,10 +124,9 @@ def backfill_daily(
         if max_batches is not None and n >= max_batches:
             return BackfillResult(key, done, skipped, True)
         raw = read_raw_events(spark, raw_path, batch[0], batch[-1])
-        present = days_with_kept_events(raw, app_keys)
         daily = ext.daily_activity(raw, app_keys, tz)
-        write_daily(daily, target, batch[0], batch[-1], files_per_day, sorted(present))
-        _record(spark, target, key, batch, present)
+        written = write_daily(daily, target, batch[0], batch[-1], files_per_day)
+        _record(spark, target, key, batch, set(written))
         done.extend(batch)
     return BackfillResult(key, done, skipped, False)
 

@@ -68,12 +68,32 @@ def run_extract_keep_null_install(spark, tables_dir, tz: str = "UTC") -> DataFra
     return ext.daily_activity(inputs.raw(), inputs.app_keys, tz, default_install=False)
 
 
+def extraction_rejects(raw: DataFrame, app_keys: list[str], side_table: str) -> DataFrame:
+    """Write dropped raw rows with their reason to ``side_table``; return counts by reason.
+
+    One pass over the raw log writes the side table; the dropped counts come
+    from that (much smaller) table and the kept count from the total row
+    count, which Parquet answers from file footers.
+    """
+    write_table(ext.rejected_events(raw, app_keys), side_table)
+    spark = raw.sparkSession
+    dropped = {
+        r["reason"]: r["events"]
+        for r in read_table(spark, side_table).groupBy("reason").agg(F.count(F.lit(1)).alias("events")).collect()
+    }
+    total = raw.count()
+    rows = [
+        ("untracked_app", dropped.get("untracked_app", 0)),
+        ("null_tdid", dropped.get("null_tdid", 0)),
+        ("kept", total - sum(dropped.values())),
+    ]
+    return spark.createDataFrame(rows, "reason STRING, events BIGINT")
+
+
 def run_extraction_rejects(spark, tables_dir) -> DataFrame:
     """Kept and dropped raw rows by reason; dropped rows go to a side table."""
     inputs = RawInputs(spark, tables_dir)
-    raw = inputs.raw()
-    write_table(ext.rejected_events(raw, inputs.app_keys), new_run_folder(spark, "extraction_rejects"))
-    return ext.extraction_counts(raw, inputs.app_keys)
+    return extraction_rejects(inputs.raw(), inputs.app_keys, new_run_folder(spark, "extraction_rejects"))
 
 
 def run_late_event_report(spark, tables_dir) -> DataFrame:

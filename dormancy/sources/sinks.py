@@ -65,14 +65,27 @@ def overwrite_days(df: DataFrame, root: str, n_days: int, files_per_day: int = 1
     )
 
 
+def day_folder_files(spark: SparkSession, root: str, days: list[dt.date]) -> dict[dt.date, frozenset]:
+    """Data file names in each ``root/day=D`` folder that exists (metadata only)."""
+    out: dict[dt.date, frozenset] = {}
+    for day in days:
+        fs, jpath = _hadoop_path(spark, f"{root.rstrip('/')}/day={day.isoformat()}")
+        if fs.exists(jpath):
+            out[day] = frozenset(
+                str(st.getPath().getName())
+                for st in fs.listStatus(jpath)
+                if not str(st.getPath().getName()).startswith(("_", "."))
+            )
+    return out
+
+
 def write_daily(
     df: DataFrame,
     root: str,
     start: str | dt.date,
     end: str | dt.date,
     files_per_day: int = 10,
-    days_with_rows: list[dt.date] | None = None,
-) -> None:
+) -> list[dt.date]:
     """Replace exactly the days ``[start, end]`` of a ``day``-partitioned table.
 
     Rows are written with dynamic partition overwrite, so days outside the
@@ -82,28 +95,27 @@ def write_daily(
     columns, so a device holding many rows cannot make one file huge.
 
     A day in the range with no new rows must end up empty even if it held
-    rows before; dynamic overwrite leaves such a day alone, so each of those
-    days is overwritten with an empty frame.  Pass ``days_with_rows`` when the
-    caller already knows them; otherwise they are computed from ``df``.
+    rows before; dynamic overwrite leaves such a day alone.  Those days are
+    found from the folder listings alone: a folder whose files are the same
+    before and after the write received no rows, and is overwritten with an
+    empty frame.  Returns the days that received rows.
     """
     first, last = as_date(start), as_date(end)
     if last < first:
         raise ValueError(f"end {last} is before start {first}")
     n_days = (last - first).days + 1
+    days = [first + dt.timedelta(days=i) for i in range(n_days)]
+    spark = df.sparkSession
+    before = day_folder_files(spark, root, days)
     in_range = df.where(F.col("day").between(F.lit(first), F.lit(last)))
     overwrite_days(in_range, root, n_days, files_per_day)
-    if days_with_rows is None:
-        days_with_rows = [
-            r["day"] for r in in_range.select("day").distinct().collect()
-        ]
-    present = set(days_with_rows)
-    spark = df.sparkSession
+    after = day_folder_files(spark, root, days)
+    written = [day for day in days if day in after and after[day] != before.get(day)]
+    stale = [day for day in days if day in before and after.get(day) == before[day] and before[day]]
     empty = in_range.drop("day").limit(0)
-    for i in range(n_days):
-        day = first + dt.timedelta(days=i)
-        folder = f"{root.rstrip('/')}/day={day.isoformat()}"
-        if day not in present and path_exists(spark, folder):
-            empty.write.mode("overwrite").parquet(folder)
+    for day in stale:
+        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/day={day.isoformat()}")
+    return written
 
 
 def report_folder(root: str, run_id: str | None = None) -> str:
