@@ -47,18 +47,23 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     size_output(df, files).write.mode("overwrite").parquet(path)
 
 
-def overwrite_days(df: DataFrame, root: str, n_days: int, files_per_day: int = 10) -> None:
+def overwrite_days(df: DataFrame, root: str, n_days: int, files_per_day: int | None = 10) -> None:
     """Replace the ``day`` partitions of ``root`` that ``df`` has rows for.
 
     Dynamic partition overwrite: other days are untouched, and each day is
     swapped in whole when the job commits.  Each day is spread over about
-    ``files_per_day`` files by a hash of all columns.
+    ``files_per_day`` files by a hash of all columns; with ``None`` adaptive
+    execution sizes the files instead (one per small day, several for a
+    large one).
     """
-    data_cols = [c for c in df.columns if c != "day"]
-    bucket = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_day))
+    if files_per_day is None:
+        laid_out = df.hint("rebalance", "day")
+    else:
+        data_cols = [c for c in df.columns if c != "day"]
+        bucket = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_day))
+        laid_out = df.repartition(max(n_days, 1) * files_per_day, F.col("day"), bucket)
     (
-        df.repartition(max(n_days, 1) * files_per_day, F.col("day"), bucket)
-        .write.mode("overwrite")
+        laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(root)

@@ -58,7 +58,7 @@ def apply_batch(
     target: str,
     app_keys: list[str],
     tz: str = "UTC",
-    files_per_day: int = 10,
+    files_per_day: int | None = None,
 ) -> None:
     """Store one batch's delta and rebuild the days it touched (idempotent per batch)."""
     spark = batch.sparkSession
@@ -97,7 +97,7 @@ def start_daily_stream(
     app_keys: list[str],
     *,
     tz: str = "UTC",
-    files_per_day: int = 10,
+    files_per_day: int | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
