@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment jobs in ``enrichment_jobs``."""
+"""Check SQL (DuckDB dialect) for the enrichment jobs in ``enrichment_jobs``."""
 
 from __future__ import annotations
 

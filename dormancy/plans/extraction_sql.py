@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the extraction jobs in ``extraction_jobs``."""
+"""Check SQL (DuckDB dialect) for the extraction jobs in ``extraction_jobs``."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ DataFrame; study settings default to ``DEFAULT_STUDY``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from dormancy.sources.workspace import new_run_folder
 
 FEATURE_TABLE_FILES = 6
 
+LOG = logging.getLogger(__name__)
+
 
 def run_scan_day_range(
     spark: SparkSession,
@@ -41,11 +44,20 @@ def run_lookahead_window(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Dat
 
 
 def run_window_coverage(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Rows per day over both windows; label days without data fail the check."""
+    """Rows per day over both windows; label days without data fail the check.
+
+    The failed check is logged; ``require_label_coverage`` turns it into an
+    error for jobs that must not label on missing days.
+    """
     inputs = StudyInputs(spark, tables_dir, study)
-    return win.window_coverage(
+    coverage = win.window_coverage(
         inputs.activity, inputs.app_key, study.watch_day, study.period, study.label_period
     )
+    try:
+        win.require_label_coverage(coverage)
+    except win.CoverageError as failed:
+        LOG.warning("window coverage check failed: %s", failed)
+    return coverage
 
 
 def _rollup(spark, tables_dir, study: Study) -> DataFrame:

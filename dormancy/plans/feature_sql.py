@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the window, feature and label jobs.
+"""Check SQL (DuckDB dialect) for the window, feature and label jobs.
 
 Each constant states, over the stored tables, what the matching ``run_*``
 job in ``feature_jobs`` returns; the tests compare the two.  A "segment" is

@@ -203,8 +203,13 @@ def run_score_new_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) ->
 def churn_from_features(
     spark: SparkSession, feature_path: str, tables_dir: str, study: Study
 ) -> DataFrame:
-    """Train and evaluate from a saved feature table plus the activity table for labels."""
+    """Train and evaluate from a saved feature table plus the activity table for labels.
+
+    Fails with ``CoverageError`` when a label-window day has no data, since
+    every user would then look churned on that day.
+    """
     inputs = StudyInputs(spark, tables_dir, study)
+    inputs.require_coverage()
     features = read_table(spark, feature_path)
     labeled = lab.label_features(features, lab.active_users(inputs.lookahead()))
     return evaluate_and_report(
@@ -224,8 +229,12 @@ END_TO_END_RATIO = 0.5
 
 
 def churn_end_to_end(spark: SparkSession, tables_dir: str, study: Study, ratio: float) -> DataFrame:
-    """Daily activity to saved features, count report, labels, rebalanced training, metrics."""
+    """Daily activity to saved features, count report, labels, rebalanced training, metrics.
+
+    Fails with ``CoverageError`` when a label-window day has no data.
+    """
     inputs = StudyInputs(spark, tables_dir, study)
+    inputs.require_coverage()
     features = save_feature_table(inputs.features(), new_run_folder(spark, "action_features"))
     write_report(feature_count(features), new_run_folder(spark, "feature_count_report"))
     labeled = lab.label_features(features, lab.active_users(inputs.lookahead()))

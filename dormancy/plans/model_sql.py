@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-input jobs in ``model_jobs``.
+"""Check SQL (DuckDB dialect) for the model-input jobs in ``model_jobs``.
 
 The per-user random numbers are the same md5-based values the library uses
 (first 32 bits of ``md5('salt:seed:tdid')`` over 2^32), so the sampled and

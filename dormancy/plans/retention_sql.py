@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``retention_jobs``."""
+"""Check SQL (DuckDB dialect) for the jobs in ``retention_jobs``."""
 
 from __future__ import annotations
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dormancy.functions.dates import as_date
 from dormancy.operators.features import action_features
 from dormancy.operators.labels import active_users, label_features
-from dormancy.operators.windows import busiest_app, lookahead_window, lookback_window
+from dormancy.operators.windows import (
+    busiest_app,
+    lookahead_window,
+    lookback_window,
+    require_label_coverage,
+    window_coverage,
+)
 from dormancy.sources.tables import TableFolder
 
 
@@ -82,6 +88,15 @@ class StudyInputs:
         w = watch_day or s.watch_day
         return action_features(self.lookback(w), w, s.period, s.min_active, s.min_tenure)
 
+    def require_coverage(self, watch_day: dt.date | None = None) -> None:
+        """Fail when a day of the label window has no data for the app."""
+        s = self.study
+        require_label_coverage(
+            window_coverage(
+                self.activity, self.app_key, watch_day or s.watch_day, s.period, s.label_period
+            )
+        )
+
     def labeled(self, watch_day: dt.date | None = None) -> DataFrame:
         w = watch_day or self.study.watch_day
         return label_features(self.features(w), active_users(self.lookahead(w)))

@@ -1,4 +1,4 @@
-"""Every library query with reference SQL matches DuckDB on the stored tables."""
+"""Every library query with check SQL matches DuckDB on the stored tables."""
 
 from __future__ import annotations
 
