@@ -84,8 +84,20 @@ def require_two_classes(labeled: DataFrame) -> dict[float, int]:
     return counts
 
 
-def churned_users(labeled: DataFrame, recency: DataFrame, by: list[str] = ()) -> DataFrame:
-    """Distinct churned users with their last active day and recency."""
+def churned_users(labeled: DataFrame, watch_day, by: list[str] = ()) -> DataFrame:
+    """Distinct churned users with their last active day and recency.
+
+    The labeled rows already carry the recency ``tNearUseDiff`` (days from
+    the last active day to the watch day), so the last day follows from it
+    without another pass over the window.
+    """
+    from dormancy.operators.windows import column_or_literal
+
+    w = column_or_literal(watch_day)
     keys = [*by, "tdid"]
-    churned = labeled.where(F.col("label") == CHURNED).select(*keys).distinct()
-    return churned.join(recency, keys, "inner").select(*keys, "last_day", "tNearUseDiff")
+    churned = labeled.where(F.col("label") == CHURNED).select(*keys, "tNearUseDiff").distinct()
+    return churned.select(
+        *keys,
+        F.date_sub(w, F.col("tNearUseDiff").cast("int")).alias("last_day"),
+        "tNearUseDiff",
+    )

@@ -66,15 +66,26 @@ def categorical_feature_maps(
 
     Value 0.0 gets index 0 when present; the other values follow in
     ascending order.  This is the encoding the forest's feature indexer uses.
-    Distinct values are found with a distributed aggregation; only the
-    per-feature counts (one row per feature) are broadcast back.
+
+    A first pass keeps one small HyperLogLog sketch per feature and drops
+    features whose estimate is far above the limit (continuous features);
+    an estimate that far off is impossible for a feature within the limit,
+    so the result stays exact.  The remaining features' distinct values are
+    found with a distributed aggregation, and only the per-feature counts
+    (one row per feature) are broadcast back.
     """
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1)
-    values = (
-        vectors.select(F.posexplode("features").alias("pos", "value"))
-        .select(name_of.alias("feature"), "value")
-        .distinct()
+    estimates = vectors.select(
+        *[F.approx_count_distinct(F.col("features")[i]).alias(f"n{i}") for i in range(len(names))]
+    ).first()
+    margin = max(64, 16 * max_categories)
+    candidates = [i for i in range(len(names)) if estimates[f"n{i}"] <= margin]
+    schema = "feature STRING, value DOUBLE, category INT"
+    if not candidates:
+        return vectors.sparkSession.createDataFrame([], schema)
+    pairs = F.array(
+        *[F.struct(F.lit(names[i]).alias("feature"), F.col("features")[i].alias("value")) for i in candidates]
     )
+    values = vectors.select(F.inline(pairs)).distinct()
     small = (
         values.groupBy("feature")
         .agg(F.count(F.lit(1)).alias("n"))

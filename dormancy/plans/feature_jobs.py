@@ -96,11 +96,16 @@ def run_user_timelines(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataF
     return feat.user_timelines(_rollup(spark, tables_dir, study))
 
 
-def save_feature_table(features: DataFrame, path: str, files: int = FEATURE_TABLE_FILES) -> DataFrame:
+def save_feature_table(
+    features: DataFrame, path: str, files: int | None = FEATURE_TABLE_FILES
+) -> DataFrame:
     """Write the feature table (``files`` files) and return it read back.
 
-    Reading the written table back cuts the lineage: later steps (counting,
-    labeling, training) start from stored rows instead of recomputing.
+    Six files suit a feature table of up to a few gigabytes; for larger
+    tables pass ``None`` so adaptive execution sizes the files instead of
+    funnelling the write through six tasks.  Reading the written table back
+    cuts the lineage: later steps (counting, labeling, training) start from
+    stored rows instead of recomputing.
     """
     write_table(features, path, files)
     return read_table(features.sparkSession, path)
@@ -109,7 +114,7 @@ def save_feature_table(features: DataFrame, path: str, files: int = FEATURE_TABL
 def run_action_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Compute the action features, store them, and return the stored table."""
     features = StudyInputs(spark, tables_dir, study).features()
-    return save_feature_table(features, new_run_folder(spark, "action_features"))
+    return save_feature_table(features, new_run_folder(spark, "action_features"), study.feature_files)
 
 
 def feature_count(features: DataFrame) -> DataFrame:
@@ -162,9 +167,7 @@ def run_label_balance(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFr
 
 
 def run_churned_users(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    inputs = StudyInputs(spark, tables_dir, study)
-    recency = feat.user_recency(feat.user_day_rollup(inputs.lookback()), study.watch_day)
-    return lab.churned_users(inputs.labeled(), recency)
+    return lab.churned_users(StudyInputs(spark, tables_dir, study).labeled(), study.watch_day)
 
 
 ROLLING_FIRST_WATCH_DAY = dt.date(2026, 4, 29)

@@ -221,7 +221,7 @@ def run_churn_from_features(spark, tables_dir, study: Study = DEFAULT_STUDY) ->
     """Entry point: features saved by the feature job, labels from activity, model metrics."""
     features = StudyInputs(spark, tables_dir, study).features()
     path = new_run_folder(spark, "action_features")
-    save_feature_table(features, path)
+    save_feature_table(features, path, study.feature_files)
     return churn_from_features(spark, path, tables_dir, study)
 
 
@@ -235,7 +235,9 @@ def churn_end_to_end(spark: SparkSession, tables_dir: str, study: Study, ratio:
     """
     inputs = StudyInputs(spark, tables_dir, study)
     inputs.require_coverage()
-    features = save_feature_table(inputs.features(), new_run_folder(spark, "action_features"))
+    features = save_feature_table(
+        inputs.features(), new_run_folder(spark, "action_features"), study.feature_files
+    )
     write_report(feature_count(features), new_run_folder(spark, "feature_count_report"))
     labeled = lab.label_features(features, lab.active_users(inputs.lookahead()))
     return evaluate_and_report(training_set(labeled, ratio, study.seed), study, "churn_end_to_end")

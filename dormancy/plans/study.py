@@ -40,6 +40,7 @@ class Study:
     max_categories: int = 4
     seed: int = 7
     tz: str = "UTC"
+    feature_files: int | None = 6
 
     def __post_init__(self):
         object.__setattr__(self, "watch_day", as_date(self.watch_day))
