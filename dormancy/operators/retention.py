@@ -105,3 +105,40 @@ def churn_rate_by_watch_day(labeled: DataFrame) -> DataFrame:
         ),
     ).withColumn("churn_rate", F.col("churned_users") / F.col("users"))
 
+
+
+def churn_by_device_segment(labeled: DataFrame, devices: DataFrame) -> DataFrame:
+    """Churn rate per device price band and hardware class.
+
+    Each labeled row's model is looked up in the device table (exact name);
+    rows without a known device form the segment with null band and class.
+    A user with two models can count in two segments.
+    """
+    from dormancy.operators.joins import dimension
+
+    dev = dimension(devices.select("standard_model", "price_range", "hardware_type"))
+    rows = labeled.join(dev, labeled["standardModel"] == dev["standard_model"], "left")
+    return rows.groupBy("price_range", "hardware_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("tdid").cast("bigint").alias("users"),
+        F.count_distinct(F.when(F.col("label") == CHURNED, F.col("tdid"))).cast("bigint").alias(
+            "churned_users"
+        ),
+    ).withColumn("churn_rate", F.col("churned_users") / F.col("users"))
+
+
+def feature_drift(labeled: DataFrame, names: list[str], by: str = "watch_day") -> DataFrame:
+    """Per ``by`` value and feature: rows, mean, population standard deviation, min and max.
+
+    The features are unpivoted with ``stack`` so one aggregation covers them
+    all; every group is a partial aggregate, so no group is collected.
+    """
+    pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in names)
+    long = labeled.select(by, F.expr(f"stack({len(names)}, {pairs}) AS (feature, value)"))
+    return long.groupBy(by, "feature").agg(
+        F.count("value").cast("bigint").alias("rows"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )

@@ -26,3 +26,16 @@ def run_install_cohort_retention(spark, tables_dir, study: Study = DEFAULT_STUDY
 def run_churn_rate_by_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Churn rate of established users for each watch day of the weekly series."""
     return ret.churn_rate_by_watch_day(run_features_rolling_watch_days(spark, tables_dir, study))
+
+
+def run_churn_by_device_segment(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Churn rate of the watch day's labeled users per device price band and hardware class."""
+    inputs = StudyInputs(spark, tables_dir, study)
+    return ret.churn_by_device_segment(inputs.labeled(), inputs.tables["device_models"])
+
+
+def run_feature_drift_report(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Mean, spread and range of each model feature for every watch day of the weekly series."""
+    from dormancy.operators.vectors import MODEL_FEATURES
+
+    return ret.feature_drift(run_features_rolling_watch_days(spark, tables_dir, study), MODEL_FEATURES)

@@ -60,3 +60,29 @@ SELECT w AS watch_day, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT tdi
        count(DISTINCT tdid) FILTER (WHERE label = 1.0) / count(DISTINCT tdid) AS churn_rate
 FROM lf GROUP BY w
 """
+
+CHURN_BY_DEVICE_SEGMENT_SQL = labeled_features_sql(single_segment()) + """
+SELECT d.price_range, d.hardware_type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT lf.tdid) AS BIGINT) AS users,
+       CAST(count(DISTINCT lf.tdid) FILTER (WHERE label = 1.0) AS BIGINT) AS churned_users,
+       count(DISTINCT lf.tdid) FILTER (WHERE label = 1.0) / count(DISTINCT lf.tdid) AS churn_rate
+FROM lf LEFT JOIN device_models d ON lf.standardModel = d.standard_model
+GROUP BY d.price_range, d.hardware_type
+"""
+
+
+def _drift_sql() -> str:
+    from dormancy.operators.vectors import MODEL_FEATURES
+
+    unpivot = " UNION ALL ".join(
+        f"SELECT w, '{n}' AS feature, CAST({n} AS DOUBLE) AS value FROM lf" for n in MODEL_FEATURES
+    )
+    return labeled_features_sql(ROLLING_SEGMENTS) + f"""
+, v AS ({unpivot})
+SELECT w AS watch_day, feature, CAST(count(value) AS BIGINT) AS rows, avg(value) AS mean,
+       stddev_pop(value) AS stddev, min(value) AS min, max(value) AS max
+FROM v GROUP BY w, feature
+"""
+
+
+FEATURE_DRIFT_REPORT_SQL = _drift_sql()
