@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from dormancy.functions.dates import as_date
 from dormancy.operators import extract as ext
 from dormancy.plans.extraction_jobs import RawInputs
-from dormancy.sources.raw_events import read_raw_events
+from dormancy.sources.raw_events import RAW_EVENT_SCHEMA, read_raw_events
 from dormancy.sources.sinks import path_exists, write_daily
+from dormancy.sources.tables import read_dated_folders
 from dormancy.sources.workspace import new_run_folder
 
 JOURNAL_FOLDER = "_backfill_journal"
@@ -89,6 +90,14 @@ def _batches(days: list[dt.date], size: int | None) -> list[list[dt.date]]:
     return batches
 
 
+def _read_days(spark: SparkSession, raw_path: str, first, last, layout: str) -> DataFrame:
+    if layout == "partitioned":
+        return read_raw_events(spark, raw_path, first, last)
+    if layout == "dated":
+        return read_dated_folders(spark, raw_path, first, last, RAW_EVENT_SCHEMA)
+    raise ValueError(f"unknown raw layout {layout!r}")
+
+
 def backfill_daily(
     spark: SparkSession,
     raw_path: str,
@@ -103,9 +112,14 @@ def backfill_daily(
     resume: bool = False,
     run_id: str | None = None,
     max_batches: int | None = None,
+    layout: str = "partitioned",
 ) -> BackfillResult:
     """Re-extract upload days ``[start, end]`` of ``raw_path`` into ``target``.
 
+    ``layout`` is ``"partitioned"`` for a raw log with a ``log_day`` column
+    or ``log_day=`` folders, or ``"dated"`` for ``yyyy/MM/dd/<part>/``
+    folders; either way only the requested days are listed and read.
+
     ``days_per_batch=None`` extracts the whole range in one job.  With
     ``resume=True`` days the journal records for the same run are skipped.
     ``max_batches`` stops after that many batches (a bounded run to be
@@ -123,7 +137,7 @@ def backfill_daily(
     for n, batch in enumerate(_batches(todo, days_per_batch)):
         if max_batches is not None and n >= max_batches:
             return BackfillResult(key, done, skipped, True)
-        raw = read_raw_events(spark, raw_path, batch[0], batch[-1])
+        raw = _read_days(spark, raw_path, batch[0], batch[-1], layout)
         daily = ext.daily_activity(raw, app_keys, tz)
         written = write_daily(daily, target, batch[0], batch[-1], files_per_day)
         _record(spark, target, key, batch, set(written))

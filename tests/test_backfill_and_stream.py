@@ -114,3 +114,17 @@ def test_stream_survives_restart_and_replay(spark, scratch):
         ).parquet(landing)
     start_daily_stream(spark, landing, target, checkpoint, ["A"], max_files_per_trigger=2).awaitTermination()
     assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw, ["A"]))
+
+
+def test_backfill_reads_dated_folders(spark, scratch):
+    raw_root = os.path.join(scratch, "raw")
+    raw = _raw(spark)
+    for i in range(3):
+        day = d("2026-09-01") + dt.timedelta(days=i)
+        raw.where(F.col("log_day") == F.lit(day)).drop("log_day").write.parquet(
+            os.path.join(raw_root, day.strftime("%Y/%m/%d"), "part0")
+        )
+    target = os.path.join(scratch, "daily")
+    backfill_daily(spark, raw_root, target, "2026-09-01", "2026-09-03", ["A"], layout="dated")
+    expected = daily_activity(raw.where(F.col("log_day") <= F.lit(d("2026-09-03"))), ["A"])
+    assert _rows(spark.read.parquet(target)) == _rows(expected)
