@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from dormancy.functions.dates import as_date
 from dormancy.operators import extract as ext
 from dormancy.plans.extraction_jobs import RawInputs
+from dormancy.plans.study import BACKFILL_RANGE
 from dormancy.sources.raw_events import RAW_EVENT_SCHEMA, read_raw_events
 from dormancy.sources.sinks import path_exists, write_daily
 from dormancy.sources.tables import read_dated_folders
@@ -148,8 +149,8 @@ def backfill_daily(
 def run_backfill_daily_activity(
     spark,
     tables_dir,
-    start: dt.date = dt.date(2026, 9, 10),
-    end: dt.date = dt.date(2026, 9, 20),
+    start: dt.date = BACKFILL_RANGE[0],
+    end: dt.date = BACKFILL_RANGE[1],
     target: str | None = None,
 ) -> DataFrame:
     """Backfill ``[start, end]`` into a daily table and return the rows of those days.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dormancy.operators import extract as ext
 from dormancy.operators.features import action_features
 from dormancy.operators.windows import lookback_window
-from dormancy.plans.study import DEFAULT_STUDY, Study
+from dormancy.plans.study import DEFAULT_STUDY, RAW_WATCH_DAY, Study
 from dormancy.sources.raw_events import flatten_events, read_raw_events
 from dormancy.sources.sinks import write_table
 from dormancy.sources.tables import TableFolder, read_table
@@ -139,7 +139,7 @@ def features_from_raw(
     return action_features(window, w, study.period, study.min_active, study.min_tenure)
 
 
-RAW_FEATURE_STUDY = DEFAULT_STUDY.replace(watch_day=dt.date(2026, 10, 16))
+RAW_FEATURE_STUDY = DEFAULT_STUDY.replace(watch_day=RAW_WATCH_DAY)
 
 
 def run_features_from_raw(spark, tables_dir, study: Study = RAW_FEATURE_STUDY) -> DataFrame:

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from dormancy.operators import features as feat
 from dormancy.operators import labels as lab
 from dormancy.operators import windows as win
-from dormancy.plans.study import DEFAULT_STUDY, STANDARD_PERIODS, Study, StudyInputs
+from dormancy.plans.study import (
+    DEFAULT_STUDY,
+    SCAN_RANGE,
+    SERIES_COUNT,
+    SERIES_FIRST_WATCH_DAY,
+    SERIES_STEP_DAYS,
+    STANDARD_PERIODS,
+    Study,
+    StudyInputs,
+)
 from dormancy.sources.sinks import write_report, write_table
 from dormancy.sources.tables import read_table, scan_day_range
 from dormancy.sources.workspace import new_run_folder
@@ -28,8 +37,8 @@ LOG = logging.getLogger(__name__)
 def run_scan_day_range(
     spark: SparkSession,
     tables_dir: str,
-    start: dt.date = dt.date(2026, 6, 1),
-    end: dt.date = dt.date(2026, 6, 30),
+    start: dt.date = SCAN_RANGE[0],
+    end: dt.date = SCAN_RANGE[1],
 ) -> DataFrame:
     """Daily rows of the day folders ``[start, end]``."""
     return scan_day_range(StudyInputs(spark, tables_dir).activity, start, end)
@@ -170,11 +179,6 @@ def run_churned_users(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFr
     return lab.churned_users(StudyInputs(spark, tables_dir, study).labeled(), study.watch_day)
 
 
-ROLLING_FIRST_WATCH_DAY = dt.date(2026, 4, 29)
-ROLLING_STEP_DAYS = 7
-ROLLING_COUNT = 17
-
-
 def rolling_labeled_features(
     activity: DataFrame,
     app_key: str,
@@ -201,9 +205,9 @@ def run_features_rolling_watch_days(
     spark,
     tables_dir,
     study: Study = DEFAULT_STUDY,
-    first: dt.date = ROLLING_FIRST_WATCH_DAY,
-    step_days: int = ROLLING_STEP_DAYS,
-    count: int = ROLLING_COUNT,
+    first: dt.date = SERIES_FIRST_WATCH_DAY,
+    step_days: int = SERIES_STEP_DAYS,
+    count: int = SERIES_COUNT,
 ) -> DataFrame:
     inputs = StudyInputs(spark, tables_dir, study)
     return rolling_labeled_features(inputs.activity, inputs.app_key, first, step_days, count, study)

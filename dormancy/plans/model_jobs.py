@@ -14,7 +14,13 @@ from dormancy.operators import sampling as smp
 from dormancy.operators import vectors as vec
 from dormancy.operators.model import ChurnModel, ForestParams, fit_churn_model
 from dormancy.plans.feature_jobs import feature_count, save_feature_table
-from dormancy.plans.study import DEFAULT_STUDY, Study, StudyInputs
+from dormancy.plans.study import (
+    DEFAULT_STUDY,
+    TRANSFER_SCORE_WATCH_DAY,
+    TRANSFER_TRAIN_WATCH_DAY,
+    Study,
+    StudyInputs,
+)
 from dormancy.sources.sinks import write_report, write_table
 from dormancy.sources.tables import read_table
 from dormancy.sources.workspace import new_run_folder
@@ -169,10 +175,6 @@ def run_save_churn_model(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Dat
     )
 
 
-LATER_WATCH_DAY = dt.date(2026, 8, 15)
-TRAIN_WATCH_DAY = dt.date(2026, 8, 1)
-
-
 def score_new_watch_day(
     spark: SparkSession,
     tables_dir: str,
@@ -197,7 +199,9 @@ def score_new_watch_day(
 
 
 def run_score_new_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    return score_new_watch_day(spark, tables_dir, study, TRAIN_WATCH_DAY, LATER_WATCH_DAY)
+    return score_new_watch_day(
+        spark, tables_dir, study, TRANSFER_TRAIN_WATCH_DAY, TRANSFER_SCORE_WATCH_DAY
+    )
 
 
 def churn_from_features(

@@ -54,6 +54,20 @@ DEFAULT_STUDY = Study()
 # Observation lengths the project works with, in days.
 STANDARD_PERIODS = [2, 14, 30]
 
+# The standard calendar of the jobs' defaults, in one place: the weekly
+# series of watch days for training data over time, the watch days of the
+# model-transfer check, the watch day of features computed from the raw log
+# (whose upload days come after the stored history), and the day ranges of
+# the scan and backfill jobs.
+SERIES_FIRST_WATCH_DAY = dt.date(2026, 4, 29)
+SERIES_STEP_DAYS = 7
+SERIES_COUNT = 17
+TRANSFER_TRAIN_WATCH_DAY = dt.date(2026, 8, 1)
+TRANSFER_SCORE_WATCH_DAY = dt.date(2026, 8, 15)
+RAW_WATCH_DAY = dt.date(2026, 10, 16)
+SCAN_RANGE = (dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+BACKFILL_RANGE = (dt.date(2026, 9, 10), dt.date(2026, 9, 20))
+
 
 class StudyInputs:
     """The tables of a study and the derived windows, resolved once."""
