@@ -41,9 +41,11 @@ def merged_features(inputs: StudyInputs) -> DataFrame:
     )
 
 
-def run_merge_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Merge and store the enriched feature table; return it read back."""
-    path = new_run_folder(spark, "merged_features")
+def run_merge_features(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Merge and store the enriched feature table at ``target``; return it read back."""
+    path = target or new_run_folder(spark, "merged_features")
     write_table(merged_features(StudyInputs(spark, tables_dir, study)), path)
     return read_table(spark, path)
 

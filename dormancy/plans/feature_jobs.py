@@ -120,10 +120,17 @@ def save_feature_table(
     return read_table(features.sparkSession, path)
 
 
-def run_action_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Compute the action features, store them, and return the stored table."""
+def run_action_features(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Compute the action features, store them at ``target``, and return the stored table.
+
+    Without ``target`` the table goes to a new folder under the checkpoint
+    folder; a given ``target`` is replaced.
+    """
     features = StudyInputs(spark, tables_dir, study).features()
-    return save_feature_table(features, new_run_folder(spark, "action_features"), study.feature_files)
+    path = target or new_run_folder(spark, "action_features")
+    return save_feature_table(features, path, study.feature_files)
 
 
 def feature_count(features: DataFrame) -> DataFrame:
@@ -213,10 +220,17 @@ def run_features_rolling_watch_days(
     return rolling_labeled_features(inputs.activity, inputs.app_key, first, step_days, count, study)
 
 
-def run_save_intermediates(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Store the active-user labels and the labeled features; return the latter read back."""
+def run_save_intermediates(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Store the active-user labels and the labeled features; return the latter read back.
+
+    Both tables go under ``target`` (``active_users`` and ``label_features``),
+    replacing what an earlier run stored there; without ``target`` a new
+    folder under the checkpoint folder is used.
+    """
     inputs = StudyInputs(spark, tables_dir, study)
-    folder = new_run_folder(spark, "intermediates")
+    folder = target or new_run_folder(spark, "intermediates")
     active = lab.active_users(inputs.lookahead())
     write_table(active, f"{folder}/active_users")
     labels = read_table(spark, f"{folder}/active_users")

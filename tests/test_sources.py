@@ -57,3 +57,12 @@ def test_report_is_named_json(spark, scratch):
     assert len(files) == 1
     with open(os.path.join(folder, files[0])) as fh:
         assert json.loads(fh.readline()) == {"auc": 0.5, "rows": 10}
+
+
+def test_saved_intermediates_are_replaced_on_rerun(spark, small_dir, scratch):
+    from dormancy.plans.feature_jobs import run_save_intermediates
+
+    first = run_save_intermediates(spark, small_dir, target=scratch).collect()
+    second = run_save_intermediates(spark, small_dir, target=scratch).collect()
+    assert sorted(first, key=repr) == sorted(second, key=repr)
+    assert spark.read.parquet(os.path.join(scratch, "active_users")).columns == ["tdid", "label"]
