@@ -71,9 +71,12 @@ def join_device_info_lenient(features: DataFrame, devices: DataFrame) -> DataFra
 def join_initial_usage(features: DataFrame, usage: DataFrame) -> DataFrame:
     """Add ``initUsefreq`` as a number: 2.0 when missing, null when unreadable.
 
-    Exact repeated export rows count once.
+    Exports of one device are copies of each other, so they are reduced to
+    one row per device; aggregating by ``tdid`` (rather than a distinct over
+    both columns) leaves the usage side partitioned like the features, so
+    the join needs no further shuffle, and every feature row stays one row.
     """
-    first_week = usage.select("tdid", F.col("initUsefreq").alias("_raw")).distinct()
+    first_week = usage.groupBy("tdid").agg(F.max("initUsefreq").alias("_raw"))
     joined = features.join(first_week, "tdid", "left")
     value = F.when(F.col("_raw").isNull(), F.lit(MISSING_INITIAL_USAGE)).otherwise(
         parse_decimal("_raw")

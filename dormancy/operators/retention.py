@@ -59,33 +59,34 @@ def install_cohort_retention(activity: DataFrame, app_key: str) -> DataFrame:
 
     A user's cohort is the week (Monday) of the earliest install date they
     reported; 1970-01-01 defaults are not install dates and are ignored.
-    Activity before the cohort week is ignored.  Users are made distinct per
-    active week before joining their cohort, so counting needs no distinct
-    over a whole cohort.
+    Activity before the cohort week is ignored.
+
+    One aggregation per user yields both the cohort and the set of active
+    weeks (at most one entry per calendar week of the history, whatever the
+    user's event volume, and merged map-side first); the counts per cohort
+    and week are then plain partial aggregations.
     """
     rows = activity.where((F.col("appKey") == F.lit(app_key)) & F.col("tdid").isNotNull())
-    cohorts = (
-        rows.where(F.col("installTime") > F.lit(EPOCH_DAY))
-        .groupBy("tdid")
-        .agg(F.date_trunc("week", F.min("installTime")).cast("date").alias("cohort_week"))
+    per_user = (
+        rows.groupBy("tdid")
+        .agg(
+            F.min(F.when(F.col("installTime") > F.lit(EPOCH_DAY), F.col("installTime"))).alias("first"),
+            F.collect_set(F.date_trunc("week", F.col("receiveTime")).cast("date")).alias("weeks"),
+        )
+        .where(F.col("first").isNotNull())
+        .select("tdid", F.date_trunc("week", F.col("first")).cast("date").alias("cohort_week"), "weeks")
     )
-    # One row per user and active week before the join: partial aggregation
-    # shrinks even a device with a huge share of rows to one row per week.
-    active_weeks = rows.select(
-        "tdid", F.date_trunc("week", F.col("receiveTime")).cast("date").alias("week")
-    ).distinct()
-    weeks = (
-        active_weeks.join(cohorts, "tdid")
+    active = (
+        per_user.select("cohort_week", F.explode("weeks").alias("week"))
         .select(
             "cohort_week",
             (F.datediff(F.col("week"), F.col("cohort_week")) / F.lit(7)).cast("int").alias("week_offset"),
         )
         .where(F.col("week_offset") >= 0)
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    active = weeks.groupBy("cohort_week", "week_offset").agg(
-        F.count(F.lit(1)).alias("active_users")
-    )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    sizes = per_user.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     return active.join(sizes, "cohort_week").select(
         "cohort_week",
         "week_offset",
