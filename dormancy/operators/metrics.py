@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 REPORT_COLUMNS = ["auc", "precision", "recall", "f1", "tp", "fn", "fp", "tn"]
 
 
-def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: ``tp``, ``fn``, ``fp``, ``tn``."""
+def confusion_counts(
+    pred: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] = ()
+) -> DataFrame:
+    """One row (per ``by`` group): ``tp``, ``fn``, ``fp``, ``tn``."""
     y, p = F.col(label), F.col(prediction)
-    return pred.agg(
+    return pred.groupBy(*by).agg(
         F.count_if((y == 1.0) & (p == 1.0)).cast("bigint").alias("tp"),
         F.count_if((y == 1.0) & (p == 0.0)).cast("bigint").alias("fn"),
         F.count_if((y == 0.0) & (p == 1.0)).cast("bigint").alias("fp"),
@@ -50,11 +52,13 @@ def figures(counts: DataFrame) -> DataFrame:
     return with_pr.withColumn("f1", f1)
 
 
-def model_report(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row with every figure and the counts; ``rows`` is their sum."""
-    out = figures(confusion_counts(pred, label, prediction))
+def model_report(
+    pred: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] = ()
+) -> DataFrame:
+    """One row (per ``by`` group) with every figure and the counts; ``rows`` is their sum."""
+    out = figures(confusion_counts(pred, label, prediction, by))
     rows = F.col("tp") + F.col("fn") + F.col("fp") + F.col("tn")
-    return out.select(*REPORT_COLUMNS, rows.cast("bigint").alias("rows"))
+    return out.select(*by, *REPORT_COLUMNS, rows.cast("bigint").alias("rows"))
 
 
 def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

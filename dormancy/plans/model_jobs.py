@@ -13,8 +13,10 @@ from dormancy.operators import metrics as met
 from dormancy.operators import sampling as smp
 from dormancy.operators import vectors as vec
 from dormancy.operators.model import ChurnModel, ForestParams, fit_churn_model
-from dormancy.plans.feature_jobs import feature_count, save_feature_table
+from dormancy.plans.feature_jobs import feature_count, rolling_labeled_features, save_feature_table
 from dormancy.plans.study import (
+    DECAY_COUNT,
+    DECAY_FIRST_WATCH_DAY,
     DEFAULT_STUDY,
     TRANSFER_SCORE_WATCH_DAY,
     TRANSFER_TRAIN_WATCH_DAY,
@@ -249,3 +251,35 @@ def churn_end_to_end(spark: SparkSession, tables_dir: str, study: Study, ratio:
 
 def run_churn_end_to_end(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     return churn_end_to_end(spark, tables_dir, study, END_TO_END_RATIO)
+
+
+def score_report_by_watch_day(
+    spark: SparkSession,
+    tables_dir: str,
+    study: Study,
+    train_watch_day: dt.date,
+    first: dt.date,
+    count: int,
+) -> DataFrame:
+    """Metrics of a model trained at one watch day on each watch day of a later daily series.
+
+    The series starts no earlier than the training label window's end, so
+    the model never saw the outcomes it is scored on.  All watch days are
+    labeled in one pass (each daily row tagged with the windows containing
+    it) and scored by the one model; the metrics are one aggregation grouped
+    by watch day.
+    """
+    if first < train_watch_day + dt.timedelta(days=study.label_period):
+        raise ValueError("scored watch days must start after the training label window")
+    trained = _evaluation(spark, tables_dir, study.replace(watch_day=train_watch_day), "decay")
+    inputs = StudyInputs(spark, tables_dir, study)
+    later = rolling_labeled_features(inputs.activity, inputs.app_key, first, 1, count, study)
+    rows = later.select("watch_day", "tdid", "label", vec.feature_array().alias("features"))
+    scored = trained.model.score(rows)
+    return met.model_report(scored, by=["watch_day"])
+
+
+def run_score_report_by_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return score_report_by_watch_day(
+        spark, tables_dir, study, TRANSFER_TRAIN_WATCH_DAY, DECAY_FIRST_WATCH_DAY, DECAY_COUNT
+    )

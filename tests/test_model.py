@@ -94,3 +94,23 @@ def test_categorical_maps_and_scaling(spark):
     assert min(values) >= 0.0 and max(values) <= 1.0
     constant = scaled.select(F.col("features")[0].alias("x")).distinct().collect()
     assert [r.x for r in constant] == [0.5]
+
+
+def test_decay_report_covers_every_scored_row(spark, odd_dir):
+    import datetime as dt
+
+    from dormancy.plans.feature_jobs import rolling_labeled_features
+    from dormancy.plans.model_jobs import score_report_by_watch_day
+    from dormancy.plans.study import DEFAULT_STUDY, StudyInputs
+
+    first = dt.date(2026, 8, 8)
+    report = score_report_by_watch_day(spark, odd_dir, DEFAULT_STUDY, dt.date(2026, 8, 1), first, 3)
+    inputs = StudyInputs(spark, odd_dir)
+    labeled = rolling_labeled_features(inputs.activity, inputs.app_key, first, 1, 3, DEFAULT_STUDY)
+    expected = {r.watch_day: r["count"] for r in labeled.groupBy("watch_day").count().collect()}
+    got = {r.watch_day: r for r in report.collect()}
+    assert set(got) == set(expected)
+    for day, r in got.items():
+        assert r.tp + r.fn + r.fp + r.tn == r.rows == expected[day]
+    with pytest.raises(ValueError):
+        score_report_by_watch_day(spark, odd_dir, DEFAULT_STUDY, dt.date(2026, 8, 1), dt.date(2026, 8, 3), 2)
