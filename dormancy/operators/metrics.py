@@ -95,3 +95,34 @@ def probability_auc(pred: DataFrame, score: str = "churn_probability", label: st
         rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
     )
     return float(evaluator.evaluate(pred.select(F.col(score).cast("double"), F.col(label).cast("double"))))
+
+
+def calibration(
+    pred: DataFrame, bins: int = 10, score: str = "churn_probability", label: str = "label"
+) -> DataFrame:
+    """Observed churn rate per equal-width bin of predicted churn probability.
+
+    Bin ``i`` holds scores in ``[i/bins, (i+1)/bins)``, the last bin also
+    1.0.  A well-calibrated model has ``churn_rate`` close to
+    ``mean_probability`` in every bin.  One partial aggregation; the output
+    has at most ``bins`` rows.
+    """
+    p = F.col(score)
+    bin_index = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return (
+        pred.where(p.isNotNull())
+        .groupBy(bin_index.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.avg(p).alias("mean_probability"),
+            F.avg(F.col(label)).alias("churn_rate"),
+        )
+        .select(
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("high"),
+            "rows",
+            "mean_probability",
+            "churn_rate",
+        )
+    )

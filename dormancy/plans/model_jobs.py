@@ -283,3 +283,9 @@ def run_score_report_by_watch_day(spark, tables_dir, study: Study = DEFAULT_STUD
     return score_report_by_watch_day(
         spark, tables_dir, study, TRANSFER_TRAIN_WATCH_DAY, DECAY_FIRST_WATCH_DAY, DECAY_COUNT
     )
+
+
+def run_probability_calibration(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Observed churn rate per tenth of predicted churn probability on the held-out rows."""
+    scored = _evaluation(spark, tables_dir, study, "probability_calibration").scored
+    return met.calibration(scored)

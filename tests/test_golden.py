@@ -142,3 +142,13 @@ def test_metrics_without_predicted_churn(spark):
     assert (r.precision, r.recall, r.f1, r.auc) == (0.0, 0.0, 0.0, 0.5)
     single = spark.createDataFrame([(0.0, 0.0)], "label DOUBLE, prediction DOUBLE")
     assert met.hard_auc(single).first().auc is None
+
+
+def test_calibration_bins(spark):
+    rows = [(0.05, 0.0), (0.05, 1.0), (0.95, 1.0), (1.0, 1.0), (0.55, 0.0)]
+    df = spark.createDataFrame(rows, "churn_probability DOUBLE, label DOUBLE")
+    got = {r.bin: r for r in met.calibration(df).collect()}
+    assert sorted(got) == [0, 5, 9]
+    assert got[0].rows == 2 and got[0].churn_rate == pytest.approx(0.5)
+    assert got[9].rows == 2 and got[9].mean_probability == pytest.approx(0.975)
+    assert got[5].low == pytest.approx(0.5) and got[5].high == pytest.approx(0.6)
