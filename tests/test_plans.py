@@ -46,3 +46,28 @@ def test_raw_scan_prunes_nested_columns_and_pushes_app_filter(spark, small_dir):
     assert "GreaterThanOrEqual(log_day,2026-09-10)" in plan
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "eventId" not in read_schema
+
+
+def test_hot_device_is_combined_before_the_shuffle(spark):
+    import collections
+    import datetime as dt
+
+    from builders import raw_rows
+
+    day = dt.date(2026, 9, 1)
+    base = 1_788_220_800_000
+    rows = []
+    for i in range(900):
+        device = "rig" if i % 3 == 0 else f"u{i % 50}"
+        rows.append((device, base + (i % 5) * 3_600_000, 1, "A", base, "m", day))
+    raw = raw_rows(spark, rows).repartition(6)
+    daily = daily_activity(raw, ["A"])
+    got = {r.tdid: r.freq for r in daily.collect()}
+    expected = collections.Counter(r[0] for r in rows)
+    assert got == dict(expected)
+    plan = _plan(daily)
+    details = plan.split("\n\n")
+    partial = next(i for i, d in enumerate(details) if "Functions [1]: [partial_count(1)]" in d)
+    shuffle = next(i for i, d in enumerate(details) if "Arguments: hashpartitioning(" in d)
+    final = next(i for i, d in enumerate(details) if "Functions [1]: [count(1)]" in d)
+    assert partial < shuffle < final
