@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormancy.operators.labels import require_two_classes
+from dormancy.operators.labels import SingleClassError
 from dormancy.operators.vectors import as_ml_vectors
 
 CHURN_LABEL = "1.0"
@@ -85,11 +85,15 @@ def fit_churn_model(
     """Fit encoders on ``training`` (all rows) and the forest on ``train_rows``.
 
     Both frames carry ``features`` (array of doubles) and ``label``.  Fails
-    with ``SingleClassError`` when ``training`` holds a single label.
+    with ``SingleClassError`` unless ``training`` holds both labels; the
+    label encoder's fit, which counts the labels anyway, provides the check.
     """
-    require_two_classes(training)
     all_rows = as_ml_vectors(training.select("features", "label"))
     label_indexer = StringIndexer(inputCol="label", outputCol="indexedLabel").fit(all_rows)
+    if sorted(label_indexer.labels) != ["0.0", "1.0"]:
+        raise SingleClassError(
+            f"training input needs both labels 0.0 and 1.0, found {sorted(label_indexer.labels)}"
+        )
     feature_indexer = VectorIndexer(
         inputCol="features",
         outputCol="indexedFeatures",
