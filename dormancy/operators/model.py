@@ -59,9 +59,8 @@ class ChurnModel:
         """
         scored = self.pipeline.transform(as_ml_vectors(rows))
         churn_probability = vector_to_array(F.col("probability"))[self.churn_index]
-        keep = [c for c in rows.columns]
         return scored.select(
-            *keep,
+            *rows.columns,
             F.col("predictedLabel").cast("double").alias("prediction"),
             churn_probability.alias("churn_probability"),
         )
