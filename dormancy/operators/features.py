@@ -7,12 +7,12 @@ describe the user.
 
 Plan shape: partial and final aggregation for the rollup (the partial step
 combines a heavy device's rows before the first shuffle), one shuffle by user
-for the ordered ``lag`` window, and the per-user aggregation reuses that
-partitioning.  The user's distinct (install date, model) profiles are
-gathered in the same aggregation and expanded afterwards, so no second join
-or shuffle is needed.  After the rollup a user has at most one row per day
-and profile, so neither the window nor the profile set can grow with the
-raw event volume.
+for the ordered ``lag`` window; the per-user statistics and the pick of one
+row per (install date, model) profile are window operators on that same
+partitioning, so no second shuffle or join is needed and no user's rows are
+gathered into a single value.  After the rollup a user has at most one row
+per day and profile, so the window input cannot grow with the raw event
+volume.
 
 Every function takes ``by``: extra key columns (such as ``appKey``,
 ``watch_day`` or ``period``) that split the computation into independent
@@ -110,30 +110,6 @@ def _frequency_aggregates() -> list[Column]:
     ]
 
 
-def user_statistics(
-    gaps: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()
-) -> DataFrame:
-    """All per-user statistics in one aggregation.
-
-    Gap statistics skip the leading null gap; the variances are population
-    variances (divisor: number of gaps, number of rows).  ``fPeriodActive``
-    counts rollup rows, so two models on one day count twice.  ``profiles``
-    holds the user's distinct (install date, model) pairs and ``last_day``
-    the latest activity day.
-    """
-    w = column_or_literal(watch_day)
-    p = column_or_literal(period)
-    stats = gaps.groupBy(*by, "tdid").agg(
-        *_gap_aggregates(),
-        *_frequency_aggregates(),
-        F.max("receiveTime").alias("last_day"),
-        F.collect_set(F.struct("installTime", "standardModel")).alias("profiles"),
-    )
-    return stats.withColumn("fDayActive", F.col("fSum") / p.cast("double")).withColumn(
-        "tNearUseDiff", F.datediff(w, F.col("last_day")).cast("double")
-    )
-
-
 def action_features(
     window: DataFrame,
     watch_day: WatchDay,
@@ -149,10 +125,54 @@ def action_features(
     user's last active day - exceeds ``min_tenure`` gets a row carrying the
     user-level statistics.  A 1970-01-01 default install date passes; a
     null install date never does.
+
+    The statistics are window aggregates over the user's rows, and one row
+    per profile is kept with a window over (user, install date, model); both
+    run on the partitioning the gap window already made, so nothing is
+    shuffled again and no user's rows are gathered into one value - a
+    device reporting many models streams through spillable window buffers.
     """
-    stats = user_statistics(activity_gaps(user_day_rollup(window, by), by), watch_day, period, by)
-    profiles = attach_profiles(filter_min_activity(stats, min_active))
-    return filter_min_tenure(with_tenure(profiles), min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
+    gaps = activity_gaps(user_day_rollup(window, by), by)
+    profiles = user_profile_rows(gaps, watch_day, period, by)
+    established = filter_min_activity(profiles, min_active)
+    return filter_min_tenure(with_tenure(established), min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
+
+
+def user_profile_rows(gaps: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()) -> DataFrame:
+    """One row per user and (install date, model) profile with the user's statistics.
+
+    Same definitions as ``user_statistics``, computed as window aggregates
+    over the user's rows instead of a grouped aggregation.
+    """
+    w = column_or_literal(watch_day)
+    p = column_or_literal(period)
+    user = Window.partitionBy(*by, "tdid")
+    profile = Window.partitionBy(*by, "tdid", "installTime", "standardModel")
+    aggregates = [
+        (F.avg("gap"), "tMean"),
+        (F.max("gap"), "tMax"),
+        (F.min("gap"), "tMin"),
+        (F.var_pop("gap"), "tVar"),
+        (F.avg("freq"), "fMean"),
+        (F.max("freq"), "fMax"),
+        (F.min("freq"), "fMin"),
+        (F.var_pop("freq"), "fVar"),
+        (F.sum("freq"), "fSum"),
+    ]
+    stats = [agg.over(user).cast("double").alias(name) for agg, name in aggregates] + [
+        F.count(F.lit(1)).over(user).alias("fPeriodActive"),
+        F.max("receiveTime").over(user).alias("last_day"),
+    ]
+    # Rollup rows are unique per (user, day, install date, model), so the
+    # profile's earliest day marks exactly one row per profile.
+    first_of_profile = F.col("receiveTime") == F.min("receiveTime").over(profile)
+    rows = gaps.select(*by, "tdid", "installTime", "standardModel", *stats, first_of_profile.alias("_first"))
+    return (
+        rows.where(F.col("_first"))
+        .drop("_first")
+        .withColumn("fDayActive", F.col("fSum") / p.cast("double"))
+        .withColumn("tNearUseDiff", F.datediff(w, F.col("last_day")).cast("double"))
+    )
 
 
 def filter_min_activity(stats: DataFrame, bound: float = 2) -> DataFrame:
@@ -160,11 +180,6 @@ def filter_min_activity(stats: DataFrame, bound: float = 2) -> DataFrame:
     return stats.where(F.col("fPeriodActive") > F.lit(bound))
 
 
-def attach_profiles(stats: DataFrame) -> DataFrame:
-    """One row per user and (install date, model) profile, carrying the user's statistics."""
-    return stats.select("*", F.inline("profiles")).drop("profiles")
-
-
 def with_tenure(profiles: DataFrame) -> DataFrame:
     """Adds ``tAliveTime``: days from the install date to the user's last active day."""
     return profiles.withColumn(
