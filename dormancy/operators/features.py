@@ -141,8 +141,9 @@ def action_features(
 def user_profile_rows(gaps: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()) -> DataFrame:
     """One row per user and (install date, model) profile with the user's statistics.
 
-    Same definitions as ``user_statistics``, computed as window aggregates
-    over the user's rows instead of a grouped aggregation.
+    Gap statistics skip the leading null gap; variances are population
+    variances (divisor: number of gaps, number of rows); ``fPeriodActive``
+    counts rollup rows, so two models on one day count twice.
     """
     w = column_or_literal(watch_day)
     p = column_or_literal(period)
