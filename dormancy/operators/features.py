@@ -222,22 +222,20 @@ def user_tenure(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
     """Days from each reported install date to the user's last active day.
 
     Negative when the install date is after the last day; very large for a
-    1970-01-01 default.  Both are reported as they are.
+    1970-01-01 default.  Both are reported as they are.  The last day is a
+    window maximum over the user's rows, and the distinct (user, install
+    date) pairs are taken on the same partitioning.
     """
-    per_user = rollup.groupBy(*by, "tdid").agg(
-        F.max("receiveTime").alias("last_day"),
-        F.collect_set("installTime").alias("installs"),
-    )
-    return per_user.select(
-        *by,
-        "tdid",
-        F.explode("installs").alias("installTime"),
-        "last_day",
-    ).select(
-        *by,
-        "tdid",
-        "installTime",
-        F.datediff(F.col("last_day"), F.col("installTime")).cast("double").alias("tAliveTime"),
+    last_day = F.max("receiveTime").over(Window.partitionBy(*by, "tdid"))
+    return (
+        rollup.select(*by, "tdid", "installTime", last_day.alias("last_day"))
+        .distinct()
+        .select(
+            *by,
+            "tdid",
+            "installTime",
+            F.datediff(F.col("last_day"), F.col("installTime")).cast("double").alias("tAliveTime"),
+        )
     )
 
 
