@@ -62,13 +62,15 @@ def read_dated_folders(
     start: str | dt.date,
     end: str | dt.date,
     schema=None,
+    day_column: str = "log_day",
 ) -> DataFrame:
     """Read a ``root/yyyy/MM/dd/<part>/`` layout for the days ``[start, end]``.
 
-    Only the folders of the requested days are listed.  ``log_day`` is taken
-    from each file's folder path, so rows carry the day they were uploaded
-    into.  Days with no folder are skipped; ``end`` before ``start`` reads
-    nothing.
+    Only the folders of the requested days are listed.  ``day_column``
+    (``log_day`` for a raw log, ``day`` for a daily activity table kept in
+    dated folders) is taken from each file's folder path, so rows carry the
+    day folder they were written into.  Days with no folder are skipped;
+    ``end`` before ``start`` reads nothing.
     """
     from dormancy.sources.sinks import glob_matches
 
@@ -77,11 +79,12 @@ def read_dated_folders(
     if not paths:
         if schema is None:
             raise ValueError(f"no day folders under {root} for {start}..{end}")
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        return empty if day_column in empty.columns else empty.withColumn(day_column, F.lit(None).cast("date"))
     df = reader.parquet(*paths)
     folder_day = F.to_date(
         F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd"
     )
-    if "log_day" in df.columns:
-        df = df.drop("log_day")
-    return df.withColumn("log_day", folder_day)
+    if day_column in df.columns:
+        df = df.drop(day_column)
+    return df.withColumn(day_column, folder_day)

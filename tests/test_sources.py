@@ -66,3 +66,19 @@ def test_saved_intermediates_are_replaced_on_rerun(spark, small_dir, scratch):
     second = run_save_intermediates(spark, small_dir, target=scratch).collect()
     assert sorted(first, key=repr) == sorted(second, key=repr)
     assert spark.read.parquet(os.path.join(scratch, "active_users")).columns == ["tdid", "label"]
+
+
+def test_daily_table_in_dated_folders_feeds_the_feature_window(spark, scratch):
+    from builders import FEATURE_SPEC, activity_rows
+    from dormancy.operators.features import action_features
+    from dormancy.operators.windows import lookback_window
+
+    activity = activity_rows(spark, FEATURE_SPEC)
+    for r in activity.select("day").distinct().collect():
+        activity.where(F.col("day") == F.lit(r.day)).drop("day").write.parquet(
+            os.path.join(scratch, r.day.strftime("%Y/%m/%d"), "part-0")
+        )
+    dated = read_dated_folders(spark, scratch, "2017-06-17", "2017-06-30", day_column="day")
+    expected = action_features(lookback_window(activity, "A", "2017-07-01", 14), "2017-07-01", 14)
+    got = action_features(lookback_window(dated, "A", "2017-07-01", 14), "2017-07-01", 14)
+    assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
