@@ -133,10 +133,20 @@ def run_train_and_evaluate(spark, tables_dir, study: Study = DEFAULT_STUDY) -> D
     return evaluate_and_report(training, study, "train_and_evaluate")
 
 
-def run_score_holdout(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Prediction and churn probability of every held-out row."""
+def run_score_holdout(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Prediction and churn probability of every held-out row.
+
+    With ``target`` the predictions are also stored there as a table
+    (replacing it) and returned read back.
+    """
     scored = _evaluation(spark, tables_dir, study, "score_holdout").scored
-    return scored.select("tdid", "features", "label", "prediction", "churn_probability")
+    out = scored.select("tdid", "features", "label", "prediction", "churn_probability")
+    if target is None:
+        return out
+    write_table(out, target)
+    return read_table(spark, target)
 
 
 def run_forest_summary(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
