@@ -29,6 +29,7 @@ MODULES = [extraction_jobs, backfill, feature_jobs, enrichment_jobs, model_jobs,
 
 
 def jobs() -> dict:
+    """Every ``run_*`` job of the plan modules, by name without the prefix."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -38,6 +39,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, build the study settings, run the job and write or show its result."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="dormancy", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(registry))

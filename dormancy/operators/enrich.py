@@ -18,6 +18,7 @@ MISSING_INITIAL_USAGE = 2.0
 
 
 def select_features(features: DataFrame, drop: list[str] = UNUSED_FEATURES) -> DataFrame:
+    """Feature rows without the columns the model does not use."""
     return features.drop(*drop)
 
 

@@ -72,10 +72,12 @@ def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "p
 
 
 def hard_auc(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: the AUC of hard 0/1 predictions."""
     return figures(confusion_counts(pred, label, prediction)).select("auc")
 
 
 def precision_recall_f1(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: precision, recall and F1 of the churn class."""
     return figures(confusion_counts(pred, label, prediction)).select("precision", "recall", "f1")
 
 

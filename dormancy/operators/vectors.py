@@ -24,6 +24,7 @@ MODEL_FEATURES = [
 
 
 def feature_array(columns: list[str] = MODEL_FEATURES) -> Column:
+    """The given feature columns as one array of doubles, in order."""
     return F.array(*[F.col(c).cast("double") for c in columns])
 
 

@@ -84,6 +84,7 @@ def lookahead_window(
 
 
 def watch_day_series(first: str | dt.date, step_days: int, count: int) -> list[dt.date]:
+    """The watch days ``first + step_days * k`` for ``k`` below ``count``."""
     start = as_date(first)
     return [start + dt.timedelta(days=step_days * k) for k in range(count)]
 
@@ -223,6 +224,7 @@ def require_label_coverage(coverage: DataFrame) -> None:
 
 
 def column_or_literal(value: str | int | float | dt.date | Column) -> Column:
+    """A Column as is, or a literal (dates become DATE literals)."""
     if isinstance(value, Column):
         return value
     if isinstance(value, (dt.date, dt.datetime)):

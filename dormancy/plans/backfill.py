@@ -44,11 +44,13 @@ class BackfillResult:
 
 
 def run_key_for(start: dt.date, end: dt.date, app_keys: list[str], tz: str) -> str:
+    """Identifier of a backfill run: its range, zone and allow-list."""
     text = f"{start}|{end}|{tz}|{','.join(sorted(app_keys))}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def journal_path(target: str) -> str:
+    """Folder of the completion journal beside the daily table."""
     return f"{target.rstrip('/')}/{JOURNAL_FOLDER}"
 
 

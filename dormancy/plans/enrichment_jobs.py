@@ -15,27 +15,32 @@ from dormancy.sources.workspace import new_run_folder
 
 
 def run_features_with_app_data(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature rows of users with an app profile, with the profile's columns added."""
     inputs = StudyInputs(spark, tables_dir, study)
     return enr.join_app_features(inputs.features(), inputs.tables["app_features"])
 
 
 def run_features_with_device_info(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature rows with device attributes by exact model name, complete rows only."""
     inputs = StudyInputs(spark, tables_dir, study)
     joined = enr.join_device_info(inputs.features(), inputs.tables["device_models"])
     return enr.drop_incomplete(joined)
 
 
 def run_features_with_device_info_lenient(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature rows with device attributes where known, model names dropped, repeats removed."""
     inputs = StudyInputs(spark, tables_dir, study)
     return enr.join_device_info_lenient(inputs.features(), inputs.tables["device_models"])
 
 
 def run_features_with_initial_usage(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature rows with the first-week usage count as a number (2.0 when missing)."""
     inputs = StudyInputs(spark, tables_dir, study)
     return enr.join_initial_usage(inputs.features(), inputs.tables["initial_usage"])
 
 
 def merged_features(inputs: StudyInputs) -> DataFrame:
+    """Action features joined with app profiles and devices, complete rows only."""
     return enr.merge_features(
         inputs.features(), inputs.tables["app_features"], inputs.tables["device_models"]
     )
@@ -69,4 +74,5 @@ def run_os_version_code(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Data
 
 
 def run_device_ram_numeric(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each device model's memory text read as gigabytes."""
     return enr.device_ram_numeric(StudyInputs(spark, tables_dir, study).tables["device_models"])

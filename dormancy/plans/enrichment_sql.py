@@ -8,6 +8,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_decimal(col: str) -> str:
+    """SQL expression: trimmed text as DOUBLE when it is a plain number, else NULL."""
     trimmed = rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
     return f"CASE WHEN regexp_matches({trimmed}, '{PLAIN_NUMBER}') THEN TRY_CAST({trimmed} AS DOUBLE) END"
 

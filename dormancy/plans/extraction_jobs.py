@@ -47,10 +47,12 @@ class RawInputs:
 
 
 def run_flatten_events(spark, tables_dir) -> DataFrame:
+    """The whole raw log as eight flat columns, one row per received event."""
     return flatten_events(RawInputs(spark, tables_dir).raw())
 
 
 def run_allowed_app_events(spark, tables_dir) -> DataFrame:
+    """Flattened raw events of the tracked apps only (exact key match), before counting."""
     inputs = RawInputs(spark, tables_dir)
     return ext.keep_apps(flatten_events(inputs.raw()), inputs.app_keys)
 
@@ -97,10 +99,12 @@ def run_extraction_rejects(spark, tables_dir) -> DataFrame:
 
 
 def run_late_event_report(spark, tables_dir) -> DataFrame:
+    """Per upload day: events, late and early arrivals and the longest delay, to pick days to re-extract."""
     return ext.late_event_report(RawInputs(spark, tables_dir).raw())
 
 
 def run_event_dates_in_zone(spark, tables_dir, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Receive and install calendar dates of every raw event in the zone ``tz``."""
     return ext.event_dates_in_zone(RawInputs(spark, tables_dir).raw(), tz)
 
 
@@ -143,6 +147,7 @@ RAW_FEATURE_STUDY = DEFAULT_STUDY.replace(watch_day=RAW_WATCH_DAY)
 
 
 def run_features_from_raw(spark, tables_dir, study: Study = RAW_FEATURE_STUDY) -> DataFrame:
+    """Features of the tracked app with the most raw events, extracted straight from the raw log."""
     inputs = RawInputs(spark, tables_dir)
     app_key = study.app_key or busiest_raw_app(inputs.raw(), inputs.app_keys)
     return features_from_raw(spark, inputs.tables.path("app_events"), app_key, study)

@@ -45,10 +45,12 @@ def run_scan_day_range(
 
 
 def run_lookback_window(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The busiest app's daily rows of the observation window before the watch day."""
     return StudyInputs(spark, tables_dir, study).lookback()
 
 
 def run_lookahead_window(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The busiest app's daily rows of the label window from the watch day on."""
     return StudyInputs(spark, tables_dir, study).lookahead()
 
 
@@ -74,34 +76,42 @@ def _rollup(spark, tables_dir, study: Study) -> DataFrame:
 
 
 def run_user_day_rollup(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Observation-window rows merged to one count per user, day, install date and model."""
     return _rollup(spark, tables_dir, study)
 
 
 def run_activity_gaps(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Rolled-up rows with the days since each user's previous row."""
     return feat.activity_gaps(_rollup(spark, tables_dir, study))
 
 
 def run_user_gap_stats(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Mean, maximum, minimum and population variance of each user's gaps."""
     return feat.user_gap_stats(_rollup(spark, tables_dir, study))
 
 
 def run_user_frequency_stats(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per-user statistics of daily counts, active rows and events per window day."""
     return feat.user_frequency_stats(_rollup(spark, tables_dir, study), study.period)
 
 
 def run_user_recency(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each user's last active day and its distance to the watch day."""
     return feat.user_recency(_rollup(spark, tables_dir, study), study.watch_day)
 
 
 def run_user_tenure(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Days from each of a user's install dates to the user's last active day."""
     return feat.user_tenure(_rollup(spark, tables_dir, study))
 
 
 def run_window_user_profiles(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Distinct (install date, model) pairs each user reported in the window."""
     return feat.window_user_profiles(StudyInputs(spark, tables_dir, study).lookback())
 
 
 def run_user_timelines(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each user's ordered (day, count) timeline over the window."""
     return feat.user_timelines(_rollup(spark, tables_dir, study))
 
 
@@ -134,6 +144,7 @@ def run_action_features(
 
 
 def feature_count(features: DataFrame) -> DataFrame:
+    """One row: the number of feature rows."""
     return features.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
@@ -171,18 +182,22 @@ def run_features_all_apps(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Da
 
 
 def run_active_users(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Users of the busiest app active in the label window, label 0.0."""
     return lab.active_users(StudyInputs(spark, tables_dir, study).lookahead())
 
 
 def run_label_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature rows with the churn label of the watch day."""
     return StudyInputs(spark, tables_dir, study).labeled()
 
 
 def run_label_balance(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Rows and users per class of the labeled features."""
     return lab.label_balance(StudyInputs(spark, tables_dir, study).labeled())
 
 
 def run_churned_users(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Established users who churned at the watch day, with their last active day."""
     return lab.churned_users(StudyInputs(spark, tables_dir, study).labeled(), study.watch_day)
 
 
@@ -216,6 +231,7 @@ def run_features_rolling_watch_days(
     step_days: int = SERIES_STEP_DAYS,
     count: int = SERIES_COUNT,
 ) -> DataFrame:
+    """Labeled features for every watch day of the weekly series, computed in one pass."""
     inputs = StudyInputs(spark, tables_dir, study)
     return rolling_labeled_features(inputs.activity, inputs.app_key, first, step_days, count, study)
 

@@ -23,6 +23,7 @@ FEATURE_OUTPUT = (
 
 
 def single_segment(w: str = WATCH_DAY, p: int = PERIOD, app: str = BUSIEST_APP) -> str:
+    """SQL for one segment: the app, the watch day and the window length."""
     return f"SELECT {app} AS seg_app, {w} AS w, {p} AS p"
 
 

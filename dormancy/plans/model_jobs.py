@@ -31,6 +31,7 @@ METRIC_COLUMNS = ["auc", "precision", "recall", "f1", "tp", "fn", "fp", "tn", "t
 
 
 def forest_params(study: Study) -> ForestParams:
+    """The forest settings of a study."""
     return ForestParams(study.num_trees, study.max_depth, study.max_categories, study.seed)
 
 
@@ -78,30 +79,36 @@ def evaluate_and_report(training: DataFrame, study: Study, job: str) -> DataFram
 
 
 def run_feature_vectors(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Labeled rows as (tdid, eleven features in model order, label)."""
     return vec.feature_vectors(StudyInputs(spark, tables_dir, study).labeled())
 
 
 def run_minmax_scaled_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Feature vectors with every position rescaled to [0, 1] over all rows."""
     return vec.minmax_scaled_features(run_feature_vectors(spark, tables_dir, study))
 
 
 def run_categorical_feature_maps(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Features the forest treats as categorical and the index of each value."""
     return vec.categorical_feature_maps(
         run_feature_vectors(spark, tables_dir, study), max_categories=study.max_categories
     )
 
 
 def run_downsample_retained(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Labeled rows with all churners and a ``retained_ratio`` share of retained users."""
     labeled = StudyInputs(spark, tables_dir, study).labeled()
     return smp.downsample_retained(labeled, study.retained_ratio, study.seed)
 
 
 def run_training_set(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The model's training rows: every churned row and the sampled retained users, as vectors."""
     labeled = StudyInputs(spark, tables_dir, study).labeled()
     return training_set(labeled, study.retained_ratio, study.seed)
 
 
 def run_train_test_split(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Labeled rows with their side of the 70/30 user split."""
     labeled = StudyInputs(spark, tables_dir, study).labeled()
     return smp.train_test_split(labeled, study.train_share, study.seed)
 
@@ -119,6 +126,7 @@ def label_index(labeled: DataFrame) -> DataFrame:
 
 
 def run_label_index(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Rows per label and the index the label encoder gives it."""
     return label_index(StudyInputs(spark, tables_dir, study).labeled())
 
 
@@ -150,6 +158,7 @@ def run_score_holdout(
 
 
 def run_forest_summary(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Depth and node count of each tree of the fitted forest."""
     return _evaluation(spark, tables_dir, study, "forest_summary").model.tree_summary(spark)
 
 
@@ -211,6 +220,7 @@ def score_new_watch_day(
 
 
 def run_score_new_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Scores of the later watch day's users by the model trained at the earlier one."""
     return score_new_watch_day(
         spark, tables_dir, study, TRANSFER_TRAIN_WATCH_DAY, TRANSFER_SCORE_WATCH_DAY
     )
@@ -260,6 +270,7 @@ def churn_end_to_end(spark: SparkSession, tables_dir: str, study: Study, ratio:
 
 
 def run_churn_end_to_end(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Entry point: features, count report, labels, rebalanced training and metrics in one run."""
     return churn_end_to_end(spark, tables_dir, study, END_TO_END_RATIO)
 
 
@@ -290,6 +301,7 @@ def score_report_by_watch_day(
 
 
 def run_score_report_by_watch_day(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Metrics of the model trained at the transfer watch day on each later day of the series."""
     return score_report_by_watch_day(
         spark, tables_dir, study, TRANSFER_TRAIN_WATCH_DAY, DECAY_FIRST_WATCH_DAY, DECAY_COUNT
     )

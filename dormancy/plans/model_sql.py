@@ -16,6 +16,7 @@ _LABELED = labeled_features_sql(single_segment())
 
 
 def unit_hash(salt: str, seed: int, key: str = "tdid") -> str:
+    """SQL expression for the per-user number in [0, 1) the library samples and splits with."""
     return (
         f"(CAST('0x' || substr(md5('{salt}:{seed}:' || {key}), 1, 8) AS BIGINT) / 4294967296.0)"
     )

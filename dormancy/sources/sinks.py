@@ -20,6 +20,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, jpath = _hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 

@@ -42,6 +42,7 @@ _GROUP_KEYS = [
 
 
 def delta_path(target: str) -> str:
+    """Folder of the per-batch partial counts beside the daily table."""
     return f"{target.rstrip('/')}/{DELTA_FOLDER}"
 
 
@@ -125,4 +126,5 @@ def start_daily_stream(
 
 
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
+    """The daily table in its column order (bookkeeping folders are skipped)."""
     return spark.read.parquet(target).select(*ext.DAILY_COLUMNS)
