@@ -45,12 +45,12 @@ def run_scan_day_range(
 
 
 def run_lookback_window(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The busiest app's daily rows of the observation window before the watch day."""
+    """The study app's daily rows (busiest app by default) of the observation window before the watch day."""
     return StudyInputs(spark, tables_dir, study).lookback()
 
 
 def run_lookahead_window(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The busiest app's daily rows of the label window from the watch day on."""
+    """The study app's daily rows (busiest app by default) of the label window from the watch day on."""
     return StudyInputs(spark, tables_dir, study).lookahead()
 
 
@@ -182,7 +182,7 @@ def run_features_all_apps(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Da
 
 
 def run_active_users(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Users of the busiest app active in the label window, label 0.0."""
+    """Users of the study app active in the label window, label 0.0."""
     return lab.active_users(StudyInputs(spark, tables_dir, study).lookahead())
 
 
