@@ -101,13 +101,16 @@ def start_daily_stream(
     files_per_day: int | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    trigger_interval: str | None = None,
 ) -> StreamingQuery:
     """Start the incremental extraction from raw files under ``source``.
 
     ``checkpoint`` records which files each batch took; restarting with the
     same checkpoint continues after the last committed batch.  With
     ``available_now`` the query processes what is there and stops; otherwise
-    it keeps running and picks up new files.
+    it keeps running and picks up new files, every ``trigger_interval``
+    (for example ``"15 minutes"``) when given.  Each batch rebuilds the days
+    it touched, so a longer interval means fewer rebuilds of the current day.
     """
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
@@ -122,6 +125,8 @@ def start_daily_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif trigger_interval:
+        writer = writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
