@@ -128,3 +128,21 @@ def test_backfill_reads_dated_folders(spark, scratch):
     backfill_daily(spark, raw_root, target, "2026-09-01", "2026-09-03", ["A"], layout="dated")
     expected = daily_activity(raw.where(F.col("log_day") <= F.lit(d("2026-09-03"))), ["A"])
     assert _rows(spark.read.parquet(target)) == _rows(expected)
+
+
+def test_continuous_stream_picks_up_new_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    target = os.path.join(scratch, "daily")
+    raw = _raw(spark)
+    raw.where(F.col("log_day") == F.lit(d("2026-09-01"))).write.parquet(landing)
+    query = start_daily_stream(
+        spark, landing, target, os.path.join(scratch, "checkpoint"), ["A"],
+        available_now=False, trigger_interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        raw.where(F.col("log_day") > F.lit(d("2026-09-01"))).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw, ["A"]))
