@@ -152,3 +152,15 @@ def test_calibration_bins(spark):
     assert got[0].rows == 2 and got[0].churn_rate == pytest.approx(0.5)
     assert got[9].rows == 2 and got[9].mean_probability == pytest.approx(0.975)
     assert got[5].low == pytest.approx(0.5) and got[5].high == pytest.approx(0.6)
+
+
+def test_missing_label_day_fails_the_coverage_check(spark):
+    from dormancy.operators.windows import CoverageError, require_label_coverage, window_coverage
+
+    activity = activity_rows(spark, FEATURE_SPEC)
+    coverage = {r.day: r for r in window_coverage(activity, "A", W, 14, 7).collect()}
+    assert len(coverage) == 21
+    assert not coverage[d("2017-07-03")].covered and coverage[d("2017-07-03")].in_label
+    assert coverage[d("2017-06-18")].rows == 2 and not coverage[d("2017-06-18")].in_label
+    with pytest.raises(CoverageError):
+        require_label_coverage(window_coverage(activity, "A", W, 14, 7))
