@@ -114,3 +114,17 @@ def test_decay_report_covers_every_scored_row(spark, odd_dir):
         assert r.tp + r.fn + r.fp + r.tn == r.rows == expected[day]
     with pytest.raises(ValueError):
         score_report_by_watch_day(spark, odd_dir, DEFAULT_STUDY, dt.date(2026, 8, 1), dt.date(2026, 8, 3), 2)
+
+
+def test_holdout_scores_agree_with_the_metrics_report(spark, odd_dir):
+    from dormancy.operators.sampling import split_column
+    from dormancy.plans.model_jobs import run_score_holdout, run_train_and_evaluate
+    from dormancy.plans.study import DEFAULT_STUDY
+
+    scored = run_score_holdout(spark, odd_dir)
+    report = run_train_and_evaluate(spark, odd_dir).first()
+    counts = met.model_report(scored).first()
+    assert (counts.tp, counts.fn, counts.fp, counts.tn) == (report.tp, report.fn, report.fp, report.tn)
+    assert counts.rows == report.test_rows
+    sides = scored.select(split_column(DEFAULT_STUDY.train_share, DEFAULT_STUDY.seed).alias("s")).distinct()
+    assert [r.s for r in sides.collect()] in ([], ["test"])
