@@ -115,3 +115,28 @@ def test_downsample_keeps_churners_and_whole_users(spark):
     assert sorted(kept.collect(), key=repr) == sorted(
         downsample_retained(labeled.repartition(9), 0.1, 5).collect(), key=repr
     )
+
+
+raw_event = st.tuples(
+    st.sampled_from(["d1", "d2", "d3", None]),
+    st.integers(-2 * 86_400_000, 3 * 86_400_000),  # around 1970-01-01, both signs
+    st.sampled_from([1, 2, None]),
+    st.sampled_from(["A", "B", "a", None]),
+    st.sampled_from([0, 3_600_000, None]),
+    st.sampled_from(["m1", None]),
+)
+
+
+@SETTINGS
+@given(events=st.lists(raw_event, min_size=1, max_size=40))
+def test_extraction_keeps_every_tracked_event_whatever_the_layout(spark, events):
+    from builders import raw_rows
+    from dormancy.operators.extract import daily_activity
+
+    rows = [(t, ms, p, app, inst, m, dt.date(1970, 1, 1)) for t, ms, p, app, inst, m in events]
+    raw = raw_rows(spark, rows)
+    kept = sum(1 for t, _, _, app, _, _ in events if t is not None and app == "A")
+    a = daily_activity(raw, ["A"])
+    b = daily_activity(raw.repartition(5), ["A"])
+    assert (a.agg(F.sum("freq")).first()[0] or 0) == kept
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
