@@ -14,10 +14,20 @@ rebuilt days come out the same.  So a restart from the checkpoint never
 counts an event twice, and a group whose events span batches still ends as
 one row with the summed ``freq``.  A day is rebuilt only from its own
 deltas, so the work per batch stays proportional to the days it touched.
+
+With ``publish="on_close"`` a batch only stores its delta, and a day is
+rebuilt once, when a later upload day has appeared in the stream (uploads
+arrive in upload-day order, late ones only within their own day).  A marker
+``_published/day=D/through=N`` records the newest batch a published day
+includes, so a crash between the rebuild and the marker only repeats the
+(idempotent) rebuild.  ``publish_open_days`` publishes the days still open,
+for example when an ``availableNow`` run has finished.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +37,7 @@ from dormancy.sources.raw_events import RAW_EVENT_SCHEMA, flatten_events
 from dormancy.sources.sinks import glob_matches, overwrite_days
 
 DELTA_FOLDER = "_deltas"
+PUBLISHED_FOLDER = "_published"
 
 _GROUP_KEYS = [
     "day",
@@ -41,6 +52,11 @@ _GROUP_KEYS = [
 ]
 
 
+def published_path(target: str) -> str:
+    """Folder of the per-day publish markers beside the daily table."""
+    return f"{target.rstrip('/')}/{PUBLISHED_FOLDER}"
+
+
 def delta_path(target: str) -> str:
     """Folder of the per-batch partial counts beside the daily table."""
     return f"{target.rstrip('/')}/{DELTA_FOLDER}"
@@ -53,15 +69,8 @@ def batch_counts(batch: DataFrame, app_keys: list[str], tz: str) -> DataFrame:
     return ext.count_events(kept, F.col("log_day"), tz)
 
 
-def apply_batch(
-    batch: DataFrame,
-    batch_id: int,
-    target: str,
-    app_keys: list[str],
-    tz: str = "UTC",
-    files_per_day: int | None = None,
-) -> None:
-    """Store one batch's delta and rebuild the days it touched (idempotent per batch)."""
+def store_delta(batch: DataFrame, batch_id: int, target: str, app_keys: list[str], tz: str) -> list:
+    """Store one batch's partial counts as its own delta; return the days it touched."""
     spark = batch.sparkSession
     deltas = delta_path(target)
     (
@@ -74,12 +83,17 @@ def apply_batch(
     )
     pattern = f"{deltas}/day=*/batch_id={int(batch_id)}"
     if not glob_matches(spark, pattern):
-        return
+        return []
     this_batch = spark.read.option("basePath", deltas).parquet(pattern)
-    days = [r["day"] for r in this_batch.select("day").distinct().collect()]
+    return [r["day"] for r in this_batch.select("day").distinct().collect()]
+
+
+def rebuild_days(spark: SparkSession, target: str, days: list, tz: str, files_per_day: int | None) -> None:
+    """Rebuild the given days of the daily table from all of their deltas."""
     if not days:
         return
-    # Only the folders of the touched days are listed and read.
+    deltas = delta_path(target)
+    # Only the folders of the rebuilt days are listed and read.
     day_folders = [f"{deltas}/day={d.isoformat()}" for d in days]
     merged = (
         spark.read.option("basePath", deltas)
@@ -90,6 +104,95 @@ def apply_batch(
     overwrite_days(ext.finish_daily(merged, tz), target, len(days), files_per_day)
 
 
+def apply_batch(
+    batch: DataFrame,
+    batch_id: int,
+    target: str,
+    app_keys: list[str],
+    tz: str = "UTC",
+    files_per_day: int | None = None,
+    publish: str = "each_batch",
+) -> None:
+    """Store one batch's delta, then publish days (idempotent per batch).
+
+    ``each_batch`` rebuilds every day the batch touched; ``on_close``
+    rebuilds only days that a later upload day has closed.
+    """
+    touched = store_delta(batch, batch_id, target, app_keys, tz)
+    spark = batch.sparkSession
+    if publish == "each_batch":
+        rebuild_days(spark, target, touched, tz, files_per_day)
+    elif publish == "on_close":
+        publish_open_days(spark, target, tz, files_per_day, closed_only=True)
+    else:
+        raise ValueError(f"unknown publish mode {publish!r}")
+
+
+def _listing(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath) or []
+    return [str(st.getPath().getName()) for st in found]
+
+
+def _latest_batches(spark: SparkSession, target: str) -> dict:
+    """Newest delta batch id per upload day, from the folder names alone."""
+    latest: dict = {}
+    deltas = delta_path(target)
+    for day_name in _listing(spark, f"{deltas}/day=*"):
+        day = dt.date.fromisoformat(day_name.split("=", 1)[1])
+        ids = [int(n.split("=", 1)[1]) for n in _listing(spark, f"{deltas}/{day_name}/batch_id=*")]
+        if ids:
+            latest[day] = max(ids)
+    return latest
+
+
+def _published_through(spark: SparkSession, target: str) -> dict:
+    marks: dict = {}
+    for day_name in _listing(spark, f"{published_path(target)}/day=*"):
+        day = dt.date.fromisoformat(day_name.split("=", 1)[1])
+        ids = [int(n.split("=", 1)[1]) for n in _listing(spark, f"{published_path(target)}/{day_name}/through=*")]
+        if ids:
+            marks[day] = max(ids)
+    return marks
+
+
+def _mark(spark: SparkSession, target: str, day, through: int) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{published_path(target)}/day={day.isoformat()}/through={through}")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, True).close()
+
+
+def publish_open_days(
+    spark: SparkSession,
+    target: str,
+    tz: str = "UTC",
+    files_per_day: int | None = None,
+    closed_only: bool = False,
+) -> list:
+    """Rebuild the days whose deltas are newer than what the table shows.
+
+    With ``closed_only`` the newest upload day is left open, since more of
+    its uploads may still arrive.  Returns the days rebuilt.
+    """
+    latest = _latest_batches(spark, target)
+    if not latest:
+        return []
+    marks = _published_through(spark, target)
+    newest = max(latest)
+    due = [
+        day
+        for day, batch in sorted(latest.items())
+        if marks.get(day, -1) < batch and not (closed_only and day == newest)
+    ]
+    rebuild_days(spark, target, due, tz, files_per_day)
+    for day in due:
+        _mark(spark, target, day, latest[day])
+    return due
+
+
 def start_daily_stream(
     spark: SparkSession,
     source: str,
@@ -102,6 +205,7 @@ def start_daily_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_interval: str | None = None,
+    publish: str = "each_batch",
 ) -> StreamingQuery:
     """Start the incremental extraction from raw files under ``source``.
 
@@ -109,8 +213,11 @@ def start_daily_stream(
     same checkpoint continues after the last committed batch.  With
     ``available_now`` the query processes what is there and stops; otherwise
     it keeps running and picks up new files, every ``trigger_interval``
-    (for example ``"15 minutes"``) when given.  Each batch rebuilds the days
-    it touched, so a longer interval means fewer rebuilds of the current day.
+    (for example ``"15 minutes"``) when given.  ``publish`` chooses when days
+    are rebuilt: after every batch that touched them (``each_batch``, the
+    table is always current) or once when the next upload day closes them
+    (``on_close``, each day rewritten once; call ``publish_open_days`` when
+    a finite run ends).
     """
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
@@ -119,7 +226,9 @@ def start_daily_stream(
     keys = list(app_keys)
     writer = (
         events.writeStream.foreachBatch(
-            lambda df, batch_id: apply_batch(df, batch_id, target, keys, tz, files_per_day)
+            lambda df, batch_id: apply_batch(
+                df, batch_id, target, keys, tz, files_per_day, publish
+            )
         )
         .option("checkpointLocation", checkpoint)
     )

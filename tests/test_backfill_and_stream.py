@@ -146,3 +146,37 @@ def test_continuous_stream_picks_up_new_files(spark, scratch):
     finally:
         query.stop()
     assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw, ["A"]))
+
+
+def test_stream_publishing_days_on_close(spark, scratch):
+    from dormancy.streaming import publish_open_days
+
+    landing = os.path.join(scratch, "landing")
+    target = os.path.join(scratch, "daily")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    raw = _raw(spark)
+    for i in range(3):
+        raw.where(F.col("log_day") == F.lit(d("2026-09-01") + dt.timedelta(days=i))).write.mode(
+            "append"
+        ).parquet(landing)
+    start_daily_stream(
+        spark, landing, target, checkpoint, ["A"], max_files_per_trigger=1, publish="on_close"
+    ).awaitTermination()
+    shown = {r.day for r in read_daily_table(spark, target).select("day").distinct().collect()}
+    assert shown == {d("2026-09-01"), d("2026-09-02")}  # the newest day is still open
+    # Forget the last commit, as if the job died between writing and committing.
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    os.remove(os.path.join(checkpoint, "commits", str(commits[-1])))
+    crc = os.path.join(checkpoint, "commits", f".{commits[-1]}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    for i in range(3, 6):
+        raw.where(F.col("log_day") == F.lit(d("2026-09-01") + dt.timedelta(days=i))).write.mode(
+            "append"
+        ).parquet(landing)
+    start_daily_stream(
+        spark, landing, target, checkpoint, ["A"], max_files_per_trigger=1, publish="on_close"
+    ).awaitTermination()
+    assert publish_open_days(spark, target) == [d("2026-09-06")]
+    assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw, ["A"]))
+    assert publish_open_days(spark, target) == []
