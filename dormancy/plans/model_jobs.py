@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormancy.operators import labels as lab
@@ -114,15 +114,25 @@ def run_train_test_split(spark, tables_dir, study: Study = DEFAULT_STUDY) -> Dat
 
 
 def label_index(labeled: DataFrame) -> DataFrame:
-    """Rows per label and the index the label encoder gives it (more rows first).
+    """Rows per label present and the index the label encoder gives it.
 
-    At most two labels, so ranking them needs no partitioning.
+    The more frequent label gets index 0.0; on a tie label 0.0 does.  One
+    global aggregation of two conditional counts, unpivoted to a row per
+    label.
     """
-    counts = labeled.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    rank = F.row_number().over(
-        Window.orderBy(F.col("rows").desc(), F.col("label").cast("string").asc())
+    counts = labeled.agg(
+        F.count_if(F.col("label") == 0.0).alias("r0"),
+        F.count_if(F.col("label") == 1.0).alias("r1"),
+    )
+    rows = counts.select(
+        F.expr(
+            "stack(2, 0.0D, r0, CASE WHEN r0 >= r1 THEN 0.0D ELSE 1.0D END, "
+            "1.0D, r1, CASE WHEN r0 >= r1 THEN 1.0D ELSE 0.0D END)"
+        ).alias("label", "rows", "label_index")
+    )
+    return rows.where(F.col("rows") > 0).select(
+        "label", F.col("rows").cast("bigint"), "label_index"
     )
-    return counts.withColumn("label_index", (rank - 1).cast("double"))
 
 
 def run_label_index(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
