@@ -209,7 +209,11 @@ def user_frequency_stats(rollup: DataFrame, period: Period, by: list[str] = ())
 
 
 def user_recency(rollup: DataFrame, watch_day: WatchDay, by: list[str] = ()) -> DataFrame:
-    """Last active day and whole days from it to the watch day."""
+    """Last active day and whole days from it to the watch day.
+
+    Takes rollup rows or the window rows themselves: the latest day is the
+    same either way.
+    """
     w = column_or_literal(watch_day)
     return (
         rollup.groupBy(*by, "tdid")
@@ -222,9 +226,10 @@ def user_tenure(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
     """Days from each reported install date to the user's last active day.
 
     Negative when the install date is after the last day; very large for a
-    1970-01-01 default.  Both are reported as they are.  The last day is a
-    window maximum over the user's rows, and the distinct (user, install
-    date) pairs are taken on the same partitioning.
+    1970-01-01 default.  Both are reported as they are.  Takes rollup rows or
+    the window rows themselves.  The last day is a window maximum over the
+    user's rows, and the distinct (user, install date) pairs are taken on
+    the same partitioning.
     """
     last_day = F.max("receiveTime").over(Window.partitionBy(*by, "tdid"))
     return (

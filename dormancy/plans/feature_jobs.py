@@ -95,14 +95,21 @@ def run_user_frequency_stats(spark, tables_dir, study: Study = DEFAULT_STUDY) ->
     return feat.user_frequency_stats(_rollup(spark, tables_dir, study), study.period)
 
 
+def _user_rows(spark, tables_dir, study: Study) -> DataFrame:
+    # Rolling up merges rows but changes neither a user's latest day nor the
+    # set of install dates, so recency and tenure read the window rows
+    # directly and save the rollup's shuffle.
+    return StudyInputs(spark, tables_dir, study).lookback().where(F.col("tdid").isNotNull())
+
+
 def run_user_recency(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each user's last active day and its distance to the watch day."""
-    return feat.user_recency(_rollup(spark, tables_dir, study), study.watch_day)
+    return feat.user_recency(_user_rows(spark, tables_dir, study), study.watch_day)
 
 
 def run_user_tenure(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Days from each of a user's install dates to the user's last active day."""
-    return feat.user_tenure(_rollup(spark, tables_dir, study))
+    return feat.user_tenure(_user_rows(spark, tables_dir, study))
 
 
 def run_window_user_profiles(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
