@@ -213,3 +213,12 @@ ROLLING_SEGMENTS = (
 FEATURES_ROLLING_WATCH_DAYS_SQL = labeled_features_sql(ROLLING_SEGMENTS) + (
     f"SELECT w AS watch_day, {FEATURE_OUTPUT}, label FROM lf"
 )
+
+USER_TIMELINES_SQL = _BASE + """
+SELECT tdid,
+       list({'day': receiveTime, 'freq': freq}
+            ORDER BY receiveTime ASC NULLS FIRST, installTime ASC NULLS FIRST,
+                     standardModel ASC NULLS FIRST) AS timeline,
+       CAST(count(*) AS BIGINT) AS n
+FROM r GROUP BY tdid
+"""

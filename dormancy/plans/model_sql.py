@@ -64,3 +64,15 @@ SELECT feature, value,
          AS category
 FROM d WHERE feature IN (SELECT feature FROM c)
 """
+
+
+def _scaled(c: str) -> str:
+    return (
+        f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.5 "
+        f"ELSE (CAST({c} AS DOUBLE) - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END"
+    )
+
+
+MINMAX_SCALED_FEATURES_SQL = _LABELED + f"""
+SELECT tdid, [{', '.join(_scaled(c) for c in MODEL_FEATURES)}] AS features, label FROM lf
+"""

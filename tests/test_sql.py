@@ -67,6 +67,8 @@ CASES = {
     "categorical_feature_maps": (mj.run_categorical_feature_maps, ms.CATEGORICAL_FEATURE_MAPS_SQL),
     "feature_vectors": (mj.run_feature_vectors, ms.FEATURE_VECTORS_SQL),
     "training_set": (mj.run_training_set, ms.TRAINING_SET_SQL),
+    "minmax_scaled_features": (mj.run_minmax_scaled_features, ms.MINMAX_SCALED_FEATURES_SQL),
+    "user_timelines": (fj.run_user_timelines, fs.USER_TIMELINES_SQL),
     "label_window_retention": (rj.run_label_window_retention, rs.LABEL_WINDOW_RETENTION_SQL),
     "install_cohort_retention": (rj.run_install_cohort_retention, rs.INSTALL_COHORT_RETENTION_SQL),
     "churn_rate_by_watch_day": (rj.run_churn_rate_by_watch_day, rs.CHURN_RATE_BY_WATCH_DAY_SQL),
