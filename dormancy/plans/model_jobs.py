@@ -58,9 +58,25 @@ class Evaluation:
     metrics: DataFrame
 
 
+# Rows per partition of the forest's input; the partition count follows the data size only.
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def stable_layout(training: DataFrame) -> DataFrame:
+    """Lay the training rows out by user hash into a size-derived number of partitions.
+
+    The forest draws its bootstrap samples per input partition, so a layout
+    that depends only on the rows (not on the cluster or the stored files)
+    makes a fitted forest, and its metrics, the same on any cluster.
+    """
+    n = training.count()
+    partitions = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    return training.repartition(partitions, "tdid").sortWithinPartitions("tdid", "label", "features")
+
+
 def train_and_evaluate(training: DataFrame, study: Study) -> Evaluation:
     """Split users 70/30, fit on the training side, score and evaluate the test side."""
-    rows = smp.train_test_split(training, study.train_share, study.seed)
+    rows = smp.train_test_split(stable_layout(training), study.train_share, study.seed)
     model = fit_churn_model(
         training, rows.where(F.col("split") == "train"), forest_params(study)
     )
