@@ -128,3 +128,14 @@ def test_holdout_scores_agree_with_the_metrics_report(spark, odd_dir):
     assert counts.rows == report.test_rows
     sides = scored.select(split_column(DEFAULT_STUDY.train_share, DEFAULT_STUDY.seed).alias("s")).distinct()
     assert [r.s for r in sides.collect()] in ([], ["test"])
+
+
+def test_metrics_repeat_whatever_the_input_layout(spark):
+    from dormancy.plans.model_jobs import train_and_evaluate
+    from dormancy.plans.study import DEFAULT_STUDY
+
+    data = _planted(spark, 7)
+    study = DEFAULT_STUDY.replace(num_trees=5, max_depth=3)
+    first = train_and_evaluate(data, study).metrics.first()
+    assert train_and_evaluate(data.repartition(7), study).metrics.first() == first
+    assert train_and_evaluate(data.coalesce(1), study).metrics.first() == first
