@@ -48,7 +48,7 @@ _CLASSES = {
 STATISTICS = (
     "log_words", "word_length", "log_lines", "line_length", *_CLASSES, "duplicate_lines",
     "repeated_windows", "distinct_words", "doubled_words",
-)
+)
 
 
 def document_statistics(block: TextBlock) -> np.ndarray:

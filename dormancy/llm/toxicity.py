@@ -114,14 +114,22 @@ class FactorizationMachine:
         return sigmoid(self.logits(terms, texts, block.n))
 
 
-def _separation(buckets: np.ndarray, texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How many standard errors apart each bucket's shares of the two classes are."""
+def _separation(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How many standard errors apart each bucket's shares of the two classes are.
+
+    ``found`` holds the distinct buckets of each document; they are counted a
+    few hundred documents at a time.
+    """
+    held, in_ones = np.zeros((2, 1 << BUCKET_BITS))
+    for k in range(0, len(found), 256):
+        buckets = np.concatenate(found[k : k + 256])
+        toxic = np.repeat(labels[k : k + 256], [len(b) for b in found[k : k + 256]])
+        held += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+        in_ones += np.bincount(buckets, toxic, 1 << BUCKET_BITS)
     ones, zeros = max(1, labels.sum()), max(1, len(labels) - labels.sum())
-    in_ones = np.bincount(buckets, labels[texts], 1 << BUCKET_BITS)
-    found = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    share = (found + 0.5) / (len(labels) + 1)
+    share = (held + 0.5) / (len(labels) + 1)
     spread = np.sqrt(share * (1 - share) * (1 / ones + 1 / zeros))
-    return np.where(found >= 2, np.abs(in_ones / ones - (found - in_ones) / zeros) / spread, 0)
+    return np.where(held >= 2, np.abs(in_ones / ones - (held - in_ones) / zeros) / spread, 0)
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
@@ -150,11 +158,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     rows = rows.sort_values("doc_id", kind="stable")
     y = rows["label"].to_numpy(dtype=float)
     found = [np.frombuffer(b, np.uint32) for b in rows["buckets"]]
-    sizes = [len(b) for b in found]
-    buckets = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
-    owner = np.repeat(np.arange(len(y)), sizes)
-
-    separation = _separation(buckets, owner, y)
+    separation = _separation(found, y)
     best = np.argsort(-separation, kind="stable")[:MAX_TERMS]
     best = best[separation[best] >= MIN_SEPARATION]
     terms = np.full(1 << BUCKET_BITS, -1, dtype=np.int16)
@@ -163,9 +167,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     start = np.random.default_rng(11).normal(0, 0.02, (max(1, len(best)), FACTORS))
     model = FactorizationMachine(terms, np.log([share / (1 - share)]), np.zeros(max(1, len(best))), start)
     if 0 < y.sum() < len(y):
-        t = terms[buckets].astype(np.int64)
-        known = t >= 0
-        model.fit(*_distinct(t[known], owner[known]), y)
+        known = [np.unique(t[t >= 0]).astype(np.int64) for t in (terms[b] for b in found)]
+        model.fit(np.concatenate(known), np.repeat(np.arange(len(y)), [len(t) for t in known]), y)
     return model
 
 

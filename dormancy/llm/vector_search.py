@@ -169,7 +169,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOU
             best = _search(
                 _matrix(asking["vector"].combine_chunks()), query_ids, asking["least"].to_numpy(),
                 _matrix(shard["vector"].combine_chunks()), shard["vec_id"].to_numpy(), k,
-            )
+            )
             real = np.isfinite(best.scores)
             found_ids = np.broadcast_to(query_ids[:, None], real.shape)[real]
             ids, scores = best.ids[real], best.scores[real]
