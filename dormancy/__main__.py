@@ -52,6 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--depth", type=int)
     parser.add_argument("--seed", type=int)
     parser.add_argument("--ratio", type=float, help="share of retained users kept for training")
+    parser.add_argument("--start", help="first upload day of a backfill or scan")
+    parser.add_argument("--end", help="last upload day of a backfill or scan")
+    parser.add_argument("--target", help="table that the job writes, replacing its days or rows")
+    parser.add_argument("--features", help="saved feature table to train from")
+    parser.add_argument("--columns", type=lambda x: tuple(x.split(",")), help="model columns, separated by commas")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -65,14 +70,19 @@ def main(argv: list[str] | None = None) -> None:
         "max_depth": args.depth,
         "seed": args.seed,
         "retained_ratio": args.ratio,
+        "model_columns": args.columns,
     }
     study = DEFAULT_STUDY.replace(**{k: v for k, v in changes.items() if v is not None})
     spark = SparkSession.builder.appName(f"dormancy-{args.job}").getOrCreate()
     job = registry[args.job]
-    if "study" in inspect.signature(job).parameters:
-        result = job(spark, args.tables, study=study)
-    else:
-        result = job(spark, args.tables)
+    options = {"start": args.start, "end": args.end, "target": args.target, "features_path": args.features}
+    options = {k: v for k, v in options.items() if v is not None}
+    accepted = inspect.signature(job).parameters
+    if unknown := sorted(options.keys() - accepted):
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
+    if "study" in accepted:
+        options["study"] = study
+    result = job(spark, args.tables, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

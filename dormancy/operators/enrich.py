@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dormancy.functions.parsing import os_version_code, parse_decimal
-from dormancy.operators.joins import dimension
 
 # Columns the model does not use; dropped before enrichment.
 UNUSED_FEATURES = ["tMin", "fMin"]
@@ -49,12 +48,10 @@ def join_app_features(features: DataFrame, apps: DataFrame) -> DataFrame:
 def join_device_info(features: DataFrame, devices: DataFrame) -> DataFrame:
     """Add device attributes by exact model name, keeping both model columns.
 
-    Rows without a device are dropped.  The device table is broadcast when
-    it is proven small, which also keeps a very popular model from piling
-    up in one task.
+    Rows without a device are dropped.  Spark broadcasts the device table when
+    its size in bytes allows that, and otherwise splits very popular models.
     """
-    dev = dimension(devices)
-    return features.join(dev, features["standardModel"] == dev["standard_model"], "inner")
+    return features.join(devices, features["standardModel"] == devices["standard_model"], "inner")
 
 
 def join_device_info_lenient(features: DataFrame, devices: DataFrame) -> DataFrame:
@@ -64,8 +61,7 @@ def join_device_info_lenient(features: DataFrame, devices: DataFrame) -> DataFra
     (null equals null, NaN equals NaN), so two profiles of a user that
     differ only in model name and share the device attributes become one.
     """
-    dev = dimension(devices)
-    joined = features.join(dev, features["standardModel"] == dev["standard_model"], "left")
+    joined = features.join(devices, features["standardModel"] == devices["standard_model"], "left")
     return joined.drop("standardModel", "standard_model").distinct()
 
 
@@ -91,18 +87,6 @@ def merge_features(features: DataFrame, apps: DataFrame, devices: DataFrame) ->
     return drop_incomplete(merged)
 
 
-def with_os_version(df: DataFrame, column: str = "osStandardVersion") -> DataFrame:
-    """Add ``os_code``: the first digit of the OS string, 5.0 when it has none."""
-    return df.withColumn("os_code", os_version_code(column))
-
-
 def device_ram_numeric(devices: DataFrame) -> DataFrame:
     """The device table's memory text as gigabytes (null when not a plain number)."""
     return devices.select("standard_model", "RAM", parse_decimal("RAM").alias("ram_gb"))
-
-
-def cast_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Text columns to DOUBLE; unreadable values become null instead of failing."""
-    for c in columns:
-        df = df.withColumn(c, parse_decimal(c))
-    return df

@@ -26,36 +26,34 @@ DAILY_COLUMNS = [
 
 EPOCH_DAY = dt.date(1970, 1, 1)
 
-# An allow-list is a configured handful of apps; refuse to inline more.
-MAX_TRACKED_APPS = 10_000
+#: Columns and types of the daily table; a table without rows has them too.
+DAILY_SCHEMA = (
+    "tdid STRING, appKey STRING, receiveTime DATE, platform INT, installTime DATE, brand STRING, "
+    "standardModel STRING, osStandardVersion STRING, freq BIGINT, day DATE"
+)
 
+#: App keys as a list, or as a table with an ``appKey`` column and one row for each.
+AppKeys = list[str] | DataFrame
 
-def tracked_app_keys(activity: DataFrame, max_apps: int = MAX_TRACKED_APPS) -> list[str]:
+
+def tracked_app_keys(activity: DataFrame) -> DataFrame:
     """The distinct app keys of an existing daily table, as the allow-list.
 
-    The list is inlined into later filters (so it pushes down to Parquet),
-    hence the size check.
+    They stay a table, so any number of apps can be tracked; Spark broadcasts
+    it when it is small.
     """
-    keys = (
-        activity.select("appKey")
-        .where(F.col("appKey").isNotNull())
-        .distinct()
-        .limit(max_apps + 1)
-        .collect()
-    )
-    if len(keys) > max_apps:
-        raise ValueError(f"more than {max_apps} tracked apps; pass an explicit allow-list")
-    return sorted(r["appKey"] for r in keys)
+    return activity.select("appKey").where(F.col("appKey").isNotNull()).distinct()
 
 
-def is_tracked(app_key: Column, app_keys: list[str]) -> Column:
-    """True when the key equals one of ``app_keys`` exactly (case and spaces count)."""
-    return app_key.isin(list(app_keys)) & app_key.isNotNull()
+def keep_apps(rows: DataFrame, app_keys: AppKeys, column: str = "appKey") -> DataFrame:
+    """Rows of the allow-listed apps (case and spaces count); re-sends and null devices stay.
 
-
-def keep_apps(flat: DataFrame, app_keys: list[str]) -> DataFrame:
-    """Flattened rows of the allow-listed apps; re-sends and null devices stay."""
-    return flat.where(is_tracked(F.col("appKey"), app_keys))
+    A list is inlined and so reaches the Parquet scan; a table is joined.
+    """
+    if isinstance(app_keys, DataFrame):
+        keys = app_keys.select(F.col("appKey").alias("_tracked"))
+        return rows.join(keys, F.col(column) == F.col("_tracked"), "left_semi")
+    return rows.where(F.col(column).isin(list(app_keys)))
 
 
 def count_events(
@@ -102,9 +100,15 @@ def finish_daily(counted: DataFrame, tz: str = "UTC", default_install: bool = Tr
     )
 
 
+def daily_counts(raw: DataFrame, app_keys: AppKeys, day: Column, tz: str = "UTC") -> DataFrame:
+    """Counts of the kept events: those of the allow-listed apps with a device id."""
+    flat = flatten_events(raw.withColumn("_day", day), extra=["_day"])
+    return count_events(keep_apps(flat.where(F.col("tdid").isNotNull()), app_keys), F.col("_day"), tz)
+
+
 def daily_activity(
     raw: DataFrame,
-    app_keys: list[str],
+    app_keys: AppKeys,
     tz: str = "UTC",
     day: str | Column | None = "log_day",
     default_install: bool = True,
@@ -122,43 +126,20 @@ def daily_activity(
         day_col = epoch_ms_to_date("receiveTime", tz)
     else:
         day_col = F.col(day) if isinstance(day, str) else day
-    flat = flatten_events(raw.withColumn("_day", day_col), extra=["_day"])
-    kept = flat.where(is_tracked(F.col("appKey"), app_keys) & F.col("tdid").isNotNull())
-    counted = count_events(kept, F.col("_day"), tz)
-    return finish_daily(counted, tz, default_install)
-
-
-def extraction_reason(app_keys: list[str]) -> Column:
-    """Why a raw row is kept or dropped: the first rule that applies."""
-    app_key = F.col("app.appKey")
-    return (
-        F.when(~F.coalesce(is_tracked(app_key, app_keys), F.lit(False)), F.lit("untracked_app"))
-        .when(F.col("tdid").isNull(), F.lit("null_tdid"))
-        .otherwise(F.lit("kept"))
-    )
+    return finish_daily(daily_counts(raw, app_keys, day_col, tz), tz, default_install)
 
 
-def extraction_counts(raw: DataFrame, app_keys: list[str]) -> DataFrame:
-    """Rows kept and dropped by reason; all three reasons always present.
-
-    One global aggregation reading only the app key and device id columns.
-    """
-    reason = extraction_reason(app_keys)
-    totals = raw.agg(
-        F.count_if(reason == "untracked_app").alias("untracked_app"),
-        F.count_if(reason == "null_tdid").alias("null_tdid"),
-        F.count_if(reason == "kept").alias("kept"),
-    )
-    return totals.select(
-        F.expr(
-            "stack(3, 'untracked_app', untracked_app, 'null_tdid', null_tdid, 'kept', kept)"
-        ).alias("reason", "events")
-    ).select("reason", F.col("events").cast("bigint"))
-
-
-def rejected_events(raw: DataFrame, app_keys: list[str]) -> DataFrame:
-    """The raw rows the extraction drops, with the reason in ``reason``."""
-    return raw.withColumn("reason", extraction_reason(app_keys)).where(F.col("reason") != "kept")
+def rejected_events(raw: DataFrame, app_keys: AppKeys) -> DataFrame:
+    """The raw rows the extraction drops, with the first rule that applies in ``reason``."""
+    if isinstance(app_keys, DataFrame):
+        keys = app_keys.select(F.col("appKey").alias("_tracked"))
+        flagged = raw.join(keys, F.col("app.appKey") == F.col("_tracked"), "left")
+        tracked = F.col("_tracked").isNotNull()
+    else:
+        flagged = raw
+        tracked = F.coalesce(F.col("app.appKey").isin(list(app_keys)), F.lit(False))
+    reason = F.when(~tracked, "untracked_app").when(F.col("tdid").isNull(), "null_tdid")
+    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
 
 
 def late_event_report(raw: DataFrame, tz: str = "UTC") -> DataFrame:

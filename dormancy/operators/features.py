@@ -5,14 +5,13 @@ count per (day, install date, model).  Ordered by day, consecutive rows give
 the gaps between activity; gap and count statistics, recency and tenure then
 describe the user.
 
-Plan shape: partial and final aggregation for the rollup (the partial step
-combines a heavy device's rows before the first shuffle), one shuffle by user
-for the ordered ``lag`` window; the per-user statistics and the pick of one
-row per (install date, model) profile are window operators on that same
-partitioning, so no second shuffle or join is needed and no user's rows are
-gathered into a single value.  After the rollup a user has at most one row
-per day and profile, so the window input cannot grow with the raw event
-volume.
+Plan shape: the rollup combines a heavy device's rows before the first
+shuffle.  Count statistics are plain aggregations by user, combined the same
+way.  Only the gaps need a user's days in order, and for those the rows are
+first reduced to one per user and receive date, so the ordered window stays
+small however many install dates or models a device reports.  The distinct
+profiles are joined back by user, which lets adaptive execution split a device
+with very many of them.
 
 Every function takes ``by``: extra key columns (such as ``appKey``,
 ``watch_day`` or ``period``) that split the computation into independent
@@ -88,16 +87,6 @@ def activity_gaps(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
     return rollup.withColumn("gap", F.datediff(F.col("receiveTime"), previous))
 
 
-def _gap_aggregates() -> list[Column]:
-    gap = F.col("gap")
-    return [
-        F.avg(gap).alias("tMean"),
-        F.max(gap).cast("double").alias("tMax"),
-        F.min(gap).cast("double").alias("tMin"),
-        F.var_pop(gap).alias("tVar"),
-    ]
-
-
 def _frequency_aggregates() -> list[Column]:
     freq = F.col("freq")
     return [
@@ -126,53 +115,65 @@ def action_features(
     user-level statistics.  A 1970-01-01 default install date passes; a
     null install date never does.
 
-    The statistics are window aggregates over the user's rows, and one row
-    per profile is kept with a window over (user, install date, model); both
-    run on the partitioning the gap window already made, so nothing is
-    shuffled again and no user's rows are gathered into one value - a
-    device reporting many models streams through spillable window buffers.
+    The statistics are made once for each user and joined to the profiles.
     """
-    gaps = activity_gaps(user_day_rollup(window, by), by)
-    profiles = user_profile_rows(gaps, watch_day, period, by)
-    established = filter_min_activity(profiles, min_active)
-    return filter_min_tenure(with_tenure(established), min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
-
+    rollup = user_day_rollup(window, by)
+    stats = filter_min_activity(user_stats(rollup, watch_day, period, by), min_active)
+    profiles = rollup.select(*by, "tdid", "installTime", "standardModel").distinct()
+    rows = with_tenure(profiles.join(stats, [*by, "tdid"]))
+    return filter_min_tenure(rows, min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
+
+
+def user_days(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
+    """One row per user and receive date: rollup rows, sums over their counts,
+    and ``gap``, the days since the user's previous date (null for the first)."""
+    keys, freq = [*by, "tdid"], F.col("freq").cast("double")
+    days = rollup.groupBy(*keys, "receiveTime").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("freq").alias("freq"),
+        F.sum(freq * freq).alias("squares"),
+        F.max("freq").alias("most"),
+        F.min("freq").alias("least"),
+    )
+    previous = F.lag("receiveTime").over(Window.partitionBy(*keys).orderBy("receiveTime"))
+    return days.withColumn("gap", F.datediff("receiveTime", previous).cast("bigint"))
 
-def user_profile_rows(gaps: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()) -> DataFrame:
-    """One row per user and (install date, model) profile with the user's statistics.
 
-    Gap statistics skip the leading null gap; variances are population
-    variances (divisor: number of gaps, number of rows); ``fPeriodActive``
-    counts rollup rows, so two models on one day count twice.
+def _gap_columns() -> dict[str, Column]:
+    """Gap statistics from a user's days; each further row on a day is one gap of 0."""
+    gap = F.col("gap")
+    n = (F.sum("rows") - 1).cast("double")
+    total, squares = F.coalesce(F.sum(gap), F.lit(0)), F.coalesce(F.sum(gap * gap), F.lit(0))
+    shortest = F.when(F.max("rows") > 1, 0).otherwise(F.min(gap))
+    columns = {
+        "tMean": total / n,
+        "tMax": F.coalesce(F.max(gap), F.lit(0)).cast("double"),
+        "tMin": shortest.cast("double"),
+        "tVar": (n * squares - total * total) / (n * n),
+    }
+    return {name: F.when(n > 0, column) for name, column in columns.items()}
+
+
+def user_stats(rollup: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()) -> DataFrame:
+    """One row per user with all statistics, the last active day and the recency.
+
+    Variances are population variances (divisor: number of gaps, number of
+    rows); ``fPeriodActive`` counts rollup rows, so two models on one day count
+    twice.
     """
-    w = column_or_literal(watch_day)
-    p = column_or_literal(period)
-    user = Window.partitionBy(*by, "tdid")
-    profile = Window.partitionBy(*by, "tdid", "installTime", "standardModel")
-    aggregates = [
-        (F.avg("gap"), "tMean"),
-        (F.max("gap"), "tMax"),
-        (F.min("gap"), "tMin"),
-        (F.var_pop("gap"), "tVar"),
-        (F.avg("freq"), "fMean"),
-        (F.max("freq"), "fMax"),
-        (F.min("freq"), "fMin"),
-        (F.var_pop("freq"), "fVar"),
-        (F.sum("freq"), "fSum"),
-    ]
-    stats = [agg.over(user).cast("double").alias(name) for agg, name in aggregates] + [
-        F.count(F.lit(1)).over(user).alias("fPeriodActive"),
-        F.max("receiveTime").over(user).alias("last_day"),
-    ]
-    # Rollup rows are unique per (user, day, install date, model), so the
-    # profile's earliest day marks exactly one row per profile.
-    first_of_profile = F.col("receiveTime") == F.min("receiveTime").over(profile)
-    rows = gaps.select(*by, "tdid", "installTime", "standardModel", *stats, first_of_profile.alias("_first"))
-    return (
-        rows.where(F.col("_first"))
-        .drop("_first")
-        .withColumn("fDayActive", F.col("fSum") / p.cast("double"))
-        .withColumn("tNearUseDiff", F.datediff(w, F.col("last_day")).cast("double"))
+    n, total = F.sum("rows"), F.sum("freq").cast("double")
+    stats = user_days(rollup, by).groupBy(*by, "tdid").agg(
+        *(column.alias(name) for name, column in _gap_columns().items()),
+        (total / n).alias("fMean"),
+        F.max("most").cast("double").alias("fMax"),
+        F.min("least").cast("double").alias("fMin"),
+        F.greatest(F.lit(0.0), (n * F.sum("squares") - total * total) / (n.cast("double") * n)).alias("fVar"),
+        total.alias("fSum"),
+        n.alias("fPeriodActive"),
+        F.max("receiveTime").alias("last_day"),
+    )
+    return stats.withColumn("fDayActive", F.col("fSum") / column_or_literal(period).cast("double")).withColumn(
+        "tNearUseDiff", F.datediff(column_or_literal(watch_day), F.col("last_day")).cast("double")
     )
 
 
@@ -195,7 +196,8 @@ def filter_min_tenure(features: DataFrame, days: float = 7) -> DataFrame:
 
 def user_gap_stats(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
     """Mean, max, min and population variance of each user's gaps."""
-    return activity_gaps(rollup, by).groupBy(*by, "tdid").agg(*_gap_aggregates())
+    columns = (column.alias(name) for name, column in _gap_columns().items())
+    return user_days(rollup, by).groupBy(*by, "tdid").agg(*columns)
 
 
 def user_frequency_stats(rollup: DataFrame, period: Period, by: list[str] = ()) -> DataFrame:
@@ -227,21 +229,12 @@ def user_tenure(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
 
     Negative when the install date is after the last day; very large for a
     1970-01-01 default.  Both are reported as they are.  Takes rollup rows or
-    the window rows themselves.  The last day is a window maximum over the
-    user's rows, and the distinct (user, install date) pairs are taken on
-    the same partitioning.
+    the window rows themselves; they are combined before each shuffle.
     """
-    last_day = F.max("receiveTime").over(Window.partitionBy(*by, "tdid"))
-    return (
-        rollup.select(*by, "tdid", "installTime", last_day.alias("last_day"))
-        .distinct()
-        .select(
-            *by,
-            "tdid",
-            "installTime",
-            F.datediff(F.col("last_day"), F.col("installTime")).cast("double").alias("tAliveTime"),
-        )
-    )
+    keys = [*by, "tdid"]
+    last = rollup.groupBy(*keys).agg(F.max("receiveTime").alias("last_day"))
+    installs = rollup.select(*keys, "installTime").distinct()
+    return with_tenure(installs.join(last, keys)).select(*keys, "installTime", "tAliveTime")
 
 
 def window_user_profiles(window: DataFrame, by: list[str] = ()) -> DataFrame:

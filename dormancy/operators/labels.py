@@ -47,11 +47,6 @@ def fill_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.coalesce(F.col("label"), F.lit(CHURNED)))
 
 
-def filter_class(df: DataFrame, label: float) -> DataFrame:
-    """The churned (1.0) or retained (0.0) rows."""
-    return df.where(F.col("label") == F.lit(float(label)))
-
-
 def label_balance(labeled: DataFrame) -> DataFrame:
     """Rows and distinct users per class; both classes always present."""
     counts = labeled.agg(
@@ -73,17 +68,6 @@ class SingleClassError(ValueError):
     """Training input holds only one label, so no classifier can be fitted."""
 
 
-def require_two_classes(labeled: DataFrame) -> dict[float, int]:
-    """Row count per label; raise ``SingleClassError`` when a class is missing."""
-    counts = {r["label"]: r["rows"] for r in label_balance(labeled).collect()}
-    missing = [lab for lab in (RETAINED, CHURNED) if counts.get(lab, 0) == 0]
-    if missing:
-        raise SingleClassError(
-            f"training input has no rows with label {missing}; counts per label: {counts}"
-        )
-    return counts
-
-
 def churned_users(labeled: DataFrame, watch_day, by: list[str] = ()) -> DataFrame:
     """Distinct churned users with their last active day and recency.
 

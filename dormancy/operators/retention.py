@@ -115,9 +115,7 @@ def churn_by_device_segment(labeled: DataFrame, devices: DataFrame) -> DataFrame
     rows without a known device form the segment with null band and class.
     A user with two models can count in two segments.
     """
-    from dormancy.operators.joins import dimension
-
-    dev = dimension(devices.select("standard_model", "price_range", "hardware_type"))
+    dev = devices.select("standard_model", "price_range", "hardware_type")
     rows = labeled.join(dev, labeled["standardModel"] == dev["standard_model"], "left")
     return rows.groupBy("price_range", "hardware_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -143,3 +141,22 @@ def feature_drift(labeled: DataFrame, names: list[str], by: str = "watch_day") -
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+
+
+def churn_by_install_cohort(labeled: DataFrame, watch_day) -> DataFrame:
+    """Users, churned users and churn rate per week of install.
+
+    A profile's install date follows from its recency and tenure.  A user
+    belongs to the week of the earliest one; 1970-01-01 stands for a missing
+    date, and users without any other form the cohort with a null week.
+    """
+    install = F.date_sub(F.lit(watch_day), (F.col("tNearUseDiff") + F.col("tAliveTime")).cast("int"))
+    users = labeled.groupBy("tdid").agg(
+        F.min(F.when(install != F.lit("1970-01-01").cast("date"), install)).alias("installed"),
+        F.max("label").alias("label"),
+    )
+    return (
+        users.groupBy(F.trunc("installed", "week").alias("install_week"))
+        .agg(F.count("*").alias("users"), F.count_if(F.col("label") == CHURNED).alias("churned_users"))
+        .withColumn("churn_rate", F.col("churned_users") / F.col("users"))
+    )

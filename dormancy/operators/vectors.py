@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import MinMaxScaler
+from pyspark.ml.feature import MinMaxScaler, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The eleven model features, in the order the model expects them.
@@ -41,11 +41,6 @@ def as_ml_vectors(df: DataFrame, column: str = "features") -> DataFrame:
     return df.withColumn(column, array_to_vector(F.col(column)))
 
 
-def as_arrays(df: DataFrame, column: str = "features") -> DataFrame:
-    """Replace an ML vector column by an array of doubles."""
-    return df.withColumn(column, vector_to_array(F.col(column)))
-
-
 def minmax_scaled_features(vectors: DataFrame) -> DataFrame:
     """Rescale every feature position to [0, 1] over all rows (0.5 when constant).
 
@@ -68,34 +63,13 @@ def categorical_feature_maps(
     Value 0.0 gets index 0 when present; the other values follow in
     ascending order.  This is the encoding the forest's feature indexer uses.
 
-    A first pass keeps one small HyperLogLog sketch per feature and drops
-    features whose estimate is far above the limit (continuous features);
-    an estimate that far off is impossible for a feature within the limit,
-    so the result stays exact.  The remaining features' distinct values are
-    found with a distributed aggregation, and only the per-feature counts
-    (one row per feature) are broadcast back.
+    The maps come from one fit of the feature indexer over all rows.
     """
-    estimates = vectors.select(
-        *[F.approx_count_distinct(F.col("features")[i]).alias(f"n{i}") for i in range(len(names))]
-    ).first()
-    margin = max(64, 16 * max_categories)
-    candidates = [i for i in range(len(names)) if estimates[f"n{i}"] <= margin]
+    data = vectors.select(array_to_vector(F.col("features")).alias("features"))
     schema = "feature STRING, value DOUBLE, category INT"
-    if not candidates:
+    if data.isEmpty():
         return vectors.sparkSession.createDataFrame([], schema)
-    pairs = F.array(
-        *[F.struct(F.lit(names[i]).alias("feature"), F.col("features")[i].alias("value")) for i in candidates]
-    )
-    values = vectors.select(F.inline(pairs)).distinct()
-    small = (
-        values.groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") <= max_categories)
-        .select("feature")
-    )
-    order = Window.partitionBy("feature").orderBy((F.col("value") != 0.0).asc(), F.col("value").asc())
-    return (
-        values.join(F.broadcast(small), "feature", "inner")
-        .withColumn("category", (F.row_number().over(order) - 1).cast("int"))
-        .select("feature", "value", "category")
-    )
+    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories)
+    maps = indexer.fit(data).categoryMaps
+    rows = [(names[i], float(v), int(k)) for i, values in maps.items() for v, k in values.items()]
+    return vectors.sparkSession.createDataFrame(rows, schema)

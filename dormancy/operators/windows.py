@@ -33,21 +33,6 @@ def busiest_app(activity: DataFrame) -> str:
     return row["appKey"]
 
 
-def filter_app(df: DataFrame, app_key: str) -> DataFrame:
-    """Rows of one app."""
-    return df.where(F.col("appKey") == F.lit(app_key))
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union by column name (for example daily tables read separately)."""
-    if not frames:
-        raise ValueError("nothing to union")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def _check_period(period: int, what: str) -> None:
     if int(period) < 1:
         raise ValueError(f"{what} must be at least 1 day, got {period}")

@@ -7,8 +7,8 @@ never touched, so a backfill can be rerun at will.
 
 Long ranges run in batches of days.  After each batch commits, its days are
 recorded in a journal beside the table (``_backfill_journal``, which table
-readers skip).  A rerun with ``resume=True`` and the same parameters skips
-the recorded days, so an interrupted backfill continues where it stopped
+readers skip).  So is the start of every fresh run.  A rerun with
+``resume=True`` and the same parameters skips the days recorded since then, so an interrupted backfill continues where it stopped
 without writing a finished day twice.  A batch that died before its commit
 left only Spark's hidden staging folder, never a partly written visible day.
 """
@@ -30,6 +30,7 @@ from dormancy.sources.raw_events import RAW_EVENT_SCHEMA, read_raw_events
 from dormancy.sources.sinks import path_exists, write_daily
 from dormancy.sources.tables import read_dated_folders
 from dormancy.sources.workspace import new_run_folder
+from dormancy.streaming.deltas import store_base
 
 JOURNAL_FOLDER = "_backfill_journal"
 JOURNAL_SCHEMA = "run_key STRING, day DATE, rows_written BOOLEAN, finished_at TIMESTAMP"
@@ -43,9 +44,13 @@ class BackfillResult:
     stopped_early: bool
 
 
-def run_key_for(start: dt.date, end: dt.date, app_keys: list[str], tz: str) -> str:
+def run_key_for(start: dt.date, end: dt.date, app_keys: ext.AppKeys, tz: str) -> str:
     """Identifier of a backfill run: its range, zone and allow-list."""
-    text = f"{start}|{end}|{tz}|{','.join(sorted(app_keys))}"
+    if isinstance(app_keys, DataFrame):
+        apps = str(app_keys.agg(F.count("appKey"), F.bit_xor(F.xxhash64("appKey"))).first())
+    else:
+        apps = ",".join(sorted(app_keys))
+    text = f"{start}|{end}|{tz}|{apps}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -55,22 +60,20 @@ def journal_path(target: str) -> str:
 
 
 def completed_days(spark: SparkSession, target: str, run_key: str) -> set[dt.date]:
-    """Days the journal records as finished for ``run_key``."""
+    """Days the journal records as finished since the latest fresh run of ``run_key``.
+
+    A fresh run starts with a row without a day.
+    """
     path = journal_path(target)
     if not path_exists(spark, path):
         return set()
-    rows = (
-        spark.read.schema(JOURNAL_SCHEMA)
-        .json(path)
-        .where(F.col("run_key") == run_key)
-        .select("day")
-        .distinct()
-        .collect()
-    )
-    return {r["day"] for r in rows}
+    entries = spark.read.schema(JOURNAL_SCHEMA).json(path).where(F.col("run_key") == run_key)
+    latest = entries.where("day is null").agg(F.max("finished_at").alias("started_at"))
+    finished = entries.join(latest, F.col("finished_at") >= F.col("started_at")).where("day is not null")
+    return {r["day"] for r in finished.select("day").distinct().collect()}
 
 
-def _record(spark: SparkSession, target: str, run_key: str, days: list[dt.date], present: set) -> None:
+def _record(spark: SparkSession, target: str, run_key: str, days: list[dt.date | None], present: set) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(run_key, d, d in present, now) for d in days]
     spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(
@@ -107,10 +110,10 @@ def backfill_daily(
     target: str,
     start: str | dt.date,
     end: str | dt.date,
-    app_keys: list[str],
+    app_keys: ext.AppKeys,
     *,
     tz: str = "UTC",
-    files_per_day: int = 10,
+    files_per_day: int | None = 10,
     days_per_batch: int | None = None,
     resume: bool = False,
     run_id: str | None = None,
@@ -136,12 +139,15 @@ def backfill_daily(
     all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     skipped = sorted(completed_days(spark, target, key)) if resume else []
     todo = [d for d in all_days if d not in set(skipped)]
+    if not resume:
+        _record(spark, target, key, [None], set())
     done: list[dt.date] = []
     for n, batch in enumerate(_batches(todo, days_per_batch)):
         if max_batches is not None and n >= max_batches:
             return BackfillResult(key, done, skipped, True)
         raw = _read_days(spark, raw_path, batch[0], batch[-1], layout)
-        daily = ext.daily_activity(raw, app_keys, tz)
+        counts = ext.daily_counts(raw, app_keys, F.col("log_day"), tz)
+        daily = ext.finish_daily(store_base(counts, target, batch), tz)
         written = write_daily(daily, target, batch[0], batch[-1], files_per_day)
         _record(spark, target, key, batch, set(written))
         done.extend(batch)
@@ -167,7 +173,7 @@ def run_backfill_daily_activity(
 
 def read_daily_range(spark: SparkSession, target: str, start, end) -> DataFrame:
     """Rows of a day-partitioned daily table for ``[start, end]``, in table column order."""
-    table = spark.read.parquet(target)
+    table = spark.read.schema(ext.DAILY_SCHEMA).parquet(target)
     return table.where(
         F.col("day").between(F.lit(as_date(start)), F.lit(as_date(end)))
     ).select(*ext.DAILY_COLUMNS)

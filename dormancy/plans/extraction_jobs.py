@@ -14,7 +14,8 @@ from dormancy.plans.study import DEFAULT_STUDY, RAW_WATCH_DAY, Study
 from dormancy.sources.raw_events import flatten_events, read_raw_events
 from dormancy.sources.sinks import write_table
 from dormancy.sources.tables import TableFolder, read_table
-from dormancy.sources.workspace import new_run_folder
+from dormancy.sources.workspace import new_run_folder, stored
+
 
 def write_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Write a new ``day``-partitioned table and return it read back.
@@ -25,7 +26,7 @@ def write_partitioned(df: DataFrame, path: str) -> DataFrame:
     follow the data instead of a fixed count.
     """
     df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
-    return read_table(df.sparkSession, path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class RawInputs:
@@ -34,15 +35,15 @@ class RawInputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables = TableFolder(spark, tables_dir)
-        self._keys: list[str] | None = None
+        self._keys: DataFrame | None = None
 
     def raw(self, start=None, end=None) -> DataFrame:
         return read_raw_events(self.spark, self.tables.path("app_events"), start, end)
 
     @property
-    def app_keys(self) -> list[str]:
+    def app_keys(self) -> DataFrame:
         if self._keys is None:
-            self._keys = ext.tracked_app_keys(self.tables["activity_days"])
+            self._keys = stored(ext.tracked_app_keys(self.tables["activity_days"]), "tracked_apps")
         return self._keys
 
 
@@ -70,7 +71,7 @@ def run_extract_keep_null_install(spark, tables_dir, tz: str = "UTC") -> DataFra
     return ext.daily_activity(inputs.raw(), inputs.app_keys, tz, default_install=False)
 
 
-def extraction_rejects(raw: DataFrame, app_keys: list[str], side_table: str) -> DataFrame:
+def extraction_rejects(raw: DataFrame, app_keys: ext.AppKeys, side_table: str) -> DataFrame:
     """Write dropped raw rows with their reason to ``side_table``; return counts by reason.
 
     One pass over the raw log writes the side table; the dropped counts come
@@ -108,10 +109,10 @@ def run_event_dates_in_zone(spark, tables_dir, tz: str = "Asia/Shanghai") -> Dat
     return ext.event_dates_in_zone(RawInputs(spark, tables_dir).raw(), tz)
 
 
-def busiest_raw_app(raw: DataFrame, app_keys: list[str]) -> str:
+def busiest_raw_app(raw: DataFrame, app_keys: ext.AppKeys) -> str:
     """The allow-listed app with the most raw events (ties: the smaller key)."""
     row = (
-        raw.where(ext.is_tracked(F.col("app.appKey"), app_keys))
+        ext.keep_apps(raw, app_keys, "app.appKey")
         .groupBy(F.col("app.appKey").alias("appKey"))
         .agg(F.count(F.lit(1)).alias("events"))
         .orderBy(F.col("events").desc(), F.col("appKey").asc())

@@ -8,11 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dormancy.functions.parsing import os_version_code
 from dormancy.operators import labels as lab
 from dormancy.operators import metrics as met
 from dormancy.operators import sampling as smp
 from dormancy.operators import vectors as vec
+from dormancy.operators.enrich import MISSING_INITIAL_USAGE
 from dormancy.operators.model import ChurnModel, ForestParams, fit_churn_model
+from dormancy.plans.enrichment_jobs import run_enriched_training_set
 from dormancy.plans.feature_jobs import feature_count, rolling_labeled_features, save_feature_table
 from dormancy.plans.study import (
     DECAY_COUNT,
@@ -25,7 +28,7 @@ from dormancy.plans.study import (
 )
 from dormancy.sources.sinks import write_report, write_table
 from dormancy.sources.tables import read_table
-from dormancy.sources.workspace import new_run_folder
+from dormancy.sources.workspace import new_run_folder, stored
 
 METRIC_COLUMNS = ["auc", "precision", "recall", "f1", "tp", "fn", "fp", "tn", "test_rows"]
 
@@ -35,9 +38,12 @@ def forest_params(study: Study) -> ForestParams:
     return ForestParams(study.num_trees, study.max_depth, study.max_categories, study.seed)
 
 
-def training_set(labeled: DataFrame, ratio: float, seed: int) -> DataFrame:
-    """Model rows (tdid, features, label): all churners, a ``ratio`` share of retained users."""
-    return vec.feature_vectors(smp.downsample_retained(labeled, ratio, seed))
+def training_set(labeled: DataFrame, ratio: float, study: Study) -> DataFrame:
+    """Model rows (tdid, features, label): all churners, a ``ratio`` share of retained users.
+
+    The features are the study's model columns.
+    """
+    return vec.feature_vectors(smp.downsample_retained(labeled, ratio, study.seed), study.model_columns)
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
@@ -58,25 +64,21 @@ class Evaluation:
     metrics: DataFrame
 
 
-# Rows per partition of the forest's input; the partition count follows the data size only.
-ROWS_PER_TRAINING_PARTITION = 500_000
-
-
-def stable_layout(training: DataFrame) -> DataFrame:
-    """Lay the training rows out by user hash into a size-derived number of partitions.
+def stable_layout(training: DataFrame, partitions: int) -> DataFrame:
+    """Deal the training rows into a fixed number of partitions by their values.
 
     The forest draws its bootstrap samples per input partition, so a layout
     that depends only on the rows (not on the cluster or the stored files)
-    makes a fitted forest, and its metrics, the same on any cluster.
+    makes a fitted forest, and its metrics, the same on any cluster.  Rows of
+    one user spread over all partitions.
     """
-    n = training.count()
-    partitions = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return training.repartition(partitions, "tdid").sortWithinPartitions("tdid", "label", "features")
+    dealt = training.repartition(partitions, "tdid", "features", "label")
+    return dealt.sortWithinPartitions("tdid", "label", "features")
 
 
 def train_and_evaluate(training: DataFrame, study: Study) -> Evaluation:
     """Split users 70/30, fit on the training side, score and evaluate the test side."""
-    rows = smp.train_test_split(stable_layout(training), study.train_share, study.seed)
+    rows = smp.train_test_split(stable_layout(training, study.training_partitions), study.train_share, study.seed)
     model = fit_churn_model(
         training, rows.where(F.col("split") == "train"), forest_params(study)
     )
@@ -120,7 +122,7 @@ def run_downsample_retained(spark, tables_dir, study: Study = DEFAULT_STUDY) ->
 def run_training_set(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The model's training rows: every churned row and the sampled retained users, as vectors."""
     labeled = StudyInputs(spark, tables_dir, study).labeled()
-    return training_set(labeled, study.retained_ratio, study.seed)
+    return training_set(labeled, study.retained_ratio, study)
 
 
 def run_train_test_split(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -163,6 +165,7 @@ def _evaluation(spark, tables_dir, study: Study, job: str) -> Evaluation:
 
 def run_train_and_evaluate(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Train on the rebalanced rows, evaluate on held-out users, write the metrics report."""
+    StudyInputs(spark, tables_dir, study).check_coverage()
     training = run_training_set(spark, tables_dir, study)
     return evaluate_and_report(training, study, "train_and_evaluate")
 
@@ -239,7 +242,7 @@ def score_new_watch_day(
     trained.model.save(path)
     model = ChurnModel.load(path)
     later = StudyInputs(spark, tables_dir, study.replace(watch_day=score_watch_day)).labeled()
-    rows = later.select("tdid", "standardModel", "tAliveTime", "label", vec.feature_array().alias("features"))
+    rows = later.select("tdid", "standardModel", "tAliveTime", "label", vec.feature_array(study.model_columns).alias("features"))
     return model.score(rows).select(
         "tdid", "standardModel", "tAliveTime", "label", "prediction", "churn_probability"
     )
@@ -257,20 +260,26 @@ def churn_from_features(
 ) -> DataFrame:
     """Train and evaluate from a saved feature table plus the activity table for labels.
 
-    Fails with ``CoverageError`` when a label-window day has no data, since
-    every user would then look churned on that day.
+    A label-window day without data is logged: users look churned on it.
     """
     inputs = StudyInputs(spark, tables_dir, study)
-    inputs.require_coverage()
+    inputs.check_coverage()
     features = read_table(spark, feature_path)
     labeled = lab.label_features(features, lab.active_users(inputs.lookahead()))
     return evaluate_and_report(
-        training_set(labeled, study.retained_ratio, study.seed), study, "churn_from_features"
+        training_set(labeled, study.retained_ratio, study), study, "churn_from_features"
     )
 
 
-def run_churn_from_features(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Entry point: features saved by the feature job, labels from activity, model metrics."""
+def run_churn_from_features(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, features_path: str | None = None
+) -> DataFrame:
+    """Entry point: saved features, labels from activity, model metrics.
+
+    Without ``features_path`` the features are computed and saved first.
+    """
+    if features_path:
+        return churn_from_features(spark, features_path, tables_dir, study)
     features = StudyInputs(spark, tables_dir, study).features()
     path = new_run_folder(spark, "action_features")
     save_feature_table(features, path, study.feature_files)
@@ -283,16 +292,16 @@ END_TO_END_RATIO = 0.5
 def churn_end_to_end(spark: SparkSession, tables_dir: str, study: Study, ratio: float) -> DataFrame:
     """Daily activity to saved features, count report, labels, rebalanced training, metrics.
 
-    Fails with ``CoverageError`` when a label-window day has no data.
+    A label-window day without data is logged: users look churned on it.
     """
     inputs = StudyInputs(spark, tables_dir, study)
-    inputs.require_coverage()
+    inputs.check_coverage()
     features = save_feature_table(
         inputs.features(), new_run_folder(spark, "action_features"), study.feature_files
     )
     write_report(feature_count(features), new_run_folder(spark, "feature_count_report"))
     labeled = lab.label_features(features, lab.active_users(inputs.lookahead()))
-    return evaluate_and_report(training_set(labeled, ratio, study.seed), study, "churn_end_to_end")
+    return evaluate_and_report(training_set(labeled, ratio, study), study, "churn_end_to_end")
 
 
 def run_churn_end_to_end(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -321,7 +330,7 @@ def score_report_by_watch_day(
     trained = _evaluation(spark, tables_dir, study.replace(watch_day=train_watch_day), "decay")
     inputs = StudyInputs(spark, tables_dir, study)
     later = rolling_labeled_features(inputs.activity, inputs.app_key, first, 1, count, study)
-    rows = later.select("watch_day", "tdid", "label", vec.feature_array().alias("features"))
+    rows = later.select("watch_day", "tdid", "label", vec.feature_array(study.model_columns).alias("features"))
     scored = trained.model.score(rows)
     return met.model_report(scored, by=["watch_day"])
 
@@ -333,6 +342,40 @@ def run_score_report_by_watch_day(spark, tables_dir, study: Study = DEFAULT_STUD
     )
 
 
+#: What the enriched model sees beside the action features.
+ENRICHED_FEATURES = [
+    *vec.MODEL_FEATURES,
+    "game_share",
+    "finance_share",
+    "social_share",
+    "price_range",
+    "hardware_type",
+    "initUsefreq",
+    "os_code",
+]
+
+
+def run_enriched_forest(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Metrics of the action features' forest and of one that also sees app
+    profile, device, first-week usage and OS version, on the same users."""
+    codes = (
+        StudyInputs(spark, tables_dir, study)
+        .lookback()
+        .groupBy("tdid")
+        .agg(F.max(os_version_code("osStandardVersion")).alias("os_code"))
+    )
+    rows = run_enriched_training_set(spark, tables_dir, study).join(codes, "tdid")
+    rows = rows.withColumn("initUsefreq", F.coalesce("initUsefreq", F.lit(MISSING_INITIAL_USAGE)))
+    kept = stored(smp.downsample_retained(rows, END_TO_END_RATIO, study.seed), "enriched_forest")
+    reports = [
+        train_and_evaluate(vec.feature_vectors(kept, columns), study).metrics.select(F.lit(name).alias("model"), "*")
+        for name, columns in (("action", vec.MODEL_FEATURES), ("enriched", ENRICHED_FEATURES))
+    ]
+    both = reports[0].unionByName(reports[1])
+    folder = write_report(both, new_run_folder(spark, "enriched_forest/metrics"))
+    return spark.read.schema(both.schema).json(folder)
+
+
 def run_probability_calibration(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Observed churn rate per tenth of predicted churn probability on the held-out rows."""
     scored = _evaluation(spark, tables_dir, study, "probability_calibration").scored

@@ -39,3 +39,8 @@ def run_feature_drift_report(spark, tables_dir, study: Study = DEFAULT_STUDY) ->
     from dormancy.operators.vectors import MODEL_FEATURES
 
     return ret.feature_drift(run_features_rolling_watch_days(spark, tables_dir, study), MODEL_FEATURES)
+
+
+def run_churn_by_install_cohort(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Churn rate of established users at the watch day, per week of install."""
+    return ret.churn_by_install_cohort(StudyInputs(spark, tables_dir, study).labeled(), study.watch_day)

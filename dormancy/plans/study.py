@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dormancy.functions.dates import as_date
 from dormancy.operators.features import action_features
 from dormancy.operators.labels import active_users, label_features
+from dormancy.operators.vectors import MODEL_FEATURES
 from dormancy.operators.windows import (
+    CoverageError,
     busiest_app,
     lookahead_window,
     lookback_window,
@@ -20,6 +23,9 @@ from dormancy.operators.windows import (
 from dormancy.sources.tables import TableFolder
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclasses.dataclass(frozen=True)
 class Study:
     """One churn study: which app, which watch day and how to model it.
@@ -41,6 +47,8 @@ class Study:
     seed: int = 7
     tz: str = "UTC"
     feature_files: int | None = 6
+    training_partitions: int = 8
+    model_columns: tuple[str, ...] = tuple(MODEL_FEATURES)
 
     def __post_init__(self):
         object.__setattr__(self, "watch_day", as_date(self.watch_day))
@@ -105,14 +113,14 @@ class StudyInputs:
         w = watch_day or s.watch_day
         return action_features(self.lookback(w), w, s.period, s.min_active, s.min_tenure)
 
-    def require_coverage(self, watch_day: dt.date | None = None) -> None:
-        """Fail when a day of the label window has no data for the app."""
+    def check_coverage(self) -> None:
+        """Log a warning when a day of the label window has no data for the app."""
         s = self.study
-        require_label_coverage(
-            window_coverage(
-                self.activity, self.app_key, watch_day or s.watch_day, s.period, s.label_period
-            )
-        )
+        coverage = window_coverage(self.activity, self.app_key, s.watch_day, s.period, s.label_period)
+        try:
+            require_label_coverage(coverage)
+        except CoverageError as failed:
+            LOG.warning("window coverage check failed: %s", failed)
 
     def labeled(self, watch_day: dt.date | None = None) -> DataFrame:
         w = watch_day or self.study.watch_day

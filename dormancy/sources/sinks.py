@@ -90,7 +90,7 @@ def write_daily(
     root: str,
     start: str | dt.date,
     end: str | dt.date,
-    files_per_day: int = 10,
+    files_per_day: int | None = 10,
 ) -> list[dt.date]:
     """Replace exactly the days ``[start, end]`` of a ``day``-partitioned table.
 

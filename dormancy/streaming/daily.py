@@ -2,23 +2,20 @@
 
 Raw events are read as a stream with the declared raw schema.  Each
 micro-batch is reduced to partial counts per day folder and extraction key
-and stored as its own delta (``_deltas/day=D/batch_id=N``, a folder table
-readers skip).  The days the batch touched are then rebuilt from all of
-their deltas and swapped into the day-partitioned table with dynamic
-partition overwrite.
-
-Why deltas rather than adding to the stored counts: a batch that is
-replayed after a crash (its output written, its commit not yet recorded in
-the checkpoint) rewrites the same delta folder with the same rows, and the
-rebuilt days come out the same.  So a restart from the checkpoint never
-counts an event twice, and a group whose events span batches still ends as
-one row with the summed ``freq``.  A day is rebuilt only from its own
-deltas, so the work per batch stays proportional to the days it touched.
+and stored as its own delta (see ``dormancy.streaming.deltas``).  The days the
+batch touched are then rebuilt from their deltas and swapped into the
+day-partitioned table with dynamic partition overwrite.
+
+A batch that is replayed after a crash rewrites the same delta with the same
+rows, so a restart from the checkpoint never counts an event twice.  Deltas
+carry the stream's id, so a new stream with a new checkpoint adds to what an
+earlier one or a backfill stored.  A day is rebuilt only from its own deltas,
+so the work per batch stays proportional to the days it touched.
 
 With ``publish="on_close"`` a batch only stores its delta, and a day is
 rebuilt once, when a later upload day has appeared in the stream (uploads
 arrive in upload-day order, late ones only within their own day).  A marker
-``_published/day=D/through=N`` records the newest batch a published day
+``_published/day=D/through=N`` records how many deltas a published day
 includes, so a crash between the rebuild and the marker only repeats the
 (idempotent) rebuild.  ``publish_open_days`` publishes the days still open,
 for example when an ``availableNow`` run has finished.
@@ -33,82 +30,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dormancy.operators import extract as ext
-from dormancy.sources.raw_events import RAW_EVENT_SCHEMA, flatten_events
-from dormancy.sources.sinks import glob_matches, overwrite_days
+from dormancy.sources.raw_events import RAW_EVENT_SCHEMA
+from dormancy.sources.sinks import overwrite_days
+from dormancy.streaming.deltas import daily_rows, delta_path, store_batch
 
-DELTA_FOLDER = "_deltas"
 PUBLISHED_FOLDER = "_published"
 
-_GROUP_KEYS = [
-    "day",
-    "tdid",
-    "appKey",
-    "receiveTime",
-    "platform",
-    "installMs",
-    "brand",
-    "standardModel",
-    "osStandardVersion",
-]
-
 
 def published_path(target: str) -> str:
     """Folder of the per-day publish markers beside the daily table."""
     return f"{target.rstrip('/')}/{PUBLISHED_FOLDER}"
 
 
-def delta_path(target: str) -> str:
-    """Folder of the per-batch partial counts beside the daily table."""
-    return f"{target.rstrip('/')}/{DELTA_FOLDER}"
-
-
-def batch_counts(batch: DataFrame, app_keys: list[str], tz: str) -> DataFrame:
-    """Partial counts of one micro-batch, per day folder and extraction key."""
-    flat = flatten_events(batch, extra=["log_day"])
-    kept = flat.where(ext.is_tracked(F.col("appKey"), app_keys) & F.col("tdid").isNotNull())
-    return ext.count_events(kept, F.col("log_day"), tz)
-
-
-def store_delta(batch: DataFrame, batch_id: int, target: str, app_keys: list[str], tz: str) -> list:
-    """Store one batch's partial counts as its own delta; return the days it touched."""
-    spark = batch.sparkSession
-    deltas = delta_path(target)
-    (
-        batch_counts(batch, app_keys, tz)
-        .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch_id")
-        .parquet(deltas)
-    )
-    pattern = f"{deltas}/day=*/batch_id={int(batch_id)}"
-    if not glob_matches(spark, pattern):
-        return []
-    this_batch = spark.read.option("basePath", deltas).parquet(pattern)
-    return [r["day"] for r in this_batch.select("day").distinct().collect()]
-
-
 def rebuild_days(spark: SparkSession, target: str, days: list, tz: str, files_per_day: int | None) -> None:
     """Rebuild the given days of the daily table from all of their deltas."""
     if not days:
         return
-    deltas = delta_path(target)
-    # Only the folders of the rebuilt days are listed and read.
-    day_folders = [f"{deltas}/day={d.isoformat()}" for d in days]
-    merged = (
-        spark.read.option("basePath", deltas)
-        .parquet(*day_folders)
-        .groupBy(*_GROUP_KEYS)
-        .agg(F.sum("freq").alias("freq"))
-    )
-    overwrite_days(ext.finish_daily(merged, tz), target, len(days), files_per_day)
+    overwrite_days(daily_rows(spark, target, days, tz), target, len(days), files_per_day)
 
 
 def apply_batch(
     batch: DataFrame,
     batch_id: int,
+    stream: str,
     target: str,
-    app_keys: list[str],
+    app_keys: ext.AppKeys,
     tz: str = "UTC",
     files_per_day: int | None = None,
     publish: str = "each_batch",
@@ -118,7 +64,8 @@ def apply_batch(
     ``each_batch`` rebuilds every day the batch touched; ``on_close``
     rebuilds only days that a later upload day has closed.
     """
-    touched = store_delta(batch, batch_id, target, app_keys, tz)
+    counts = ext.daily_counts(batch, app_keys, F.col("log_day"), tz)
+    touched = store_batch(counts, target, stream, batch_id)
     spark = batch.sparkSession
     if publish == "each_batch":
         rebuild_days(spark, target, touched, tz, files_per_day)
@@ -136,15 +83,13 @@ def _listing(spark: SparkSession, pattern: str) -> list[str]:
     return [str(st.getPath().getName()) for st in found]
 
 
-def _latest_batches(spark: SparkSession, target: str) -> dict:
-    """Newest delta batch id per upload day, from the folder names alone."""
+def _delta_counts(spark: SparkSession, target: str) -> dict:
+    """Number of deltas of each upload day, from the folder names alone."""
     latest: dict = {}
     deltas = delta_path(target)
     for day_name in _listing(spark, f"{deltas}/day=*"):
         day = dt.date.fromisoformat(day_name.split("=", 1)[1])
-        ids = [int(n.split("=", 1)[1]) for n in _listing(spark, f"{deltas}/{day_name}/batch_id=*")]
-        if ids:
-            latest[day] = max(ids)
+        latest[day] = len(_listing(spark, f"{deltas}/{day_name}/stream=*/batch_id=*"))
     return latest
 
 
@@ -177,7 +122,7 @@ def publish_open_days(
     With ``closed_only`` the newest upload day is left open, since more of
     its uploads may still arrive.  Returns the days rebuilt.
     """
-    latest = _latest_batches(spark, target)
+    latest = _delta_counts(spark, target)
     if not latest:
         return []
     marks = _published_through(spark, target)
@@ -198,7 +143,7 @@ def start_daily_stream(
     source: str,
     target: str,
     checkpoint: str,
-    app_keys: list[str],
+    app_keys: ext.AppKeys,
     *,
     tz: str = "UTC",
     files_per_day: int | None = None,
@@ -223,15 +168,13 @@ def start_daily_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     events = reader.parquet(source)
-    keys = list(app_keys)
-    writer = (
-        events.writeStream.foreachBatch(
-            lambda df, batch_id: apply_batch(
-                df, batch_id, target, keys, tz, files_per_day, publish
-            )
-        )
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The checkpoint names the stream; a new checkpoint means a new stream.
+        stream = spark.read.schema("id STRING").json(f"{checkpoint}/metadata").first()["id"]
+        apply_batch(batch, batch_id, stream, target, app_keys, tz, files_per_day, publish)
+
+    writer = events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_interval:
@@ -241,4 +184,4 @@ def start_daily_stream(
 
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
     """The daily table in its column order (bookkeeping folders are skipped)."""
-    return spark.read.parquet(target).select(*ext.DAILY_COLUMNS)
+    return spark.read.schema(ext.DAILY_SCHEMA).parquet(target).select(*ext.DAILY_COLUMNS)

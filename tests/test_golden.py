@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from builders import FEATURE_EXPECTED, FEATURE_SPEC, activity_rows, d, raw_rows
 from dormancy.functions.parsing import os_version_code, parse_decimal
 from dormancy.operators import metrics as met
-from dormancy.operators.extract import daily_activity, extraction_counts
+from dormancy.operators.extract import daily_activity
+from dormancy.plans.extraction_jobs import extraction_rejects
 from dormancy.operators.features import action_features, activity_gaps, user_day_rollup
 from dormancy.operators.labels import active_users, label_features
 from dormancy.operators.windows import lookahead_window, lookback_window
@@ -18,7 +19,7 @@ from dormancy.operators.windows import lookahead_window, lookback_window
 W = dt.date(2017, 7, 1)
 
 
-def test_extraction_counts_and_defaults(spark):
+def test_extraction_counts_and_defaults(spark, scratch):
     log = d("2017-06-30")
     raw = raw_rows(
         spark,
@@ -44,7 +45,7 @@ def test_extraction_counts_and_defaults(spark):
         ("u3", "2017-06-30", 0, "1970-01-01", 1),
     ]
     assert out.agg(F.sum("freq")).first()[0] == 5
-    counts = {r.reason: r.events for r in extraction_counts(raw, ["A"]).collect()}
+    counts = {r.reason: r.events for r in extraction_rejects(raw, ["A"], f"{scratch}/rejects").collect()}
     assert counts == {"untracked_app": 1, "null_tdid": 1, "kept": 5}
 
 

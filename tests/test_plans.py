@@ -20,7 +20,7 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_feature_plan_pushes_filters_and_shuffles_twice(spark, small_dir):
+def test_feature_plan_pushes_filters_and_combines_before_each_shuffle(spark, small_dir):
     activity = spark.read.parquet(os.path.join(small_dir, "activity_days.parquet"))
     features = action_features(lookback_window(activity, "X", "2026-08-15", 14), "2026-08-15", 14)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -30,7 +30,9 @@ def test_feature_plan_pushes_filters_and_shuffles_twice(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "PushedFilters: [IsNotNull(appKey), IsNotNull(day), IsNotNull(receiveTime), EqualTo(appKey,X)" in plan
     assert "GreaterThanOrEqual(day,2026-08-01)" in plan
-    assert plan.count("Arguments: hashpartitioning(") == 2
+    # Profiles, rollup, user days, and the ordered window over the latter.
+    assert plan.count("Arguments: hashpartitioning(") == 4
+    assert plan.count("Arguments: [lag(") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
