@@ -102,22 +102,25 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def text_keys(documents: DataFrame) -> DataFrame:
-    """(doc_id, node): equal nodes for equal words, null for texts without any.
+    """(doc_id, fingerprint, node) of every row.
 
-    The 64-bit key hashes the words and their order, not the white space.
+    ``fingerprint`` hashes the text as it is.  ``node`` hashes its words and
+    their order, not the white space, and is null for texts without any.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in text_blocks(batch["text"]):
                 node, n_words = _nodes(block)[:2]
+                rows = slice(first, first + block.n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][first : first + block.n], pa.array(node.view(np.int64), mask=n_words == 0)],
-                    names=["doc_id", "node"],
+                    [batch["doc_id"][rows], batch["fingerprint"][rows], pa.array(node.view(np.int64), mask=n_words == 0)],
+                    names=["doc_id", "fingerprint", "node"],
                 )
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(keys, f"doc_id {key}, node long")
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("fingerprint"))
+    return rows.mapInArrow(keys, f"doc_id {key}, fingerprint long, node long")
 
 
 def _nodes(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -258,14 +261,10 @@ def compare_across_classes(shared: DataFrame, compared: DataFrame, classes: Data
     return dealt.groupBy("band", "sketch", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """(doc_id, class_id) for every input row.
+def rooted_documents(documents: DataFrame) -> DataFrame:
+    """(doc_id, fingerprint, root) of every row: near duplicates share a root.
 
-    Documents linked by near duplicates, directly or through others, share a
-    class, named by its smallest doc_id.  Texts of fewer than seven words match
-    only equal words.  A null text, or one without words, is alone in its class.
-    Repeated rows share a class, other columns are ignored, and an empty table
-    gives an empty result.
+    The root is null for texts without words.
     """
     keys = stored(text_keys(documents), "text_keys")
     texts = stored(sketched_texts(documents), "sketched_texts")
@@ -276,8 +275,19 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     more = compare_across_classes(shared, compared, classes, texts)
     joined = more.unionByName(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = connected_components(joined)
+    return keys.join(classes, "node", "left").select("doc_id", "fingerprint", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+    """(doc_id, class_id) for every input row.
 
-    rooted = keys.join(classes, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    Documents linked by near duplicates, directly or through others, share a
+    class, named by its smallest doc_id.  Texts of fewer than seven words match
+    only equal words.  A null text, or one without words, is alone in its class.
+    Repeated rows share a class, other columns are ignored, and an empty table
+    gives an empty result.
+    """
+    rooted = rooted_documents(documents)
     names = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(names, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
@@ -290,15 +300,31 @@ def classify_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id.
 
-    All columns are kept.  Of rows that repeat an id and a text one stays, and
-    rows without an id all stay.
+    All columns are kept.  Rows are told apart by id and text, so an id that
+    stands for several texts loses only the copies among them.  Of rows that
+    repeat both, one stays.  Missing ids come last, and rows with neither an
+    id nor words all stay.
     """
-    classes = stored(near_duplicate_classes(documents), "near_duplicate_classes")
-    dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = documents.join(stored(dropped, "dropped_copies"), "doc_id", "left_anti")
-    repeated = stored(repeated, "repeated_ids")
+    rooted = stored(rooted_documents(documents), "rooted_documents")
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "fingerprint")
+    first = rooted.where("root is not null").groupBy("root").agg(F.min(row).alias("first"))
+    copies = rooted.join(first, "root").where(row != F.col("first")).select("doc_id", "fingerprint").distinct()
+    repeated = (
+        rooted.where("root is not null or doc_id is not null")
+        .groupBy("doc_id", "fingerprint")
+        .count()
+        .where("count > 1")
+        .select("doc_id", "fingerprint")
+    )
+
+    def listed(rows: DataFrame, table: DataFrame):
+        same_text = F.xxhash64(rows["text"]) == table["fingerprint"]
+        return rows["doc_id"].eqNullSafe(table["doc_id"]) & same_text
+
+    copies, repeated = stored(copies, "dropped_copies"), stored(repeated, "repeated_rows")
+    kept = documents.join(copies, listed(documents, copies), "left_anti")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_anti")
-        kept = once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept.select(documents.columns)
+        once = kept.join(repeated, listed(kept, repeated), "left_anti")
+        several = kept.join(repeated, listed(kept, repeated), "left_semi")
+        kept = once.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    return kept

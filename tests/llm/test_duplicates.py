@@ -60,6 +60,16 @@ def test_classes_equal_pairwise_comparison(spark):
     assert near_duplicates.near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_repeated_ids_lose_only_copies(spark):
+    text, other = (" ".join(f"{word}{i}" for i in range(30)) for word in "ab")
+    rows = [(1, text), (2, text + " end"), (2, other), (2, other), (None, other), (None, "c d"), (None, "c d"), (3, None), (None, None), (None, "")]
+    documents = spark.createDataFrame([(*row, "s", "h", 1) for row in rows], SCHEMA)
+    kept = near_duplicates.keep_one_of_each(documents)
+    assert kept.columns == documents.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr)
+    assert found == sorted([(1, text), (2, other), (None, "c d"), (3, None), (None, None), (None, "")], key=repr)
+
+
 def test_alignment_needs_the_same_order():
     runs = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_runs(runs, runs) == 100
