@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dormancy.functions.dates import date_literal
 from dormancy.functions.parsing import os_version_code, parse_decimal
+from dormancy.operators.extract import EPOCH_DAY
 
 # Columns the model does not use; dropped before enrichment.
 UNUSED_FEATURES = ["tMin", "fMin"]
@@ -81,6 +83,26 @@ def join_initial_usage(features: DataFrame, usage: DataFrame) -> DataFrame:
     return joined.withColumn("initUsefreq", value).drop("_raw")
 
 
+def first_week_usage(activity: DataFrame, app_key: str, first, last) -> DataFrame:
+    """(tdid, initUsefreq): events in the seven days from a user's install day, as text.
+
+    The install day is the earliest install date that any of the user's rows
+    reports; 1970-01-01 stands for a missing one.  Only users installed from
+    ``first`` to ``last`` are listed.  Rows are summed per user and day before
+    the window, which therefore holds at most one row per day of the history.
+    """
+    rows = activity.where((F.col("appKey") == F.lit(app_key)) & F.col("tdid").isNotNull())
+    known = F.when(F.col("installTime") != F.lit(EPOCH_DAY), F.col("installTime"))
+    daily = rows.groupBy("tdid", "receiveTime").agg(F.sum("freq").alias("freq"), F.min(known).alias("installed"))
+    installed = daily.withColumn("installed", F.min("installed").over(Window.partitionBy("tdid")))
+    in_week = F.datediff("receiveTime", "installed").between(0, 6)
+    return (
+        installed.where(F.col("installed").between(date_literal(first), date_literal(last)))
+        .groupBy("tdid")
+        .agg(F.coalesce(F.sum(F.when(in_week, F.col("freq"))), F.lit(0)).cast("string").alias("initUsefreq"))
+    )
+
+
 def merge_features(features: DataFrame, apps: DataFrame, devices: DataFrame) -> DataFrame:
     """Features without tMin/fMin, plus app profile and device attributes, complete rows only."""
     merged = join_device_info(join_app_features(select_features(features), apps), devices)

@@ -108,6 +108,28 @@ def churn_rate_by_watch_day(labeled: DataFrame) -> DataFrame:
 
 
 
+def churner_return_rate(churned: DataFrame, later: DataFrame, watch_days: list, weeks: int, label_period: int) -> DataFrame:
+    """Share of churned users who come back within one to ``weeks`` weeks, per watch day.
+
+    ``churned`` holds each (watch_day, tdid) once; ``later`` the daily rows
+    after the label window, tagged with ``watch_day``.  A user's first day back
+    decides all weeks.  Watch days without churned users have a null rate.
+    """
+    back = later.groupBy("watch_day", "tdid").agg(F.min("day").alias("back"))
+    after = F.datediff("back", "watch_day") - F.lit(label_period)
+    returned = [F.count_if(after < 7 * n).alias(f"week{n}") for n in range(1, weeks + 1)]
+    counts = churned.join(back, ["watch_day", "tdid"], "left").groupBy("watch_day").agg(F.count("*").alias("users"), *returned)
+    series = churned.sparkSession.createDataFrame([(d,) for d in watch_days], "watch_day DATE")
+    pairs = ", ".join(f"{n}, coalesce(week{n}, 0L)" for n in range(1, weeks + 1))
+    long = series.join(counts, "watch_day", "left").select(
+        "watch_day",
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("churned_users"),
+        F.expr(f"stack({weeks}, {pairs}) AS (weeks, returned_users)"),
+    )
+    rate = F.when(F.col("churned_users") > 0, F.col("returned_users") / F.col("churned_users"))
+    return long.select("watch_day", "weeks", "churned_users", "returned_users", rate.alias("return_rate"))
+
+
 def churn_by_device_segment(labeled: DataFrame, devices: DataFrame) -> DataFrame:
     """Churn rate per device price band and hardware class.
 

@@ -129,16 +129,22 @@ def lookahead_series(
     step_days: int,
     count: int,
     period: int = 7,
+    offset: int = 0,
 ) -> DataFrame:
-    """Label-window rows for a series of watch days, tagged with ``watch_day``."""
+    """Label-window rows for a series of watch days, tagged with ``watch_day``.
+
+    With ``offset`` the window starts that many days after the watch day.
+    """
     _check_period(period, "label period")
     w0 = as_date(first)
     last = w0 + dt.timedelta(days=step_days * (count - 1))
     rows = activity.where(
         (F.col("appKey") == F.lit(app_key))
-        & F.col("day").between(F.lit(w0), F.lit(last + dt.timedelta(days=period - 1)))
+        & F.col("day").between(
+            F.lit(w0 + dt.timedelta(days=offset)), F.lit(last + dt.timedelta(days=offset + period - 1))
+        )
     )
-    return _tag_series(rows, w0, step_days, count, 0, period - 1)
+    return _tag_series(rows, w0, step_days, count, offset, offset + period - 1)
 
 
 def lookback_periods(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dormancy.functions.parsing import os_version_code
 from dormancy.operators import enrich as enr
 from dormancy.operators import labels as lab
-from dormancy.plans.study import DEFAULT_STUDY, Study, StudyInputs
+from dormancy.plans.study import DEFAULT_STUDY, FIRST_WEEK_RANGE, Study, StudyInputs
 from dormancy.sources.sinks import write_table
 from dormancy.sources.tables import read_table
 from dormancy.sources.workspace import new_run_folder
@@ -33,10 +33,27 @@ def run_features_with_device_info_lenient(spark, tables_dir, study: Study = DEFA
     return enr.join_device_info_lenient(inputs.features(), inputs.tables["device_models"])
 
 
-def run_features_with_initial_usage(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Feature rows with the first-week usage count as a number (2.0 when missing)."""
+def run_features_with_initial_usage(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, usage_path: str | None = None
+) -> DataFrame:
+    """Feature rows with the first-week usage count as a number (2.0 when missing).
+
+    ``usage_path`` names a table that ``run_build_initial_usage`` wrote, to be
+    read in place of the exported one.
+    """
+    inputs = StudyInputs(spark, tables_dir, study)
+    usage = read_table(spark, usage_path) if usage_path else inputs.tables["initial_usage"]
+    return enr.join_initial_usage(inputs.features(), usage)
+
+
+def run_build_initial_usage(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Build the first-week usage table from the daily history and store it at ``target``."""
     inputs = StudyInputs(spark, tables_dir, study)
-    return enr.join_initial_usage(inputs.features(), inputs.tables["initial_usage"])
+    path = target or new_run_folder(spark, "initial_usage")
+    write_table(enr.first_week_usage(inputs.activity, inputs.app_key, *FIRST_WEEK_RANGE), path)
+    return read_table(spark, path)
 
 
 def merged_features(inputs: StudyInputs) -> DataFrame:

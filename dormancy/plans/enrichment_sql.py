@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dormancy.plans.feature_sql import FEATURE_OUTPUT, labeled_features_sql, single_segment
+from dormancy.plans.feature_sql import BUSIEST_APP, FEATURE_OUTPUT, labeled_features_sql, single_segment
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -101,3 +101,13 @@ FROM activity_days
 DEVICE_RAM_NUMERIC_SQL = f"""
 SELECT standard_model, RAM, {parse_decimal('RAM')} AS ram_gb FROM device_models
 """
+
+BUILD_INITIAL_USAGE_SQL = f"""
+WITH a AS (SELECT * FROM activity_days WHERE appKey = {BUSIEST_APP} AND tdid IS NOT NULL),
+u AS (SELECT tdid, min(installTime) AS installed FROM a WHERE installTime <> DATE '1970-01-01' GROUP BY tdid)
+SELECT tdid, CAST(CAST(coalesce(sum(freq) FILTER (WHERE receiveTime BETWEEN installed AND installed + 6), 0)
+                  AS BIGINT) AS VARCHAR) AS initUsefreq
+FROM a JOIN u USING (tdid)
+WHERE installed BETWEEN DATE '2026-04-01' AND DATE '2026-08-23'
+GROUP BY tdid
+"""

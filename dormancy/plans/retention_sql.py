@@ -86,3 +86,43 @@ FROM v GROUP BY w, feature
 
 
 FEATURE_DRIFT_REPORT_SQL = _drift_sql()
+
+CHURNER_RETURN_RATE_SQL = labeled_features_sql(ROLLING_SEGMENTS) + f"""
+, churned AS (SELECT DISTINCT w, tdid FROM lf WHERE label = 1.0),
+grid AS (
+  SELECT CAST(DATE '2026-04-29' + 7 * CAST(k AS INTEGER) AS DATE) AS w, CAST(n AS INTEGER) AS weeks
+  FROM range(0, 13) a(k), range(1, 5) b(n)
+),
+users AS (SELECT w, count(*) AS n FROM churned GROUP BY w),
+back AS (
+  SELECT g.w, g.weeks, count(DISTINCT c.tdid) AS n
+  FROM grid g JOIN churned c ON c.w = g.w
+  JOIN activity_days a ON a.tdid = c.tdid AND a.appKey = {BUSIEST_APP}
+   AND a.day BETWEEN g.w + 7 AND g.w + 6 + 7 * g.weeks
+  GROUP BY g.w, g.weeks
+)
+SELECT g.w AS watch_day, g.weeks, coalesce(u.n, 0) AS churned_users, coalesce(b.n, 0) AS returned_users,
+       CASE WHEN u.n > 0 THEN coalesce(b.n, 0) / u.n END AS return_rate
+FROM grid g LEFT JOIN users u ON u.w = g.w LEFT JOIN back b ON b.w = g.w AND b.weeks = g.weeks
+"""
+
+_OUTAGE_APP = BUSIEST_APP.replace("activity_days", "activity_outages")
+_OUTAGE_SERIES = (
+    f"SELECT {_OUTAGE_APP} AS seg_app, CAST(DATE '2026-05-20' + 7 * CAST(k AS INTEGER) AS DATE) AS w, 14 AS p "
+    "FROM range(0, 14) t(k)"
+)
+
+LABELS_AROUND_OUTAGES_SQL = labeled_features_sql(_OUTAGE_SERIES, source="activity_outages") + """
+, held AS (SELECT DISTINCT day FROM activity_outages WHERE appKey = (SELECT min(seg_app) FROM seg)),
+gaps AS (
+  SELECT w, CAST(14 - count(day) FILTER (WHERE day < w) AS INTEGER) AS before,
+         CAST(7 - count(day) FILTER (WHERE day >= w) AS INTEGER) AS after
+  FROM seg LEFT JOIN held ON day BETWEEN w - 14 AND w + 6 GROUP BY w
+),
+counts AS (SELECT w, count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS churned FROM lf GROUP BY w)
+SELECT w AS watch_day, before AS missing_observation_days, after AS missing_label_days,
+       before + after = 0 AS usable,
+       CASE WHEN before + after = 0 THEN coalesce(n, 0) END AS labeled_rows,
+       CASE WHEN before + after = 0 THEN coalesce(churned, 0) END AS churned_rows
+FROM gaps LEFT JOIN counts USING (w)
+"""

@@ -76,6 +76,14 @@ RAW_WATCH_DAY = dt.date(2026, 10, 16)
 DECAY_FIRST_WATCH_DAY = dt.date(2026, 8, 8)
 DECAY_COUNT = 18
 SCAN_RANGE = (dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+# Install days whose whole first week, late uploads included, is in the history.
+FIRST_WEEK_RANGE = (dt.date(2026, 4, 1), dt.date(2026, 8, 23))
+OUTAGE_FIRST_WATCH_DAY = dt.date(2026, 5, 20)
+OUTAGE_COUNT = 14
+RETURN_COUNT = 13
+RETURN_WEEKS = 4
+RISK_TRAIN_WATCH_DAY = dt.date(2026, 8, 25)
+RISK_SCORE_WATCH_DAY = dt.date(2026, 10, 31)
 BACKFILL_RANGE = (dt.date(2026, 9, 10), dt.date(2026, 9, 20))
 
 

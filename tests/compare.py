@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "activity_days",
+    "activity_outages",
     "app_events",
     "device_models",
     "app_features",

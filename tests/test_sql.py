@@ -71,6 +71,9 @@ CASES = {
     "user_timelines": (fj.run_user_timelines, fs.USER_TIMELINES_SQL),
     "label_window_retention": (rj.run_label_window_retention, rs.LABEL_WINDOW_RETENTION_SQL),
     "install_cohort_retention": (rj.run_install_cohort_retention, rs.INSTALL_COHORT_RETENTION_SQL),
+    "build_initial_usage": (ej.run_build_initial_usage, es.BUILD_INITIAL_USAGE_SQL),
+    "churner_return_rate": (rj.run_churner_return_rate, rs.CHURNER_RETURN_RATE_SQL),
+    "labels_around_outages": (rj.run_labels_around_outages, rs.LABELS_AROUND_OUTAGES_SQL),
     "churn_rate_by_watch_day": (rj.run_churn_rate_by_watch_day, rs.CHURN_RATE_BY_WATCH_DAY_SQL),
     "churn_by_device_segment": (rj.run_churn_by_device_segment, rs.CHURN_BY_DEVICE_SEGMENT_SQL),
     "feature_drift_report": (rj.run_feature_drift_report, rs.FEATURE_DRIFT_REPORT_SQL),
