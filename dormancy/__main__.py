@@ -20,12 +20,13 @@ from dormancy.plans import (
     enrichment_jobs,
     extraction_jobs,
     feature_jobs,
+    forecast_jobs,
     model_jobs,
     retention_jobs,
 )
 from dormancy.plans.study import DEFAULT_STUDY
 
-MODULES = [extraction_jobs, backfill, feature_jobs, enrichment_jobs, model_jobs, retention_jobs]
+MODULES = [extraction_jobs, backfill, feature_jobs, enrichment_jobs, model_jobs, forecast_jobs, retention_jobs]
 
 
 def jobs() -> dict:
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--end", help="last upload day of a backfill or scan")
     parser.add_argument("--target", help="table that the job writes, replacing its days or rows")
     parser.add_argument("--features", help="saved feature table to train from")
+    parser.add_argument("--usage", help="first-week usage table to join in place of the exported one")
     parser.add_argument("--columns", type=lambda x: tuple(x.split(",")), help="model columns, separated by commas")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
@@ -75,7 +77,13 @@ def main(argv: list[str] | None = None) -> None:
     study = DEFAULT_STUDY.replace(**{k: v for k, v in changes.items() if v is not None})
     spark = SparkSession.builder.appName(f"dormancy-{args.job}").getOrCreate()
     job = registry[args.job]
-    options = {"start": args.start, "end": args.end, "target": args.target, "features_path": args.features}
+    options = {
+        "start": args.start,
+        "end": args.end,
+        "target": args.target,
+        "features_path": args.features,
+        "usage_path": args.usage,
+    }
     options = {k: v for k, v in options.items() if v is not None}
     accepted = inspect.signature(job).parameters
     if unknown := sorted(options.keys() - accepted):
