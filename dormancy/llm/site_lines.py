@@ -1,8 +1,8 @@
 """Drop the lines that a site repeats on many of its pages.
 
-Pages are grouped by site.  A line's share is the number of the site's pages
-that hold it, divided by all pages of the site; lines above a boilerplate
-share are removed from every page of that site.
+Pages are grouped by site.  A line's share is the number of the site's
+different pages that hold it, divided by all of them; lines above a
+boilerplate share are removed from every page of that site.
 """
 
 from __future__ import annotations
@@ -27,10 +27,17 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Hashes of each site's boilerplate: (site, boilerplate array<bigint>).
 
-    A site has at most (lines of its average page / ``max_share``) of them.
+    Pages with the same lines are copies and count once, so a page isn't taken
+    for boilerplate because it was copied.  A site has at most (lines of its
+    average page / ``max_share``) of them.
     """
     hashes = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x)))
-    pages = documents.select(F.col(site).alias("site"), F.array_distinct(hashes).alias("hashes"))
+    pages = (
+        documents.select(F.col(site).alias("site"), F.array_distinct(hashes).alias("hashes"))
+        .groupBy("site", F.xxhash64("hashes").alias("page"))
+        .agg(F.first("hashes").alias("hashes"))
+    )
+    pages = stored(pages, "site_pages")
     totals = pages.groupBy("site").agg(F.count("*").alias("pages")).withColumnRenamed("site", "total_site")
     counts = (
         pages.select("site", F.explode("hashes").alias("line"))
@@ -54,7 +61,7 @@ def drop_boilerplate_lines(
     Lines are compared without surrounding spaces; blank lines stay.  Rows,
     their order of lines and all other columns are kept.  A null site is a
     site of its own, a null text stays null, and a text that is all
-    boilerplate becomes empty.
+    boilerplate stays as it is, so no page is lost whole.
     """
     found = stored(boilerplate_lines(documents, site, max_share, min_pages), "site_lines")
     found = found.select(F.col("site").alias("boilerplate_site"), "boilerplate")
@@ -62,12 +69,14 @@ def drop_boilerplate_lines(
         found, F.col(f"page.`{site}`").eqNullSafe(F.col("boilerplate_site")), "left"
     )
     lines = _lines(F.col("page.text"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("boilerplate", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
-    cleaned = joined.select("page", F.when(F.col("boilerplate").isNotNull(), kept).alias("kept"))
+    held = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(F.trim(x))), "boilerplate")
+    kept = F.filter(lines, lambda x: ~F.array_contains("held", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
+    cleaned = joined.select("page", held.alias("held")).select("page", F.when(F.size("held") > 0, kept).alias("kept"))
+    cleaned = cleaned.withColumn("kept", F.when(F.exists("kept", lambda x: F.trim(x) != ""), F.col("kept")))
     text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("page.text"))
-    dropped = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0))
+    dropped = F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(0)
     columns = [text.alias(c) if c == "text" else F.col(f"page.`{c}`").alias(c) for c in documents.columns]
-    return cleaned.select(*columns, F.when(F.col("kept").isNull(), 0).otherwise(dropped).alias("dropped_lines"))
+    return cleaned.select(*columns, dropped.alias("dropped_lines"))
 
 
 def drop_site_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,5 +93,13 @@ def test_boilerplate_lines_go(spark):
     assert len(found) == len(rows)
     assert (found[3].text, found[3].dropped_lines) == ("text 3\n", 2)
     assert found[40].text == "rare\nown" and found[93].text == "Home | About"
-    assert found[90].text is None and found[91].text == "" and found[92].text == ""
+    assert found[90].text is None and found[91].text == "" and found[92].text == "Home | About"
     assert site_lines.drop_boilerplate_lines(documents.limit(0)).count() == 0
+
+
+def test_copied_pages_are_no_boilerplate(spark):
+    rows = [(i, f"first {i}\nsecond {i}", "a", "h", 1) for i in range(40)]
+    rows += [(100 + i, "a copied page\nof two lines", "a", "h", 1) for i in range(20)]
+    found = site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in found} == {r[0]: r[1] for r in rows}
+    assert not any(r.dropped_lines for r in found)
