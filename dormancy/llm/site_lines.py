@@ -13,48 +13,89 @@ from pyspark.sql import functions as F
 from dormancy.sources.workspace import stored
 
 #: Lines on more than this share of a site's pages are boilerplate.
-MAX_SHARE = 0.05
+MAX_SHARE = 0.01
+#: The same for lines of at least ``LONG_LINE`` characters, which hardly recur by chance.
+MAX_LONG_SHARE, LONG_LINE = 0.005, 20
 #: Lines on fewer pages than this are never boilerplate, whatever their share.
 MIN_PAGES = 10
+#: A page with less than this share of lines and of characters to itself is a near copy.
+MIN_OWN = 0.2
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def boilerplate_lines(
-    documents: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """Hashes of each site's boilerplate: (site, boilerplate array<bigint>).
+def _site_pages(documents: DataFrame, site: str) -> DataFrame:
+    """(site, lines) of each different page, with the hash and size of its lines.
 
-    Pages with the same lines are copies and count once, so a page isn't taken
-    for boilerplate because it was copied.  A site has at most (lines of its
-    average page / ``max_share``) of them.
+    Pages with the same lines are copies and give one row, so a page isn't
+    taken for boilerplate because it was copied.
     """
-    hashes = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x)))
-    pages = (
-        documents.select(F.col(site).alias("site"), F.array_distinct(hashes).alias("hashes"))
-        .groupBy("site", F.xxhash64("hashes").alias("page"))
-        .agg(F.first("hashes").alias("hashes"))
-    )
-    pages = stored(pages, "site_pages")
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages")).withColumnRenamed("site", "total_site")
-    counts = (
-        pages.select("site", F.explode("hashes").alias("line"))
+    trimmed = F.filter(F.transform(_lines(F.col("text")), F.trim), lambda x: x != "")
+    lines = F.transform(trimmed, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    pages = documents.select(F.col(site).alias("site"), F.array_distinct(lines).alias("lines"))
+    return pages.groupBy("site", F.xxhash64("lines").alias("page")).agg(F.first("lines").alias("lines")).drop("page")
+
+
+def _frequent_lines(
+    pages: DataFrame, totals: DataFrame, max_share: float, max_long_share: float, min_pages: int
+) -> DataFrame:
+    """(site, boilerplate): lines on more than their share of ``totals``."""
+    share = F.when(F.col("line.size") < LONG_LINE, max_share).otherwise(max_long_share)
+    return (
+        pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_pages)
-    )
-    return (
-        counts.join(totals, F.col("site").eqNullSafe(F.col("total_site")))
-        .where(F.col("n") > max_share * F.col("pages"))
+        .join(totals, F.col("site").eqNullSafe(F.col("total_site")))
+        .where(F.col("n") > share * F.col("pages"))
         .groupBy("site")
-        .agg(F.array_sort(F.collect_list("line")).alias("boilerplate"))
+        .agg(F.array_sort(F.collect_list("line.line")).alias("boilerplate"))
+    )
+
+
+def boilerplate_lines(
+    documents: DataFrame,
+    site: str = "source",
+    max_share: float = MAX_SHARE,
+    max_long_share: float = MAX_LONG_SHARE,
+    min_pages: int = MIN_PAGES,
+) -> DataFrame:
+    """Hashes of each site's boilerplate: (site, boilerplate array<bigint>).
+
+    Near copies of a page share most of their lines, which are no boilerplate
+    for that.  So lines are counted twice: pages that have hardly a line
+    besides the frequent ones do not count the second time.  A site has at most
+    (lines of its average page / ``max_long_share``) boilerplate lines.
+    """
+    pages = stored(_site_pages(documents, site), "site_pages")
+    totals = pages.groupBy(F.col("site").alias("total_site")).agg(F.count("*").alias("pages"))
+    limits = (max_share, max_long_share, min_pages)
+    frequent = stored(_frequent_lines(pages, totals, *limits), "frequent_lines").withColumnRenamed("site", "found_site")
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
+
+    shared = F.array_intersect(F.col("lines.line"), F.col("boilerplate"))
+    sides = (
+        pages.join(frequent, F.col("site").eqNullSafe(F.col("found_site")))
+        .select("site", "lines", shared.alias("shared"))
+        .where(F.size("shared") > 0)
+        .withColumn("common", F.filter("lines", lambda x: F.array_contains("shared", x["line"])))
     )
+    own_lines = F.size("lines") - F.size("common") >= MIN_OWN * F.size("lines")
+    own_text = size(F.col("lines")) - size(F.col("common")) >= MIN_OWN * size(F.col("lines"))
+    evidence = sides.where(own_lines | own_text).select("site", F.col("common").alias("lines"))
+    return _frequent_lines(evidence, totals, *limits)
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    documents: DataFrame,
+    site: str = "source",
+    max_share: float = MAX_SHARE,
+    max_long_share: float = MAX_LONG_SHARE,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """The documents without boilerplate lines, and ``dropped_lines`` beside them.
 
@@ -63,7 +104,7 @@ def drop_boilerplate_lines(
     site of its own, a null text stays null, and a text that is all
     boilerplate stays as it is, so no page is lost whole.
     """
-    found = stored(boilerplate_lines(documents, site, max_share, min_pages), "site_lines")
+    found = stored(boilerplate_lines(documents, site, max_share, max_long_share, min_pages), "site_lines")
     found = found.select(F.col("site").alias("boilerplate_site"), "boilerplate")
     joined = documents.select(F.struct("*").alias("page")).join(
         found, F.col(f"page.`{site}`").eqNullSafe(F.col("boilerplate_site")), "left"

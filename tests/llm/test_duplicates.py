@@ -103,3 +103,13 @@ def test_copied_pages_are_no_boilerplate(spark):
     found = site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == {r[0]: r[1] for r in rows}
     assert not any(r.dropped_lines for r in found)
+
+
+def test_lines_on_few_pages_of_a_large_site_go(spark):
+    licence = "All of this may be copied by anyone."
+    rows = [(i, f"text {i}\n{licence}" if i % 100 == 0 else f"text {i}\nmore {i}", "a", "h", 1) for i in range(1500)]
+    body = "\n".join(f"line {k} of a page that has near copies" for k in range(9))
+    rows += [(2000 + i, f"{body}\nchanged {i}", "a", "h", 1) for i in range(20)]
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[300] == "text 300"
+    assert all(found[r[0]] == r[1] for r in rows if r[0] % 100 or r[0] >= 2000)
