@@ -16,8 +16,6 @@ from dormancy.sources.workspace import stored
 MAX_SHARE = 0.01
 #: The same for lines of at least ``LONG_LINE`` characters, which hardly recur by chance.
 MAX_LONG_SHARE, LONG_LINE = 0.005, 20
-#: Lines on fewer pages than this are never boilerplate, whatever their share.
-MIN_PAGES = 10
 #: A page with less than this share of lines and of characters to itself is a near copy.
 MIN_OWN = 0.2
 
@@ -38,16 +36,14 @@ def _site_pages(documents: DataFrame, site: str) -> DataFrame:
     return pages.groupBy("site", F.xxhash64("lines").alias("page")).agg(F.first("lines").alias("lines")).drop("page")
 
 
-def _frequent_lines(
-    pages: DataFrame, totals: DataFrame, max_share: float, max_long_share: float, min_pages: int
-) -> DataFrame:
-    """(site, boilerplate): lines on more than their share of ``totals``."""
+def _frequent_lines(pages: DataFrame, totals: DataFrame, max_share: float, max_long_share: float) -> DataFrame:
+    """(site, boilerplate): lines on two pages or more and on more than their share of ``totals``."""
     share = F.when(F.col("line.size") < LONG_LINE, max_share).otherwise(max_long_share)
     return (
         pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where(F.col("n") >= 2)
         .join(totals, F.col("site").eqNullSafe(F.col("total_site")))
         .where(F.col("n") > share * F.col("pages"))
         .groupBy("site")
@@ -56,11 +52,7 @@ def _frequent_lines(
 
 
 def boilerplate_lines(
-    documents: DataFrame,
-    site: str = "source",
-    max_share: float = MAX_SHARE,
-    max_long_share: float = MAX_LONG_SHARE,
-    min_pages: int = MIN_PAGES,
+    documents: DataFrame, site: str = "source", max_share: float = MAX_SHARE, max_long_share: float = MAX_LONG_SHARE
 ) -> DataFrame:
     """Hashes of each site's boilerplate: (site, boilerplate array<bigint>).
 
@@ -71,8 +63,8 @@ def boilerplate_lines(
     """
     pages = stored(_site_pages(documents, site), "site_pages")
     totals = pages.groupBy(F.col("site").alias("total_site")).agg(F.count("*").alias("pages"))
-    limits = (max_share, max_long_share, min_pages)
-    frequent = stored(_frequent_lines(pages, totals, *limits), "frequent_lines").withColumnRenamed("site", "found_site")
+    frequent = stored(_frequent_lines(pages, totals, max_share, max_long_share), "frequent_lines")
+    frequent = frequent.withColumnRenamed("site", "found_site")
 
     def size(lines: Column) -> Column:
         return F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
@@ -87,15 +79,11 @@ def boilerplate_lines(
     own_lines = F.size("lines") - F.size("common") >= MIN_OWN * F.size("lines")
     own_text = size(F.col("lines")) - size(F.col("common")) >= MIN_OWN * size(F.col("lines"))
     evidence = sides.where(own_lines | own_text).select("site", F.col("common").alias("lines"))
-    return _frequent_lines(evidence, totals, *limits)
+    return _frequent_lines(evidence, totals, max_share, max_long_share)
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame,
-    site: str = "source",
-    max_share: float = MAX_SHARE,
-    max_long_share: float = MAX_LONG_SHARE,
-    min_pages: int = MIN_PAGES,
+    documents: DataFrame, site: str = "source", max_share: float = MAX_SHARE, max_long_share: float = MAX_LONG_SHARE
 ) -> DataFrame:
     """The documents without boilerplate lines, and ``dropped_lines`` beside them.
 
@@ -104,7 +92,7 @@ def drop_boilerplate_lines(
     site of its own, a null text stays null, and a text that is all
     boilerplate stays as it is, so no page is lost whole.
     """
-    found = stored(boilerplate_lines(documents, site, max_share, max_long_share, min_pages), "site_lines")
+    found = stored(boilerplate_lines(documents, site, max_share, max_long_share), "site_lines")
     found = found.select(F.col("site").alias("boilerplate_site"), "boilerplate")
     joined = documents.select(F.struct("*").alias("page")).join(
         found, F.col(f"page.`{site}`").eqNullSafe(F.col("boilerplate_site")), "left"

@@ -113,3 +113,11 @@ def test_lines_on_few_pages_of_a_large_site_go(spark):
     found = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[300] == "text 300"
     assert all(found[r[0]] == r[1] for r in rows if r[0] % 100 or r[0] >= 2000)
+
+
+def test_small_sites_lose_their_boilerplate_but_no_near_copies(spark):
+    rows = [(i, f"Menu\npage {i}", "a", "h", 1) for i in range(9)]
+    body = "\n".join(f"line {k} of a page that has a near copy" for k in range(9))
+    rows += [(20 + i, f"{body}\nchanged {i}", "b", "h", 1) for i in range(2)]
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"page {i}" for i in range(9)} | {r[0]: r[1] for r in rows[9:]}
