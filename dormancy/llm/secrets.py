@@ -2,8 +2,7 @@
 
 Candidates are found by pattern.  Over the whole corpus, each candidate value
 is counted by the distinct repositories and owners that hold it: a value that
-many owners share is an example or a default, one that a single owner has
-looks live.
+many owners share is an example or a default, one that few have looks live.
 """
 
 from __future__ import annotations
@@ -42,8 +41,8 @@ OWNED = (
     Pattern("payment", r"[rs]k_live_[A-Za-z0-9]+", "", 24),
     Pattern("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "", 40),
 )
-#: A value that more owners than this share is a copied example.
-MAX_OWNERS = 1
+#: A value that more owners than this hold, in texts of their own, is a copied example.
+MAX_OWNERS = 10
 
 _STRIDE = 128
 _SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
@@ -115,29 +114,35 @@ def _with_spans(table: DataFrame, pattern: Pattern, rank: int) -> DataFrame:
 
 def candidate_spans(documents: DataFrame, repository: str = "source") -> DataFrame:
     """Spans of every document by pattern, with hashed values: (doc_id,
-    repository, owner, spans), spans in order of start and kind.
+    repository, owner, content, spans), spans in order of start and kind.
+    ``content`` is a hash of the text.
 
     The owner is the part of the repository's name before its first slash.
     """
     table = documents.select("doc_id", F.col(repository).cast("string").alias("repository"), "text")
+    table = table.withColumn("content", F.xxhash64("text"))
     patterns = BASE + OWNED
     table = reduce(lambda t, p: _with_spans(t, p[1], p[0]), enumerate(patterns), table)
     spans = F.transform(
         F.array_sort(F.concat(*(F.col(p.kind) for p in patterns))),
         lambda s: s.withField("value", F.sha2(s["value"], 256)),
     )
-    return table.select("doc_id", "repository", F.substring_index("repository", "/", 1).alias("owner"), spans.alias("spans"))
+    owner = F.substring_index("repository", "/", 1).alias("owner")
+    return table.select("doc_id", "repository", owner, "content", spans.alias("spans"))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
     """(value, repositories, owners): how many distinct ones hold each value.
 
-    Equal (value, repository) pairs meet before values are counted, so a value
-    on a third of all documents puts no such load on one task.
+    Owners that hold a value in the same texts, as forks and mirrors do, count
+    as one.  Equal rows meet before values are counted, so a value on a third
+    of all documents puts no such load on one task.
     """
-    held = candidates.select(F.explode("spans.value").alias("value"), "repository", "owner").distinct()
-    owners = held.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    repositories = held.groupBy("value").agg(F.count("*").alias("repositories"))
+    held = candidates.select(F.explode("spans.value").alias("value"), "repository", "owner", "content").distinct()
+    texts = held.select("value", "owner", "content").distinct().groupBy("value", "owner")
+    texts = texts.agg(F.bit_xor("content").alias("texts"), F.count("*").alias("n")).select("value", "texts", "n")
+    owners = texts.distinct().groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = held.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
     return repositories.join(owners, "value")
 
 
@@ -149,40 +154,47 @@ def find_secrets(documents: DataFrame, repository: str = "source", max_owners: i
     """Secrets of every document, one row per input row.
 
     ``spans`` lists all reported spans as kind:start:end in characters, end
-    exclusive; ``base_spans`` those of the kinds in ``BASE``.  ``n_live`` and
-    ``n_copied`` count spans whose value one owner or several hold.  A null
+    exclusive, and ``span_owners`` how many owners hold the value of each;
+    ``base_spans`` lists those of the kinds in ``BASE``.  ``n_copied`` counts
+    spans whose value more than ``max_owners`` hold, ``n_live`` the others.  A null
     text counts as empty, a null repository as one of its own; other columns
     are ignored and repeated rows are reported alike.
     """
     candidates = stored(candidate_spans(documents, repository), "secret_spans")
-    shared = ownership(candidates).where(F.col("owners") > max_owners).select("value")
-    copied = (
+    shared = ownership(candidates).where("owners > 1").select("value", "owners")
+    counts = (
         candidates.where(F.size("spans") > 0)
         .select("doc_id", F.explode("spans.value").alias("value"))
         .distinct()
         .join(shared, "value")
         .groupBy("doc_id")
-        .agg(F.collect_set("value").alias("copied"))
-        .withColumnRenamed("doc_id", "copied_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "owners"))).alias("counts"))
+        .withColumnRenamed("doc_id", "counted_id")
     )
-    marked = candidates.join(copied, F.col("doc_id").eqNullSafe(F.col("copied_id")), "left").withColumn(
-        "copied", F.coalesce("copied", F.array().cast("array<string>"))
+
+    def with_owners(span: Column) -> Column:
+        return span.withField("owners", F.coalesce(F.try_element_at("counts", span["value"]), F.lit(1)))
+
+    marked = candidates.join(counts, F.col("doc_id").eqNullSafe(F.col("counted_id")), "left").withColumn(
+        "spans", F.transform("spans", with_owners)
     )
 
     def is_base(span: Column) -> Column:
         return span["rank"] < len(BASE)
 
     def is_copied(span: Column) -> Column:
-        return F.array_contains("copied", span["value"])
+        return span["owners"] > max_owners
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    reported = F.filter("spans", lambda s: is_base(s) | ~is_copied(s))
     return marked.select(
         "doc_id",
         *(count_of(p.kind) for p in BASE),
         _joined(F.filter("spans", is_base)).alias("base_spans"),
-        _joined(F.filter("spans", lambda s: is_base(s) | ~is_copied(s))).alias("spans"),
+        _joined(reported).alias("spans"),
+        F.array_join(F.transform(reported, lambda s: s["owners"].cast("string")), ",").alias("span_owners"),
         F.size(F.filter("spans", lambda s: ~is_copied(s))).cast("long").alias("n_live"),
         F.size(F.filter("spans", is_copied)).cast("long").alias("n_copied"),
     )
