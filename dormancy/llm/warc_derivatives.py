@@ -33,6 +33,8 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 #: Headers of the response record that its derivatives repeat.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
+#: Error of a response whose body is not all there.
+ENDS_EARLY = "body ends early"
 
 SCHEMA = (
     "response_id string, target_uri string, kind string, record_id string, refers_to string, "
@@ -40,14 +42,17 @@ SCHEMA = (
 )
 
 
-def parse_headers(block: bytes) -> tuple[str, dict[str, str]]:
-    """First line and headers; a repeated header keeps its first value."""
+Headers = list[tuple[str, str]]
+
+
+def parse_headers(block: bytes) -> tuple[str, Headers]:
+    """First line and headers in their order; a header can stand more than once."""
     lines = re.sub(rb"\r?\n[ \t]+", b" ", block).decode("utf-8", "replace").splitlines()
-    headers: dict[str, str] = {}
+    headers = []
     for line in lines[1:]:
         name, colon, value = line.partition(":")
         if colon:
-            headers.setdefault(name.strip(), value.strip())
+            headers.append((name.strip(), value.strip()))
     return (lines or [""])[0], headers
 
 
@@ -57,32 +62,54 @@ def split_head(data: bytes) -> tuple[bytes, bytes]:
     return (data[: end.start()], data[end.end() :]) if end else (data, b"")
 
 
-def _header(headers: dict[str, str], name: str) -> str:
-    return next((v for k, v in headers.items() if k.lower() == name.lower()), "")
+def _header(headers: Headers, name: str) -> str:
+    """The first value of a header, or an empty string."""
+    return next((v for k, v in headers if k.lower() == name.lower()), "")
 
 
-def _dechunked(body: bytes) -> bytes:
+def _dechunked(body: bytes) -> tuple[bytes, str | None]:
+    """The chunks of a body joined, and an error if the last one is missing."""
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:
         size = int(body[at:end].split(b";")[0] or b"0", 16)
         if not size:
-            break
+            return b"".join(parts), None
         parts.append(body[end + 2 : end + 2 + size])
         at = end + 4 + size
-    return b"".join(parts)
-
-
-def decoded_body(http: dict[str, str], body: bytes) -> str:
-    """The page as text: without transfer and content encodings."""
+    return b"".join(parts), ENDS_EARLY if body else None
+
+
+def _inflated(body: bytes) -> tuple[bytes, str | None]:
+    """All members of a compressed body joined, and an error if it breaks off."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error as problem:
+            return b"".join(parts), f"unreadable body: {problem}"
+        if not member.eof:
+            return b"".join(parts), ENDS_EARLY
+        body = member.unused_data.lstrip(b"\0")
+    return b"".join(parts), None
+
+
+def decoded_body(http: Headers, body: bytes) -> tuple[str, str | None]:
+    """The page as text, without transfer and content encodings, and an error
+    if only a part of it, or nothing, could be read."""
+    length, error, broken = _header(http, "Content-Length"), None, None
     if "chunked" in _header(http, "Transfer-Encoding").lower():
-        body = _dechunked(body)
+        body, error = _dechunked(body)
+    elif length.isdigit() and 0 < len(body) < int(length):
+        error = ENDS_EARLY
     if _header(http, "Content-Encoding").lower() in ("gzip", "deflate", "x-gzip"):
-        body = zlib.decompressobj(47).decompress(body)
+        body, broken = _inflated(body)
+    error = broken or error
     named = _CHARSET.search(_header(http, "Content-Type")) or _CHARSET.search(body[:2048].decode("latin-1"))
     try:
-        return body.decode(named[1] if named else "utf-8", "replace")
+        return body.decode(named[1] if named else "utf-8", "replace"), error
     except LookupError:
-        return body.decode("utf-8", "replace")
+        return body.decode("utf-8", "replace"), error
 
 
 def plain_text(page: str) -> str:
@@ -116,13 +143,15 @@ def derive(record: bytes | None) -> list[dict]:
     if not version.startswith("WARC/") or _header(headers, "WARC-Type") != "response" or not response_id:
         return [row | {"kind": "rejected", "error": "not a response record"}]
     length = _header(headers, "Content-Length")
+    cut = length.isdigit() and len(block) < int(length)
     block = block[: int(length)] if length.isdigit() else block
     http_head, body = split_head(block)
     status, http = parse_headers(http_head)
     try:
-        page, error = decoded_body(http, body), None
-    except (ValueError, zlib.error) as problem:
+        page, error = decoded_body(http, body)
+    except ValueError as problem:
         page, error = "", f"unreadable body: {problem}"
+    error = error or (ENDS_EARLY if cut else None)
     text = plain_text(page) if "<" in page else page.strip()
     payload_digest = _header(headers, "WARC-Payload-Digest") or digest(body)
 
@@ -132,7 +161,7 @@ def derive(record: bytes | None) -> list[dict]:
     links = dict.fromkeys(_absolute(address, html.unescape(x)) for x in _LINK.findall(_DROPPED.sub(" ", page)))
     fields = [
         ("source-status", status),
-        *((f"source-header-{name.lower()}", value) for name, value in http.items()),
+        *((f"source-header-{name.lower()}", value) for name, value in http),
         ("source-payload-digest", payload_digest),
         ("source-block-digest", _header(headers, "WARC-Block-Digest")),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
@@ -181,7 +210,8 @@ def build_derivatives(responses: DataFrame, record: str = "record") -> DataFrame
     Returns two rows for each response: kind ``metadata`` and ``conversion``,
     with the finished archive record and its content as text.  A row that is
     null, empty or no response record gives one row of kind ``rejected``; a
-    body that can't be decoded gives empty text and an ``error``.  Repeated
+    body that can't be decoded, or ends early, gives the text that could be
+    read and an ``error``.  Repeated
     rows are each derived, other columns are ignored, and an empty table gives
     an empty result.
     """
