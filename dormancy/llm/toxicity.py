@@ -3,6 +3,9 @@
 Terms are words and word beginnings.  Besides a weight for each term, the
 model learns a short vector for each, whose products weigh pairs of terms: an
 insult beside the mention of a group can count for more than both alone.
+
+Terms that separate the classes are learned first.  Then every term that recurs
+gets factors for what is left, as a pair can be toxic whose terms are not.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ MAX_TERMS, MIN_SEPARATION = 4096, 3.0
 BEGINNINGS = (4, 5, 6)
 FACTORS = 6
 PASSES = 30
+#: Batches that the factors of all terms are fitted on, and the length a text's terms are scaled to.
+PAIR_STEPS, PAIR_LENGTH = 480, 3.0
 
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -61,6 +66,42 @@ def _lower_blocks(texts: pa.Array) -> Iterator[tuple[int, TextBlock]]:
     return text_blocks(pc.utf8_lower(texts))
 
 
+@dataclass
+class PairFactors:
+    """Factors of all recurring terms; ``terms`` maps a hash bucket to its row, or to -1."""
+
+    terms: np.ndarray
+    factors: np.ndarray
+
+    def known(self, buckets: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        terms = self.terms[buckets]
+        return terms[terms >= 0], texts[terms >= 0]
+
+    def forward(self, terms: np.ndarray, texts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Logits of n texts, the sums of their factors, and the scale of each term."""
+        scale = (PAIR_LENGTH / np.sqrt(np.maximum(np.bincount(texts, minlength=n), 1)))[texts]
+        scaled = self.factors[terms] * scale[:, None]
+        sums = np.stack([np.bincount(texts, scaled[:, k], n) for k in range(FACTORS)], axis=1)
+        return 0.5 * ((sums**2).sum(axis=1) - np.bincount(texts, (scaled**2).sum(axis=1), n)), sums, scale
+
+    def fit(self, found: list[np.ndarray], labels: np.ndarray, logits: np.ndarray) -> None:
+        """Minimise the log loss that ``logits`` leave, with smaller and smaller steps."""
+        draws = np.random.default_rng(3)
+        steps = Adam([self.factors], rate=0.02)
+        size, done = max(16, min(256, len(labels) // 16)), 0
+        while done < PAIR_STEPS:
+            for chosen in np.array_split(draws.permutation(len(labels)), max(1, len(labels) // size)):
+                steps.rate = 0.02 * max(0.0, 1 - done / PAIR_STEPS)
+                done += 1
+                rows = np.repeat(np.arange(len(chosen)), [len(found[i]) for i in chosen])
+                t, rows = self.known(np.concatenate([found[i] for i in chosen]), rows)
+                z, sums, scale = self.forward(t, rows, len(chosen))
+                r = ((sigmoid(z + logits[chosen]) - labels[chosen]) / len(chosen))[rows] * scale
+                pull = r[:, None] * (sums[rows] - self.factors[t] * scale[:, None])
+                n = len(self.factors)
+                steps.update([np.stack([np.bincount(t, pull[:, k], n) for k in range(FACTORS)], axis=1) + 1e-3 * self.factors])
+
+
 @dataclass
 class FactorizationMachine:
     """``terms`` maps a hash bucket to its row of weights, or to -1."""
@@ -69,6 +110,7 @@ class FactorizationMachine:
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
+    pairs: PairFactors
 
     def logits(self, terms: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
         """Of n texts, given as (term, text) pairs without repeats."""
@@ -107,11 +149,10 @@ class FactorizationMachine:
                 )
 
     def scores(self, block: TextBlock) -> np.ndarray:
-        buckets, texts = _term_buckets(block)
+        buckets, texts = _distinct(*_term_buckets(block))
         terms = self.terms[buckets]
-        known = terms >= 0
-        terms, texts = _distinct(terms[known].astype(np.int64), texts[known])
-        return sigmoid(self.logits(terms, texts, block.n))
+        z = self.logits(terms[terms >= 0], texts[terms >= 0], block.n)
+        return sigmoid(z + self.pairs.forward(*self.pairs.known(buckets, texts), block.n)[0])
 
 
 def _separation(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -165,10 +206,19 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     terms[best] = np.arange(len(best))
     share = np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
     start = np.random.default_rng(11).normal(0, 0.02, (max(1, len(best)), FACTORS))
-    model = FactorizationMachine(terms, np.log([share / (1 - share)]), np.zeros(max(1, len(best))), start)
+    held = np.zeros(1 << BUCKET_BITS, dtype=np.int32)
+    for buckets in found:
+        held[buckets] += 1
+    recurring = np.flatnonzero(held >= 2) if 0 < y.sum() < len(y) else np.zeros(0, dtype=np.int64)
+    rows_of = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
+    rows_of[recurring] = np.arange(len(recurring))
+    pairs = PairFactors(rows_of, np.random.default_rng(12).normal(0, 0.02, (len(recurring), FACTORS)))
+    model = FactorizationMachine(terms, np.log([share / (1 - share)]), np.zeros(max(1, len(best))), start, pairs)
     if 0 < y.sum() < len(y):
         known = [np.unique(t[t >= 0]).astype(np.int64) for t in (terms[b] for b in found)]
-        model.fit(np.concatenate(known), np.repeat(np.arange(len(y)), [len(t) for t in known]), y)
+        known, texts = np.concatenate(known), np.repeat(np.arange(len(y)), [len(t) for t in known])
+        model.fit(known, texts, y)
+        pairs.fit(found, y, model.logits(known, texts, len(y)))
     return model
 
 

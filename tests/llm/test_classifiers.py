@@ -101,3 +101,17 @@ def test_no_rows_and_no_labels(tables):
     assert toxicity.drop_toxic_documents(documents, model).count() == documents.count()
     rules = quality_rules.train_gram_classifier(documents, unlabelled)
     assert quality_rules.apply_quality_rules(none, rules).count() == 0
+
+
+def test_pairs_of_harmless_terms_can_be_toxic(spark):
+    draw = random.Random(8)
+    rows, labels = [], []
+    for i in range(1600):
+        first, second = draw.randrange(2), draw.randrange(2)
+        words = [*draw.choices(WORDS, k=20), ("blorf", "quend")[first], ("martians", "venusians")[second]]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(first == second)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train_toxicity_model(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    unseen = [r for r in toxicity.classify_toxicity(documents, model).collect() if r.held_out]
+    assert sum(r.predicted == labels[r.doc_id][1] for r in unseen) >= 0.9 * len(unseen)
