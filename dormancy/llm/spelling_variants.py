@@ -17,6 +17,7 @@ so each word is looked up in an index of short pieces, its grams:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -31,8 +32,8 @@ MIN_COUNT = 3
 SHORTEST_GRAM, LONGEST_GRAM = 2, 4
 #: The dictionary holds at most this many grams of each length.
 DICTIONARY_GRAMS = 1 << 14
-#: Words of a list that are compared with each other; longer lists are split first.
-LIST_WORDS = 64
+#: Words of a list that one task compares; longer lists are split first.
+LIST_WORDS = 4096
 
 #: Stand before and after a word, so that its first and last letters have grams enough.
 START, END = "\x02", "\x03"
@@ -107,6 +108,19 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
+def near_in_list(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of every two near words of a list.
+
+    Only words that have a rest without one character in common are compared.
+    """
+    rests = defaultdict(list)
+    for i, word in enumerate(words):
+        for rest in hashes_with_one_left_out(word):
+            rests[rest].append(i)
+    pairs = {pair for same in rests.values() if len(same) > 1 for pair in combinations(same, 2)}
+    return ((i, j) for i, j in pairs if one_edit_apart(words[i], words[j]))
+
+
 def _index_entries(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,9 +154,9 @@ def _compare_lists(entries: DataFrame) -> DataFrame:
         for batch in batches:
             links = []
             for words in batch["words"].to_pylist():
-                for a, b in combinations(words, 2):
-                    if one_edit_apart(a["word"], b["word"]):
-                        links += [(a["word"], b["word"], b["n"]), (b["word"], a["word"], a["n"])]
+                for i, j in near_in_list([word["word"] for word in words]):
+                    for a, b in ((words[i], words[j]), (words[j], words[i])):
+                        links.append((a["word"], b["word"], b["n"]))
             columns = zip(*links, strict=True) if links else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],

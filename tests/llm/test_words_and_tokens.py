@@ -48,7 +48,7 @@ def _random_words(draw: random.Random, n: int, letters: str) -> dict[str, int]:
     return {w: draw.choice([3, 4, 6, 8, 16, 40]) for w in words if len(w) >= 5}
 
 
-@pytest.mark.parametrize("letters, list_words", [("ab", 64), ("ab", 4), ("aeéñöst", 64)])
+@pytest.mark.parametrize("letters, list_words", [("ab", 4096), ("ab", 4), ("aeéñöst", 4096)])
 def test_variants_equal_pairwise_comparison(spark, monkeypatch, letters, list_words):
     monkeypatch.setattr(spelling_variants, "LIST_WORDS", list_words)
     monkeypatch.setattr(spelling_variants, "DICTIONARY_GRAMS", 30)
