@@ -68,23 +68,23 @@ def user_day_rollup(window: DataFrame, by: list[str] = ()) -> DataFrame:
     )
 
 
-def timeline_order(by: list[str] = ()) -> Window:
-    """Each user's rows by day, then install date, then model (nulls first)."""
-    return Window.partitionBy(*by, "tdid").orderBy(
-        F.col("receiveTime").asc_nulls_first(),
-        F.col("installTime").asc_nulls_first(),
-        F.col("standardModel").asc_nulls_first(),
-    )
-
-
 def activity_gaps(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
     """Adds ``gap``: days since the user's previous rollup row (null for the first).
 
-    Two rows on one day give a gap of 0.  Per user, the gaps add up to the
-    last day minus the first.
+    A user's rows are ordered by day, then install date, then model, nulls
+    first.  Two rows on one day give a gap of 0.  Per user, the gaps add up to
+    the last day minus the first.
+
+    Only one row for each date is put in order, so a device that reports very
+    many install dates or models doesn't make a long window.
     """
-    previous = F.lag("receiveTime").over(timeline_order(by))
-    return rollup.withColumn("gap", F.datediff(F.col("receiveTime"), previous))
+    keys = [*by, "tdid"]
+    row = F.struct("installTime", "standardModel")
+    days = rollup.groupBy(*keys, "receiveTime").agg(F.min(row).alias("_first"))
+    previous = F.lag("receiveTime").over(Window.partitionBy(*keys).orderBy("receiveTime"))
+    days = days.withColumn("_gap", F.datediff("receiveTime", previous))
+    gap = F.when(row.eqNullSafe(F.col("_first")), F.col("_gap")).otherwise(0)
+    return rollup.join(days, [*keys, "receiveTime"]).select(*rollup.columns, gap.alias("gap"))
 
 
 def _frequency_aggregates() -> list[Column]:

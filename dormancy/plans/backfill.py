@@ -8,8 +8,9 @@ never touched, so a backfill can be rerun at will.
 Long ranges run in batches of days.  After each batch commits, its days are
 recorded in a journal beside the table (``_backfill_journal``, which table
 readers skip).  So is the start of every fresh run.  A rerun with
-``resume=True`` and the same parameters skips the days recorded since then, so an interrupted backfill continues where it stopped
-without writing a finished day twice.  A batch that died before its commit
+``resume=True`` and the same parameters skips the days recorded since then, so
+an interrupted backfill continues where it stopped without writing a finished
+day twice.  The first run may have ``resume=True`` too.  A batch that died before its commit
 left only Spark's hidden staging folder, never a partly written visible day.
 """
 
@@ -59,18 +60,19 @@ def journal_path(target: str) -> str:
     return f"{target.rstrip('/')}/{JOURNAL_FOLDER}"
 
 
-def completed_days(spark: SparkSession, target: str, run_key: str) -> set[dt.date]:
+def completed_days(spark: SparkSession, target: str, run_key: str) -> set[dt.date] | None:
     """Days the journal records as finished since the latest fresh run of ``run_key``.
 
-    A fresh run starts with a row without a day.
+    A fresh run starts with a row without a day; None if there was none yet.
     """
     path = journal_path(target)
     if not path_exists(spark, path):
-        return set()
+        return None
     entries = spark.read.schema(JOURNAL_SCHEMA).json(path).where(F.col("run_key") == run_key)
     latest = entries.where("day is null").agg(F.max("finished_at").alias("started_at"))
-    finished = entries.join(latest, F.col("finished_at") >= F.col("started_at")).where("day is not null")
-    return {r["day"] for r in finished.select("day").distinct().collect()}
+    since = entries.join(latest, F.col("finished_at") >= F.col("started_at"))
+    days = {r["day"] for r in since.select("day").distinct().collect()}
+    return days - {None} if days else None
 
 
 def _record(spark: SparkSession, target: str, run_key: str, days: list[dt.date | None], present: set) -> None:
@@ -137,10 +139,11 @@ def backfill_daily(
         raise ValueError(f"backfill end {last} is before start {first}")
     key = run_id or run_key_for(first, last, app_keys, tz)
     all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    skipped = sorted(completed_days(spark, target, key)) if resume else []
-    todo = [d for d in all_days if d not in set(skipped)]
-    if not resume:
+    finished = completed_days(spark, target, key) if resume else None
+    if finished is None:
         _record(spark, target, key, [None], set())
+    skipped = sorted(finished or [])
+    todo = [d for d in all_days if d not in set(skipped)]
     done: list[dt.date] = []
     for n, batch in enumerate(_batches(todo, days_per_batch)):
         if max_batches is not None and n >= max_batches:

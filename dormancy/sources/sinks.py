@@ -25,11 +25,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Last parts of the paths that match a Hadoop glob pattern."""
+    fs, jpath = _hadoop_path(spark, pattern)
+    return [str(found.getPath().getName()) for found in fs.globStatus(jpath) or []]
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """True when a Hadoop glob pattern matches at least one path."""
-    fs, jpath = _hadoop_path(spark, pattern)
-    found = fs.globStatus(jpath)
-    return found is not None and len(found) > 0
+    return bool(folder_names(spark, pattern))
+
+
+def mark_path(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is the record."""
+    fs, jpath = _hadoop_path(spark, path)
+    fs.create(jpath, True).close()
 
 
 def size_output(df: DataFrame, files: int | None) -> DataFrame:

@@ -13,10 +13,11 @@ earlier one or a backfill stored.  A day is rebuilt only from its own deltas,
 so the work per batch stays proportional to the days it touched.
 
 With ``publish="on_close"`` a batch only stores its delta, and a day is
-rebuilt once, when a later upload day has appeared in the stream (uploads
-arrive in upload-day order, late ones only within their own day).  A marker
-``_published/day=D/through=N`` records how many deltas a published day
-includes, so a crash between the rebuild and the marker only repeats the
+rebuilt once, when an event of a later upload day has arrived, of whatever app
+(uploads arrive in upload-day order, late ones only within their own day).  A
+marker ``_published/day=D/through=N`` records how many deltas a published day
+includes, and ``_published/newest=D`` the newest upload day that has arrived.
+Both are written after the rebuild, so a crash between them only repeats the
 (idempotent) rebuild.  ``publish_open_days`` publishes the days still open,
 for example when an ``availableNow`` run has finished.
 """
@@ -31,8 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dormancy.operators import extract as ext
 from dormancy.sources.raw_events import RAW_EVENT_SCHEMA
-from dormancy.sources.sinks import overwrite_days
-from dormancy.streaming.deltas import daily_rows, delta_path, store_batch
+from dormancy.sources.sinks import folder_names, mark_path, overwrite_days
+from dormancy.streaming.deltas import daily_rows, day_deltas, delta_days, store_batch
 
 PUBLISHED_FOLDER = "_published"
 
@@ -64,78 +65,59 @@ def apply_batch(
     ``each_batch`` rebuilds every day the batch touched; ``on_close``
     rebuilds only days that a later upload day has closed.
     """
+    if publish not in ("each_batch", "on_close"):
+        raise ValueError(f"unknown publish mode {publish!r}")
     counts = ext.daily_counts(batch, app_keys, F.col("log_day"), tz)
     touched = store_batch(counts, target, stream, batch_id)
     spark = batch.sparkSession
     if publish == "each_batch":
         rebuild_days(spark, target, touched, tz, files_per_day)
-    elif publish == "on_close":
-        publish_open_days(spark, target, tz, files_per_day, closed_only=True)
-    else:
-        raise ValueError(f"unknown publish mode {publish!r}")
-
-
-def _listing(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jpath) or []
-    return [str(st.getPath().getName()) for st in found]
-
-
-def _delta_counts(spark: SparkSession, target: str) -> dict:
-    """Number of deltas of each upload day, from the folder names alone."""
-    latest: dict = {}
-    deltas = delta_path(target)
-    for day_name in _listing(spark, f"{deltas}/day=*"):
-        day = dt.date.fromisoformat(day_name.split("=", 1)[1])
-        latest[day] = len(_listing(spark, f"{deltas}/{day_name}/stream=*/batch_id=*"))
-    return latest
-
-
-def _published_through(spark: SparkSession, target: str) -> dict:
-    marks: dict = {}
-    for day_name in _listing(spark, f"{published_path(target)}/day=*"):
-        day = dt.date.fromisoformat(day_name.split("=", 1)[1])
-        ids = [int(n.split("=", 1)[1]) for n in _listing(spark, f"{published_path(target)}/{day_name}/through=*")]
-        if ids:
-            marks[day] = max(ids)
-    return marks
-
-
-def _mark(spark: SparkSession, target: str, day, through: int) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{published_path(target)}/day={day.isoformat()}/through={through}")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(jpath, True).close()
+        return
+    before = _newest_arrived(spark, target)
+    newest = max(filter(None, [before, batch.agg(F.max("log_day")).first()[0]]), default=None)
+    if newest:
+        # Days before the newest one were published when that one arrived.
+        still_open = {day for day in delta_days(spark, target) if before is None or day >= before}
+        publish_days(spark, target, [day for day in still_open | set(touched) if day < newest], tz, files_per_day)
+        mark_path(spark, f"{published_path(target)}/newest={newest.isoformat()}")
+
+
+def _newest_arrived(spark: SparkSession, target: str) -> dt.date | None:
+    names = folder_names(spark, f"{published_path(target)}/newest=*")
+    return max((dt.date.fromisoformat(name.split("=", 1)[1]) for name in names), default=None)
+
+
+def publish_days(spark: SparkSession, target: str, days: list, tz: str, files_per_day: int | None) -> list:
+    """Rebuild those of the days whose deltas are newer than what the table shows."""
+    due = {}
+    for day in sorted(days):
+        marks = folder_names(spark, f"{published_path(target)}/day={day.isoformat()}/through=*")
+        through = max((int(name.split("=", 1)[1]) for name in marks), default=0)
+        if (deltas := len(day_deltas(spark, target, day))) > through:
+            due[day] = deltas
+    rebuild_days(spark, target, list(due), tz, files_per_day)
+    for day, deltas in due.items():
+        mark_path(spark, f"{published_path(target)}/day={day.isoformat()}/through={deltas}")
+    return list(due)
+
+
+def publish_open_days(spark: SparkSession, target: str, tz: str = "UTC", files_per_day: int | None = None) -> list:
+    """Publish all days that the table doesn't show yet, the newest included.
+
+    Returns the days rebuilt.
+    """
+    return publish_days(spark, target, delta_days(spark, target), tz, files_per_day)
 
 
-def publish_open_days(
-    spark: SparkSession,
-    target: str,
-    tz: str = "UTC",
-    files_per_day: int | None = None,
-    closed_only: bool = False,
-) -> list:
-    """Rebuild the days whose deltas are newer than what the table shows.
+def drop_repeated_events(events: DataFrame) -> DataFrame:
+    """Let only the first of the events of a stream pass that share an ``eventId``.
 
-    With ``closed_only`` the newest upload day is left open, since more of
-    its uploads may still arrive.  Returns the days rebuilt.
+    Copies share their upload day.  Upload days come in order, so the ids of a
+    day are forgotten when a row of a later one has arrived.
     """
-    latest = _delta_counts(spark, target)
-    if not latest:
-        return []
-    marks = _published_through(spark, target)
-    newest = max(latest)
-    due = [
-        day
-        for day, batch in sorted(latest.items())
-        if marks.get(day, -1) < batch and not (closed_only and day == newest)
-    ]
-    rebuild_days(spark, target, due, tz, files_per_day)
-    for day in due:
-        _mark(spark, target, day, latest[day])
-    return due
+    uploaded = F.timestamp_seconds(F.unix_date("log_day") * 86_400)
+    timed = events.withColumn("_uploaded", uploaded).withWatermark("_uploaded", "1 day")
+    return timed.dropDuplicates(["eventId", "_uploaded"]).drop("_uploaded")
 
 
 def start_daily_stream(
@@ -151,6 +133,7 @@ def start_daily_stream(
     available_now: bool = True,
     trigger_interval: str | None = None,
     publish: str = "each_batch",
+    distinct_events: bool = False,
 ) -> StreamingQuery:
     """Start the incremental extraction from raw files under ``source``.
 
@@ -163,11 +146,17 @@ def start_daily_stream(
     table is always current) or once when the next upload day closes them
     (``on_close``, each day rewritten once; call ``publish_open_days`` when
     a finite run ends).
+
+    With ``distinct_events`` rows that are equal in ``eventId`` count once.  The
+    ids of a day are kept with the checkpoint until a later upload day has begun,
+    so copies may arrive in other batches of their upload day.
     """
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     events = reader.parquet(source)
+    if distinct_events:
+        events = drop_repeated_events(events)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # The checkpoint names the stream; a new checkpoint means a new stream.

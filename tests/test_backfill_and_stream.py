@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import d, raw_rows
 from dormancy.operators.extract import DAILY_COLUMNS, daily_activity
 from dormancy.plans.backfill import backfill_daily, completed_days, run_key_for
-from dormancy.streaming.daily import read_daily_table, start_daily_stream
+from dormancy.streaming.daily import apply_batch, read_daily_table, start_daily_stream
 
 DAY_MS = 86_400_000
 BASE = 1_788_220_800_000  # 2026-09-01 00:00 UTC
@@ -180,3 +180,52 @@ def test_stream_publishing_days_on_close(spark, scratch):
     assert publish_open_days(spark, target) == [d("2026-09-06")]
     assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw, ["A"]))
     assert publish_open_days(spark, target) == []
+
+
+def test_resuming_skips_finished_days_from_the_first_run_on(spark, scratch):
+    raw_path, target = os.path.join(scratch, "raw"), os.path.join(scratch, "daily")
+    _raw(spark).write.parquet(raw_path)
+    run = (spark, raw_path, target, "2026-09-01", "2026-09-04", ["A"])
+    first = backfill_daily(*run, days_per_batch=2, max_batches=1, resume=True)
+    second = backfill_daily(*run, days_per_batch=2, resume=True)
+    assert second.days_skipped == first.days_done == [d("2026-09-01"), d("2026-09-02")]
+    assert second.days_done == [d("2026-09-03"), d("2026-09-04")]
+
+
+def test_batch_replayed_after_a_backfill_counts_once(spark, scratch):
+    raw_path, target = os.path.join(scratch, "raw"), os.path.join(scratch, "daily")
+    raw = _raw(spark)
+    raw.write.parquet(raw_path)
+    for batch_id, days in ((0, "log_day <= '2026-09-02'"), (1, "log_day = '2026-09-03'")):
+        apply_batch(raw.where(days), batch_id, "s", target, ["A"])
+    for _ in range(2):
+        backfill_daily(spark, raw_path, target, "2026-09-02", "2026-09-03", ["A"])
+    apply_batch(raw.where("log_day = '2026-09-03'"), 1, "s", target, ["A"])
+    expected = daily_activity(raw.where("log_day <= '2026-09-03'"), ["A"])
+    assert _rows(read_daily_table(spark, target)) == _rows(expected)
+    # A new batch comes on top of the backfill.
+    apply_batch(raw.where("log_day = '2026-09-03'"), 2, "s", target, ["A"])
+    doubled = read_daily_table(spark, target).where("day = '2026-09-03'").agg(F.sum("freq")).first()[0]
+    assert doubled == 8
+
+
+def test_events_of_other_apps_close_a_day(spark, scratch):
+    target = os.path.join(scratch, "daily")
+    raw = _raw(spark)
+    apply_batch(raw.where("log_day = '2026-09-01'"), 0, "s", target, ["A"], publish="on_close")
+    assert not os.path.exists(os.path.join(target, "day=2026-09-01"))
+    apply_batch(raw.where("log_day = '2026-09-02' AND app.appKey = 'Z'"), 1, "s", target, ["A"], publish="on_close")
+    assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(raw.where("log_day = '2026-09-01'"), ["A"]))
+
+
+def test_repeated_events_count_once_across_batches_and_restarts(spark, scratch):
+    landing, target, checkpoint = (os.path.join(scratch, name) for name in ("landing", "daily", "checkpoint"))
+    raw = _raw(spark)
+    for day in ("2026-09-01", "2026-09-02", "2026-09-03"):
+        rows = raw.where(F.col("log_day") == day)
+        # Each day comes in two files: all of its rows twice, then some of them again.
+        for part in (rows.union(rows), rows.where("tdid <> 'u1'")):
+            part.coalesce(1).write.mode("append").parquet(landing)
+            start_daily_stream(spark, landing, target, checkpoint, ["A"], distinct_events=True).awaitTermination()
+    expected = daily_activity(raw.where("log_day <= '2026-09-03'"), ["A"])
+    assert _rows(read_daily_table(spark, target)) == _rows(expected)
