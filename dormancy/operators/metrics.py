@@ -9,6 +9,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dormancy.operators.running import running_totals
+
 REPORT_COLUMNS = ["auc", "precision", "recall", "f1", "tp", "fn", "fp", "tn"]
 
 
@@ -99,6 +101,23 @@ def probability_auc(pred: DataFrame, score: str = "churn_probability", label: st
     return float(evaluator.evaluate(pred.select(F.col(score).cast("double"), F.col(label).cast("double"))))
 
 
+def grouped_auc(pred: DataFrame, by: list[str], score: str = "churn_probability", label: str = "label") -> DataFrame:
+    """Area under the ROC curve of a score for each ``by`` group (by..., auc), all in one job.
+
+    The chance that a churned row scores higher than a retained one, ties
+    counting one half; null where a group has a single label.  Exact: rows are
+    counted per score, and the counts are run over the scores.
+    """
+    churned = F.col(label) == 1.0
+    counts = pred.groupBy(*by, F.col(score).alias("_score")).agg(
+        F.count_if(churned).alias("_churned"), F.count_if(~churned).alias("_retained")
+    )
+    run = running_totals(counts, by, ["_score"], ["_retained"])
+    above = F.sum(F.col("_churned") * (F.col("_retained_before") + F.col("_retained") / 2))
+    pairs = F.sum("_churned") * F.sum("_retained")
+    return run.groupBy(*by).agg(F.when(pairs > 0, above / pairs).alias("auc"))
+
+
 def calibration(
     pred: DataFrame, bins: int = 10, score: str = "churn_probability", label: str = "label"
 ) -> DataFrame:

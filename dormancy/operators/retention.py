@@ -5,16 +5,19 @@
 * Weekly install cohorts: share of each install week's users active in each
   later week.
 * Churn rate per watch day over a series of watch days.
+* Time until users return, and how far the model features' distributions move.
+* Active users of any range of days, from stored daily summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormancy.functions.dates import as_date
 from dormancy.operators.extract import EPOCH_DAY
 from dormancy.operators.labels import CHURNED
+from dormancy.operators.running import running_totals
 
 
 def label_window_retention(
@@ -182,3 +185,76 @@ def churn_by_install_cohort(labeled: DataFrame, watch_day) -> DataFrame:
         .agg(F.count("*").alias("users"), F.count_if(F.col("label") == CHURNED).alias("churned_users"))
         .withColumn("churn_rate", F.col("churned_users") / F.col("users"))
     )
+
+
+def feature_distribution_shift(labeled: DataFrame, names: list[str], watch_days: list, step_days: int) -> DataFrame:
+    """Largest difference between a feature's cumulative distributions at a watch
+    day and at the one ``step_days`` before: (watch_day, feature, distance).
+
+    Values are rounded to nine decimals.  Equal ones are counted together, and
+    the counts are run over the values, so no task needs all rows of a feature.
+    ``distance`` is null if one of both watch days has no rows.
+    """
+    pairs = ", ".join(f"'{n}', round(CAST(`{n}` AS DOUBLE), 9) + 0.0D" for n in names)
+    long = labeled.select("watch_day", F.expr(f"stack({len(names)}, {pairs}) AS (feature, value)"))
+    counts = long.groupBy("watch_day", "feature", "value").agg(F.count("*").alias("rows"))
+    later = F.date_add("watch_day", step_days)
+    none = F.lit(0).cast("long")
+    sides = counts.select("watch_day", "feature", "value", F.col("rows").alias("now"), none.alias("before")).unionByName(
+        counts.select(later.alias("watch_day"), "feature", "value", none.alias("now"), F.col("rows").alias("before"))
+    )
+    keys = ["watch_day", "feature"]
+    merged = sides.groupBy(*keys, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    run = running_totals(merged, keys, ["value"], ["now", "before"])
+    sizes = merged.groupBy(*keys).agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
+    up_to = {c: (F.col(f"{c}_before") + F.col(c)) / F.col(f"all_{c}") for c in ("now", "before")}
+    held = run.join(sizes.where("all_now > 0 AND all_before > 0"), keys)
+    distances = held.groupBy(*keys).agg(F.max(F.abs(up_to["now"] - up_to["before"])).alias("distance"))
+    wanted = labeled.sparkSession.createDataFrame([(d, n) for d in watch_days for n in names], "watch_day DATE, feature STRING")
+    return wanted.join(distances, keys, "left")
+
+
+def days_until_return(activity: DataFrame) -> DataFrame:
+    """Share of waits that last longer than each number of days, per app.
+
+    Each active day of a user starts a wait until the next one.  Waits that
+    haven't ended by the latest day of the table count as long as they have
+    lasted (the product-limit estimate of a survival curve).  Returns (appKey,
+    days, at_risk, returned, still_away).
+    """
+    last = activity.agg(F.max("day").alias("last"))
+    active = activity.where("tdid IS NOT NULL").select("appKey", "tdid", "day").distinct()
+    following = F.lead("day").over(Window.partitionBy("appKey", "tdid").orderBy("day"))
+    waits = active.withColumn("back", following).join(F.broadcast(last))
+    counts = waits.groupBy("appKey", F.datediff(F.coalesce("back", "last"), "day").alias("days")).agg(
+        F.count("*").alias("waits"), F.count("back").alias("returned")
+    )
+    # One row for each app and number of days, however many users there are.
+    longer = Window.partitionBy("appKey").orderBy(F.col("days").desc())
+    shorter = Window.partitionBy("appKey").orderBy("days")
+    curve = counts.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter)
+    return curve.select("appKey", "days", "at_risk", "returned", away.alias("still_away"))
+
+
+#: Accuracy of the stored user sketches: 2 ** 14 registers err by about 0.8 %.
+SKETCH_SIZE = 14
+
+
+def daily_user_sketches(activity: DataFrame) -> DataFrame:
+    """One mergeable summary of the users of each app and day: (appKey, users, day)."""
+    return activity.groupBy("appKey", "day").agg(F.hll_sketch_agg("tdid", SKETCH_SIZE).alias("users")).select("appKey", "users", "day")
+
+
+def active_users_by_range(sketches: DataFrame, ranges: list[int]) -> DataFrame:
+    """Approximate users of each app in the last ``ranges`` days up to each day.
+
+    Reads the summaries only.  Each goes into the ranges that end on its day or
+    up to ``range_days - 1`` days later, where the app has a summary too.
+    """
+    ends = sketches.select("appKey", "day")
+    spread = sketches.withColumn("range_days", F.explode(F.array(*map(F.lit, ranges)))).select(
+        "appKey", "range_days", "users", F.explode(F.sequence("day", F.date_add("day", F.col("range_days") - 1))).alias("day")
+    )
+    merged = spread.join(ends, ["appKey", "day"], "left_semi").groupBy("appKey", "day", "range_days")
+    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))

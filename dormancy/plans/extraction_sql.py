@@ -12,14 +12,16 @@ def utc_date(ms: str) -> str:
     return f"CAST(DATE '1970-01-01' + CAST(floor(({ms}) / 86400000.0) AS INTEGER) AS DATE)"
 
 
-def daily_rows_sql(source: str = "app_events", where: str = "TRUE", null_install: str = "DATE '1970-01-01'") -> str:
+def daily_rows_sql(
+    source: str = "app_events", where: str = "TRUE", null_install: str = "DATE '1970-01-01'", counted: str = "*"
+) -> str:
     """Daily activity rows from raw events of ``source`` passing ``where``."""
     return f"""
 SELECT tdid, appKey, receiveTime, CAST(coalesce(platform, 0) AS INTEGER) AS platform,
        coalesce({utc_date('installMs')}, {null_install}) AS installTime,
-       brand, standardModel, osStandardVersion, CAST(count(*) AS BIGINT) AS freq, day
+       brand, standardModel, osStandardVersion, CAST(count({counted}) AS BIGINT) AS freq, day
 FROM (
-  SELECT log_day AS day, tdid, app.appKey AS appKey, {utc_date('receiveTime')} AS receiveTime,
+  SELECT log_day AS day, eventId, tdid, app.appKey AS appKey, {utc_date('receiveTime')} AS receiveTime,
          platform, app.installTime AS installMs, device.brand AS brand,
          device.standardModel AS standardModel, os.osStandardVersion AS osStandardVersion
   FROM {source}
@@ -39,6 +41,7 @@ FROM app_events
 ALLOWED_APP_EVENTS_SQL = FLATTEN_EVENTS_SQL + f"WHERE app.appKey IN {TRACKED_APPS}\n"
 
 EXTRACT_DAILY_ACTIVITY_SQL = daily_rows_sql()
+DISTINCT_DAILY_ACTIVITY_SQL = daily_rows_sql(counted="DISTINCT eventId")
 
 EXTRACT_KEEP_NULL_INSTALL_SQL = daily_rows_sql(null_install="CAST(NULL AS DATE)")
 

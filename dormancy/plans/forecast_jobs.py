@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ from dormancy.sources.workspace import new_run_folder, stored
 FOLDS = 3
 TREES = (20, 50)
 DEPTHS = (3, 5, 8)
+#: Times that each feature is shuffled to see what predictions lose without it.
+SHUFFLES = 10
 
 
 def has_both_labels(rows: DataFrame) -> bool:
@@ -125,6 +128,62 @@ def ranked(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     return moved.withColumn(name, F.col("_place") + F.col("_before")).drop("_range", "_place", "_before")
 
 
+def shuffled_copies(rows: DataFrame, column: str, copies: int, seed: int) -> DataFrame:
+    """Every row ``copies`` times, each copy with the value that another row has in
+    ``column``, as ``<column>_drawn``; ``copy`` numbers the copies from 0.
+
+    Within a copy each row's value is drawn exactly once.  Rows are numbered in
+    one random order, values in another, and equal numbers meet, so no task
+    holds all rows.
+    """
+    numbered = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "shuffled_copies")
+    total = numbered.count()
+    every = numbered.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    def dealt(side: str, *columns: str) -> DataFrame:
+        drawn = every.select("copy", "_row", *columns, F.xxhash64("_row", "copy", F.lit(f"{side}:{seed}")).alias("_draw"))
+        # All copies have equally many rows, so places in the whole order tell places within a copy.
+        placed = ranked(drawn, [F.col("copy").asc(), F.col("_draw").asc(), F.col("_row").asc()], "_at")
+        return placed.withColumn("_at", F.col("_at") - F.col("copy") * F.lit(total)).drop("_draw", "_row")
+
+    values = dealt("values", column).withColumnRenamed(column, f"{column}_drawn")
+    return dealt("rows", *rows.columns).join(values, ["copy", "_at"]).drop("_at")
+
+
+def churn_drivers(model: ChurnModel, rows: DataFrame, names: list[str], copies: int, seed: int) -> DataFrame:
+    """How much each feature adds to a model's AUC on ``rows`` (features, label).
+
+    ``auc_drop`` is the mean loss of AUC when the feature's values are shuffled
+    among the rows, over ``copies`` shuffles; ``driver_rank`` orders the features
+    by it.  Both are null if the rows hold a single label.
+    """
+    at = F.col("feature_at")
+    swapped = F.transform("features", lambda value, i: F.when(i == at, F.get("features_drawn", i)).otherwise(value))
+    copied = shuffled_copies(rows.select("features", "label"), "features", copies, seed)
+    copied = copied.withColumn("feature_at", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
+    shuffled = copied.select("feature_at", "copy", swapped.alias("features"), "label")
+    whole = rows.select(F.lit(-1).alias("feature_at"), F.lit(0).alias("copy"), "features", "label")
+    # One row for each feature and copy.
+    areas = met.grouped_auc(model.score(shuffled.unionByName(whole)), ["feature_at", "copy"]).collect()
+    area = {(r["feature_at"], r["copy"]): r["auc"] for r in areas}
+    base = area.get((-1, 0))
+    if base is None:
+        report = [(name, None, None) for name in names]
+    else:
+        drops = [sum(base - area[i, k] for k in range(copies)) / copies for i in range(len(names))]
+        order = sorted(range(len(names)), key=lambda i: (-drops[i], i))
+        report = [(name, drops[i], order.index(i) + 1) for i, name in enumerate(names)]
+    return rows.sparkSession.createDataFrame(report, "feature STRING, auc_drop DOUBLE, driver_rank INT")
+
+
+def run_churn_drivers(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The features that churn predictions depend on, measured on held-out users."""
+    training = stored(run_training_set(spark, tables_dir, study), "churn_drivers/training_set")
+    evaluation = train_and_evaluate(training, study)
+    test = evaluation.scored.select(vector_to_array("features").alias("features"), "label")
+    return churn_drivers(evaluation.model, test, list(study.model_columns), SHUFFLES, study.seed)
+
+
 def run_churn_risk_list(spark, tables_dir, study: Study = DEFAULT_STUDY, target: str | None = None) -> DataFrame:
     """Current users of the app by churn risk, scored straight from the raw event log.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dormancy.operators import retention as ret
 from dormancy.operators import windows as win
 from dormancy.operators.labels import CHURNED
+from dormancy.operators.vectors import MODEL_FEATURES
 from dormancy.plans.feature_jobs import rolling_labeled_features, run_features_rolling_watch_days
 from dormancy.plans.study import (
     DEFAULT_STUDY,
@@ -18,15 +19,19 @@ from dormancy.plans.study import (
     OUTAGE_FIRST_WATCH_DAY,
     RETURN_COUNT,
     RETURN_WEEKS,
+    SERIES_COUNT,
     SERIES_FIRST_WATCH_DAY,
     SERIES_STEP_DAYS,
     Study,
     StudyInputs,
 )
-from dormancy.sources.sinks import write_table
+from dormancy.sources.sinks import overwrite_days, write_table
 from dormancy.sources.tables import read_table
 from dormancy.sources.workspace import new_run_folder
 
+#: Days that daily, weekly and monthly active users are counted over.
+ACTIVE_RANGES = [1, 7, 30]
+
 LOG = logging.getLogger(__name__)
 
 
@@ -57,8 +62,6 @@ def run_churn_by_device_segment(spark, tables_dir, study: Study = DEFAULT_STUDY)
 
 def run_feature_drift_report(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Mean, spread and range of each model feature for every watch day of the weekly series."""
-    from dormancy.operators.vectors import MODEL_FEATURES
-
     return ret.feature_drift(run_features_rolling_watch_days(spark, tables_dir, study), MODEL_FEATURES)
 
 
@@ -121,3 +124,31 @@ def run_labels_around_outages(
         F.when(F.col("usable"), F.coalesce("rows", F.lit(0))).cast("bigint").alias("labeled_rows"),
         F.when(F.col("usable"), F.coalesce("churned", F.lit(0))).cast("bigint").alias("churned_rows"),
     )
+
+
+def run_feature_distribution_shift(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How far each model feature's distribution moved from one weekly watch day to the next."""
+    labeled = run_features_rolling_watch_days(spark, tables_dir, study)
+    watch_days = win.watch_day_series(SERIES_FIRST_WATCH_DAY, SERIES_STEP_DAYS, SERIES_COUNT)[1:]
+    return ret.feature_distribution_shift(labeled, MODEL_FEATURES, watch_days, SERIES_STEP_DAYS)
+
+
+def run_days_until_return(spark, tables_dir) -> DataFrame:
+    """After how many days users come back, to judge when one is lost."""
+    return ret.days_until_return(StudyInputs(spark, tables_dir).activity)
+
+
+def store_user_sketches(activity: DataFrame, target: str) -> None:
+    """Store the user summaries of each app and day of ``activity`` at ``target``.
+
+    Summaries of other days stay as they are, so a day that is extracted again
+    replaces only its own.
+    """
+    overwrite_days(ret.daily_user_sketches(activity), target, 1, files_per_day=None)
+
+
+def run_active_users_any_range(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users per app, from stored daily summaries."""
+    path = target or new_run_folder(spark, "user_sketches")
+    store_user_sketches(StudyInputs(spark, tables_dir).activity, path)
+    return ret.active_users_by_range(read_table(spark, path), ACTIVE_RANGES)

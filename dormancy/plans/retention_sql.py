@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dormancy.operators.vectors import MODEL_FEATURES
 from dormancy.plans.feature_sql import (
     BUSIEST_APP,
     LABEL_PERIOD,
@@ -126,3 +127,55 @@ SELECT w AS watch_day, before AS missing_observation_days, after AS missing_labe
        CASE WHEN before + after = 0 THEN coalesce(churned, 0) END AS churned_rows
 FROM gaps LEFT JOIN counts USING (w)
 """
+
+DAYS_UNTIL_RETURN_SQL = """
+WITH active AS (SELECT DISTINCT appKey, tdid, day FROM activity_days WHERE tdid IS NOT NULL),
+waits AS (
+  SELECT appKey, day, lead(day) OVER (PARTITION BY appKey, tdid ORDER BY day) AS back,
+         (SELECT max(day) FROM activity_days) AS last
+  FROM active
+),
+lengths AS (SELECT appKey, CAST(coalesce(back, last) - day AS INTEGER) AS days, back FROM waits),
+ended AS (SELECT appKey, days, count(*) AS returned FROM lengths WHERE back IS NOT NULL GROUP BY appKey, days),
+risk AS (
+  SELECT e.appKey, e.days, count(*) AS at_risk, any_value(e.returned) AS returned
+  FROM ended e JOIN lengths l ON l.appKey = e.appKey AND l.days >= e.days GROUP BY e.appKey, e.days
+)
+SELECT appKey, days, at_risk, returned,
+       (SELECT product(1 - s.returned / s.at_risk) FROM risk s WHERE s.appKey = r.appKey AND s.days <= r.days) AS still_away
+FROM risk r
+"""
+
+FEATURE_DISTRIBUTION_SHIFT_SQL = labeled_features_sql(ROLLING_SEGMENTS) + f"""
+, long AS (
+  UNPIVOT (SELECT w, {", ".join(f"round(CAST({name} AS DOUBLE), 9) AS {name}" for name in MODEL_FEATURES)} FROM lf)
+  ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value
+),
+shares AS (
+  SELECT w, feature, value, count(*) AS n, sum(count(*)) OVER (PARTITION BY w, feature ORDER BY value) AS up_to,
+         sum(count(*)) OVER (PARTITION BY w, feature) AS total
+  FROM long GROUP BY w, feature, value
+),
+days AS (SELECT DISTINCT w FROM seg WHERE w > (SELECT min(w) FROM seg)),
+points AS (
+  SELECT d.w, s.feature, s.value FROM days d JOIN shares s ON s.w IN (d.w, d.w - 7)
+),
+apart AS (
+  SELECT p.w, p.feature,
+    coalesce((SELECT max(up_to / total) FROM shares s WHERE s.w = p.w AND s.feature = p.feature AND s.value <= p.value), 0)
+    - coalesce((SELECT max(up_to / total) FROM shares s WHERE s.w = p.w - 7 AND s.feature = p.feature AND s.value <= p.value), 0) AS gap
+  FROM points p
+)
+SELECT d.w AS watch_day, f.feature,
+       CASE WHEN EXISTS (FROM lf WHERE w = d.w) AND EXISTS (FROM lf WHERE w = d.w - 7) THEN max(abs(a.gap)) END AS distance
+FROM days d CROSS JOIN (SELECT unnest({MODEL_FEATURES}) AS feature) f
+LEFT JOIN apart a ON a.w = d.w AND a.feature = f.feature
+GROUP BY d.w, f.feature
+"""
+
+CHURN_ALERTS_SQL = """
+WITH active AS (SELECT DISTINCT tdid, appKey, day FROM activity_days WHERE tdid IS NOT NULL),
+spells AS (SELECT *, lead(day) OVER (PARTITION BY tdid, appKey ORDER BY day) AS following FROM active)
+SELECT tdid, appKey, day AS last_day, CAST(day + 8 AS DATE) AS alert_day FROM spells
+WHERE (following IS NULL OR following > day + 7) AND day + 8 <= (SELECT max(day) FROM activity_days)
+"""

@@ -17,6 +17,7 @@ from dormancy.plans import (
     model_sql as ms,
     retention_jobs as rj,
     retention_sql as rs,
+    usage_jobs as uj,
 )
 
 CASES = {
@@ -77,6 +78,10 @@ CASES = {
     "churn_rate_by_watch_day": (rj.run_churn_rate_by_watch_day, rs.CHURN_RATE_BY_WATCH_DAY_SQL),
     "churn_by_device_segment": (rj.run_churn_by_device_segment, rs.CHURN_BY_DEVICE_SEGMENT_SQL),
     "feature_drift_report": (rj.run_feature_drift_report, rs.FEATURE_DRIFT_REPORT_SQL),
+    "feature_distribution_shift": (rj.run_feature_distribution_shift, rs.FEATURE_DISTRIBUTION_SHIFT_SQL),
+    "days_until_return": (rj.run_days_until_return, rs.DAYS_UNTIL_RETURN_SQL),
+    "app_sessions": (uj.run_app_sessions, uj.APP_SESSIONS_SQL),
+    "last_known_device": (uj.run_last_known_device, uj.LAST_KNOWN_DEVICE_SQL),
 }
 
 _connections: dict[str, object] = {}
