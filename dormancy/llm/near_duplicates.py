@@ -5,7 +5,9 @@ stood before.  A sketch samples the three runs with the smallest hashes and
 keeps them in text order, so it agrees for two texts only if they share these
 runs in the same order.  Texts that share any of twenty sketches are compared
 by aligning their runs within a band.  Two texts are near duplicates if the
-aligned runs are at least 80 % of all runs that either has.
+words of the aligned runs are at least 80 % of all words that either has.  A
+changed word costs five runs but only one word, so copies with a few changed
+words all over are found, and texts that only share a passage are not.
 
 Groups can be huge, so not every pair is compared.  In each bucket of equal
 sketches, all texts are first compared with one of them, the hub.  Texts that
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormancy.llm.components import connected_components
@@ -30,10 +32,15 @@ from dormancy.sources.workspace import stored
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
+#: Share of all runs that near duplicates have in common at least: about a word
+#: in ten may have changed.  It rules most pairs out before they are aligned.
+MIN_SHARED_RUNS = 0.4
 SKETCHES = 20
 SAMPLED = 3
 #: Texts of one bucket that a task compares with as many others at once.
 BLOCK_TEXTS = 256
+#: Size of the table of bits by which dropped texts are told from others.
+FINGERPRINT_BITS = 1 << 23
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _U = np.uint64
@@ -79,26 +86,43 @@ def order_sketches(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def aligned_runs(a: np.ndarray, b: np.ndarray) -> int:
-    """Most runs that both texts have in the same order, within a band.
+def aligned_runs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the most runs that both texts have in the same order, within a band.
 
     The band is as wide as shifts can be between near duplicates.
     """
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(in_a - in_b) <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (len(a) + len(b)) + 1
-    in_b = in_b[near][np.argsort(in_a[near])]
+    words = len(a) + len(b) + 2 * (RUN_WORDS - 1)
+    near = np.abs(in_a - in_b) <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * words + 1
+    order = np.argsort(in_a[near])
+    in_a, in_b = in_a[near][order], in_b[near][order]
     if np.all(in_b[1:] > in_b[:-1]):
-        return len(in_b)
+        return in_a, in_b
+    # The longest rising sequence: for each length the smallest end, and what stands before it.
     ends: list[int] = []
-    for x in in_b.tolist():
+    lasts: list[int] = []
+    before = np.empty(len(in_b), dtype=np.int64)
+    for i, x in enumerate(in_b.tolist()):
         at = bisect_left(ends, x)
-        ends[at : at + 1] = [x]
-    return len(ends)
+        before[i] = lasts[at - 1] if at else -1
+        ends[at : at + 1], lasts[at : at + 1] = [x], [i]
+    chosen = [lasts[-1]]
+    while before[chosen[-1]] >= 0:
+        chosen.append(before[chosen[-1]])
+    return in_a[chosen[::-1]], in_b[chosen[::-1]]
+
+
+def words_in(places: np.ndarray) -> int:
+    """How many words the runs at rising places cover."""
+    return int(np.minimum(np.diff(places), RUN_WORDS).sum()) + RUN_WORDS
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    aligned = aligned_runs(a, b)
-    return aligned > 0 and aligned >= MIN_SIMILARITY * (len(a) + len(b) - aligned) - 1e-9
+    in_a, in_b = aligned_runs(a, b)
+    if not len(in_a) or len(in_a) < MIN_SHARED_RUNS * (len(a) + len(b) - len(in_a)) - 1e-9:
+        return False
+    aligned = min(words_in(in_a), words_in(in_b))
+    return aligned >= MIN_SIMILARITY * (len(a) + len(b) + 2 * (RUN_WORDS - 1) - aligned) - 1e-9
 
 
 def text_keys(documents: DataFrame) -> DataFrame:
@@ -241,8 +265,9 @@ def compare_across_classes(shared: DataFrame, compared: DataFrame, classes: Data
         a, b = [], []
         for i in np.flatnonzero(own == low):
             after = node > node[i] if low == high else own == high
-            open_ = after & (root != root[i]) & (np.minimum(n, n[i]) >= MIN_SIMILARITY * np.maximum(n, n[i]))
-            allowed = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * (n + n[i])
+            shorter, longer = np.minimum(n, n[i]) + RUN_WORDS - 1, np.maximum(n, n[i]) + RUN_WORDS - 1
+            open_ = after & (root != root[i]) & (shorter >= MIN_SIMILARITY * longer - 1e-9)
+            allowed = (1 - MIN_SHARED_RUNS) / (1 + MIN_SHARED_RUNS) * (n + n[i])
             open_ &= np.abs(gap - gap[i]) <= allowed + 1e-6
             open_ &= ~(sketches[:, :band] == sketches[i, :band]).any(axis=1)
             others = np.flatnonzero(open_)
@@ -252,7 +277,7 @@ def compare_across_classes(shared: DataFrame, compared: DataFrame, classes: Data
             joined = np.concatenate([runs[j] for j in others])
             held = ranked[np.minimum(np.searchsorted(ranked, joined), len(ranked) - 1)] == joined
             common = np.add.reduceat(held.astype(np.int64), np.cumsum(n[others]) - n[others])
-            for j in others[common >= MIN_SIMILARITY * (n[others] + n[i] - common) - 1e-9]:
+            for j in others[common >= MIN_SHARED_RUNS * (n[others] + n[i] - common) - 1e-9]:
                 if similar(runs[i], runs[j]):
                     a.append(node[i])
                     b.append(node[j])
@@ -297,6 +322,25 @@ def classify_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate_classes(spark.read.parquet(f"{tables}/documents.parquet"))
 
 
+def split_by_fingerprint(documents: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents whose text may have a fingerprint of the table, and those that have none.
+
+    The table is reduced to bits at hashed places, in a fixed number of rows that
+    every machine gets.  So only the texts of the first part need to be shuffled
+    to be joined with the table.
+    """
+
+    def place(fingerprint: Column) -> Column:
+        return F.pmod(fingerprint, F.lit(FINGERPRINT_BITS))
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place(F.col("fingerprint")), F.lit(64)).cast("int"))
+    bits = table.groupBy(F.floor(place(F.col("fingerprint")) / 64).alias("_group")).agg(F.bit_or(bit).alias("_bits"))
+    at = place(F.xxhash64(documents["text"]))
+    marked = documents.join(F.broadcast(bits), F.floor(at / 64) == F.col("_group"), "left")
+    listed = F.coalesce(F.bit_get("_bits", F.pmod(at, F.lit(64)).cast("int")), F.lit(0)) == 1
+    return tuple(marked.where(side).select(*(documents[c] for c in documents.columns)) for side in (listed, ~listed))
+
+
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id.
 
@@ -322,7 +366,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
         return rows["doc_id"].eqNullSafe(table["doc_id"]) & same_text
 
     copies, repeated = stored(copies, "dropped_copies"), stored(repeated, "repeated_rows")
-    kept = documents.join(copies, listed(documents, copies), "left_anti")
+    likely, others = split_by_fingerprint(documents, copies)
+    kept = others.unionByName(likely.join(copies, listed(likely, copies), "left_anti"))
     if not repeated.isEmpty():
         once = kept.join(repeated, listed(kept, repeated), "left_anti")
         several = kept.join(repeated, listed(kept, repeated), "left_semi")

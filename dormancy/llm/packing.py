@@ -15,22 +15,21 @@ find their places by their rank among the pieces of their length.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dormancy.llm.byte_encoding import load_byte_encoding
 from dormancy.sources.workspace import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Lengths up to this share of a sequence count as small.
 SMALL_SHARE = 1 / 16
@@ -38,18 +37,6 @@ SMALL_SHARE = 1 / 16
 LARGE_SIZES = 2048
 #: Parts that the pieces of one length are ranked in, so none is one task's work.
 RANK_PARTS = 512
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPECIAL = "<|endoftext|>"
-
-
-@cache
-def load_encoding(path: str):
-    """The byte-level encoding of a rank file, once for each process."""
-    import tiktoken
-
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_SPECIAL: len(ranks)})
 
 
 def document_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -60,16 +47,15 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUEN
     document's pieces only the first may be shorter than a sequence.  A null
     text counts as empty and gives one piece with the end-of-text id alone.
     """
-    end = np.array([END_OF_TEXT], dtype="<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
+        encoding = load_byte_encoding(tokenizer, read_special=True)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows: dict[str, list] = defaultdict(list)
                 part = batch.slice(first, 256)
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    ids = np.concatenate([encoding.encode_to_numpy(text or "", allowed_special="all"), end])
+                    ids = np.array([*encoding.encode(text or ""), END_OF_TEXT], dtype="<u4")
                     head = (len(ids) - 1) % capacity + 1
                     cuts = [0, *range(head, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):

@@ -10,9 +10,18 @@ from dormancy.llm.components import connected_components
 SCHEMA = "doc_id long, text string, source string, hub string, node long"
 
 
-def _runs(text: str) -> set[tuple[str, ...]]:
+def _runs(text: str) -> dict[tuple[str, ...], int]:
     words = text.split()
-    return set(zip(words, words[1:], words[2:], words[3:], words[4:], strict=False))
+    return {run: i for i, run in enumerate(zip(words, words[1:], words[2:], words[3:], words[4:], strict=False))}
+
+
+def _alike(a: str, b: str) -> bool:
+    """Whether shared runs, which have the same order in these texts, hold 80 % of all words."""
+    x, y = _runs(a), _runs(b)
+    shared = x.keys() & y.keys()
+    covered = min(len({runs[run] + k for run in shared for k in range(5)}) for runs in (x, y))
+    enough = len(shared) >= 0.4 * len(x.keys() | y.keys())
+    return bool(shared) and enough and covered >= 0.8 * (len(a.split()) + len(b.split()) - covered)
 
 
 def _plain_classes(rows) -> set[frozenset[int]]:
@@ -25,8 +34,8 @@ def _plain_classes(rows) -> set[frozenset[int]]:
 
     for i, a in enumerate(rows):
         for b in rows[:i]:
-            x, y = _runs(a[1] or ""), _runs(b[1] or "")
-            if (a[1] or "").split() and (a[1].split() == (b[1] or "").split() or x and len(x & y) >= 0.8 * len(x | y)):
+            x, y = a[1] or "", b[1] or ""
+            if x.split() and (x.split() == y.split() or _alike(x, y)):
                 p, q = sorted((find(a[0]), find(b[0])))
                 root[q] = p
     groups: dict[int, set[int]] = {}
@@ -60,6 +69,20 @@ def test_classes_equal_pairwise_comparison(spark):
     assert near_duplicates.near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_copies_with_changed_words_are_found(spark):
+    """Three words in a hundred replaced at random; texts that share half are left alone."""
+    draw = random.Random(9)
+    rows = []
+    for i in range(200):
+        words = [f"w{draw.randrange(3000)}" for _ in range(draw.choice([100, 300]))]
+        copy = [f"n{draw.randrange(3000)}" if draw.random() < 0.03 else word for word in words]
+        half = words[: len(words) // 2] + [f"h{draw.randrange(3000)}" for _ in words[len(words) // 2 :]]
+        rows += [(3 * i + k, " ".join(text), "s", "h", 1) for k, text in enumerate((words, copy, half))]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(classes[3 * i + 1] == 3 * i for i in range(200)) >= 190
+    assert all(classes[3 * i + 2] == 3 * i + 2 for i in range(200))
+
+
 def test_repeated_ids_lose_only_copies(spark):
     text, other = (" ".join(f"{word}{i}" for i in range(30)) for word in "ab")
     rows = [(1, text), (2, text + " end"), (2, other), (2, other), (None, other), (None, "c d"), (None, "c d"), (3, None), (None, None), (None, "")]
@@ -72,8 +95,10 @@ def test_repeated_ids_lose_only_copies(spark):
 
 def test_alignment_needs_the_same_order():
     runs = np.arange(100, dtype=np.uint64)
-    assert near_duplicates.aligned_runs(runs, runs) == 100
-    assert near_duplicates.aligned_runs(runs, np.delete(runs, slice(10, 20))) == 90
+    assert len(near_duplicates.aligned_runs(runs, runs)[0]) == 100
+    assert len(near_duplicates.aligned_runs(runs, np.delete(runs, slice(10, 20)))[0]) == 90
+    swapped = np.concatenate([runs[:3], runs[5:8], runs[3:5], runs[8:]])
+    assert near_duplicates.aligned_runs(runs, swapped)[0].tolist() == [0, 1, 2, *range(5, 100)]
     assert not near_duplicates.similar(runs, np.concatenate([runs[50:], runs[:50]]))
 
 

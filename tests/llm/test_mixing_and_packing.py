@@ -81,7 +81,7 @@ def test_packed_sequences_give_the_texts_back(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     draw = random.Random(8)
-    texts = [None, "", "short", "don't  <|endoftext|>\n\n x", "日本 é" * 3000, *(" ".join(draw.choices(["alpha", "Beta,", "γ", "7"], k=draw.randrange(900))) for _ in range(80))]
+    texts = [None, "", "short", " " * 150_000, "\n" * 150_000, "don't  <|endoftext|>\n\n x", "日本 é" * 3000, *(" ".join(draw.choices(["alpha", "Beta,", "γ", "7"], k=draw.randrange(900))) for _ in range(80))]
     rows = [(i, t, None, "t", 1, "n") for i, t in enumerate(texts)]
     documents = spark.createDataFrame(rows, SCHEMA).repartition(3)
     packed = packing.pack_documents(documents, os.path.join(folder, packing.TOKENIZER_FILE)).collect()
