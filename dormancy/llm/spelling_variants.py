@@ -108,17 +108,22 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
-def near_in_list(words: list[str]) -> Iterator[tuple[int, int]]:
+def near_in_list(key: str, words: list[str]) -> Iterator[tuple[int, int]]:
     """Places of every two near words of a list.
 
-    Only words that have a rest without one character in common are compared.
+    All words have the key in common, so only what is left of them counts.  In
+    longer lists only those are compared that agree without one character.
     """
-    rests = defaultdict(list)
-    for i, word in enumerate(words):
-        for rest in hashes_with_one_left_out(word):
-            rests[rest].append(i)
-    pairs = {pair for same in rests.values() if len(same) > 1 for pair in combinations(same, 2)}
-    return ((i, j) for i, j in pairs if one_edit_apart(words[i], words[j]))
+    shared = len(key) - 1
+    parts = [word[shared:] if key[0] == START else word[: len(word) - shared] for word in words]
+    pairs = combinations(range(len(words)), 2)
+    if len(words) > 8:
+        rests = defaultdict(list)
+        for i, part in enumerate(parts):
+            for rest in hashes_with_one_left_out(part):
+                rests[rest].append(i)
+        pairs = {pair for same in rests.values() if len(same) > 1 for pair in combinations(same, 2)}
+    return ((i, j) for i, j in pairs if one_edit_apart(parts[i], parts[j]))
 
 
 def _index_entries(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
@@ -153,8 +158,8 @@ def _compare_lists(entries: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for words in batch["words"].to_pylist():
-                for i, j in near_in_list([word["word"] for word in words]):
+            for key, words in zip(batch["key"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                for i, j in near_in_list(key, [word["word"] for word in words]):
                     for a, b in ((words[i], words[j]), (words[j], words[i])):
                         links.append((a["word"], b["word"], b["n"]))
             columns = zip(*links, strict=True) if links else ([], [], [])
@@ -163,7 +168,7 @@ def _compare_lists(entries: DataFrame) -> DataFrame:
                 names=["word", "near", "near_n"],
             )
 
-    return lists.select("words").mapInArrow(compare, "word string, near string, near_n long")
+    return lists.select("key", "words").mapInArrow(compare, "word string, near string, near_n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
