@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,35 @@ def app_sessions(raw: DataFrame, app_keys: AppKeys, gap_ms: int = SESSION_GAP_MS
     return sessions.drop("session")
 
 
+def app_switching(raw: DataFrame, watch_day: dt.date, period: int, label_period: int) -> DataFrame:
+    """Where the users that an app lost are active: (from_app, to_app, lost_users,
+    users, new_users, share).
+
+    An app loses a user who had events in it in the ``period`` upload days before
+    the watch day and has none in the ``label_period`` days from it on.  ``users``
+    of them are then active in ``to_app``, ``new_users`` without having been so
+    before.  Keys that differ in case are one app; all apps of the log count.
+
+    Events are reduced to one row for each user and app before users meet, so
+    neither re-sent events nor busy devices matter.
+    """
+    day, w = F.col("log_day"), F.lit(watch_day)
+    span = day.between(F.date_sub(w, period), F.date_add(w, label_period - 1))
+    used = (
+        raw.where(span & F.col("tdid").isNotNull() & F.col("app.appKey").isNotNull())
+        .groupBy("tdid", F.upper("app.appKey").alias("app"))
+        .agg(F.bool_or(day < w).alias("before"), F.bool_or(day >= w).alias("after"))
+    )
+    lost = used.where("before AND NOT after").select("tdid", F.col("app").alias("from_app"))
+    found = used.where("after").select("tdid", F.col("app").alias("to_app"), (~F.col("before")).alias("is_new"))
+    moves = lost.join(found, "tdid").groupBy("from_app", "to_app").agg(
+        F.count("*").alias("users"), F.count_if("is_new").alias("new_users")
+    )
+    losses = lost.groupBy("from_app").agg(F.count("*").alias("lost_users"))
+    share = (F.col("users") / F.col("lost_users")).alias("share")
+    return moves.join(losses, "from_app").select("from_app", "to_app", "lost_users", "users", "new_users", share)
+
+
 def last_known_device(activity: DataFrame) -> DataFrame:
     """Give daily rows without a device model the user's latest earlier one.
 

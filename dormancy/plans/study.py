@@ -73,6 +73,7 @@ SERIES_COUNT = 17
 TRANSFER_TRAIN_WATCH_DAY = dt.date(2026, 8, 1)
 TRANSFER_SCORE_WATCH_DAY = dt.date(2026, 8, 15)
 RAW_WATCH_DAY = dt.date(2026, 10, 16)
+SWITCHING_WATCH_DAY = dt.date(2026, 10, 15)
 DECAY_FIRST_WATCH_DAY = dt.date(2026, 8, 8)
 DECAY_COUNT = 18
 SCAN_RANGE = (dt.date(2026, 6, 1), dt.date(2026, 6, 30))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from dormancy.operators import usage
 from dormancy.plans.extraction_jobs import RawInputs
-from dormancy.plans.study import StudyInputs
+from dormancy.plans.study import DEFAULT_STUDY, SWITCHING_WATCH_DAY, Study, StudyInputs
+from dormancy.sources.tables import TableFolder
 
 APP_SESSIONS_SQL = """
 WITH events AS (
@@ -35,6 +36,21 @@ SELECT a.tdid, a.appKey, a.receiveTime, a.standardModel, a.freq, a.day,
 FROM activity_days a ASOF LEFT JOIN models m ON a.tdid = m.tdid AND a.receiveTime >= m.model_day
 """
 
+APP_SWITCHING_SQL = """
+WITH used AS (
+  SELECT tdid, upper(app.appKey) AS app,
+    count(*) FILTER (WHERE log_day < DATE '2026-10-15') > 0 AS before,
+    count(*) FILTER (WHERE log_day >= DATE '2026-10-15') > 0 AS after
+  FROM app_events
+  WHERE log_day BETWEEN DATE '2026-10-01' AND DATE '2026-10-21' AND tdid IS NOT NULL AND app.appKey IS NOT NULL
+  GROUP BY ALL
+),
+lost AS (SELECT *, count(*) OVER (PARTITION BY app) AS lost_users FROM used WHERE before AND NOT after)
+SELECT l.app AS from_app, u.app AS to_app, any_value(l.lost_users) AS lost_users, count(*) AS users,
+  count(*) FILTER (WHERE NOT u.before) AS new_users, count(*) / any_value(l.lost_users) AS share
+FROM lost l JOIN used u ON u.tdid = l.tdid AND u.after GROUP BY l.app, u.app
+"""
+
 
 def run_app_sessions(spark, tables_dir) -> DataFrame:
     """Sessions of every user in the tracked apps, from the raw event log."""
@@ -47,3 +63,9 @@ def run_last_known_device(spark, tables_dir) -> DataFrame:
     rows = StudyInputs(spark, tables_dir).activity
     columns = ["tdid", "appKey", "receiveTime", "standardModel", "freq", "day"]
     return usage.last_known_device(rows.select(columns))
+
+
+def run_app_switching(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Which other apps the users that an app lost are active in, over all apps of the raw log."""
+    raw = TableFolder(spark, tables_dir)["app_events"]
+    return usage.app_switching(raw, SWITCHING_WATCH_DAY, study.period, study.label_period)

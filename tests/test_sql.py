@@ -81,6 +81,7 @@ CASES = {
     "feature_distribution_shift": (rj.run_feature_distribution_shift, rs.FEATURE_DISTRIBUTION_SHIFT_SQL),
     "days_until_return": (rj.run_days_until_return, rs.DAYS_UNTIL_RETURN_SQL),
     "app_sessions": (uj.run_app_sessions, uj.APP_SESSIONS_SQL),
+    "app_switching": (uj.run_app_switching, uj.APP_SWITCHING_SQL),
     "last_known_device": (uj.run_last_known_device, uj.LAST_KNOWN_DEVICE_SQL),
 }
 
