@@ -146,3 +146,19 @@ def test_small_sites_lose_their_boilerplate_but_no_near_copies(spark):
     rows += [(20 + i, f"{body}\nchanged {i}", "b", "h", 1) for i in range(2)]
     found = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: f"page {i}" for i in range(9)} | {r[0]: r[1] for r in rows[9:]}
+
+
+def test_a_line_on_two_pages_stays_on_one(spark):
+    rows = [(i, f"page {i}\n{'told twice' if i < 2 else f'more {i}'}", "a", "h", 1) for i in range(30)]
+    found = {r.doc_id: r for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(found[i].dropped_lines for i in range(2)) == [0, 1]
+    assert all(found[i].text == rows[i][1] for i in range(30) if not found[i].dropped_lines)
+    # An input column of the same name is replaced.
+    again = site_lines.drop_boilerplate_lines(site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert again.columns.count("dropped_lines") == 1
+
+
+def test_lines_that_differ_in_digits_are_different(spark):
+    rows = [(i, f"chapter {i}\nverse {i}", "a", "h", 1) for i in range(30)] + [(90 + i, f"own {i}x\n{' ' * i}same line", "b", "h", 1) for i in range(4)]
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {r[0]: r[1] for r in rows[:30]} | {90 + i: f"own {i}x" for i in range(4)}
