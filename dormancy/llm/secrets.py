@@ -41,7 +41,7 @@ OWNED = (
     Pattern("payment", r"[rs]k_live_[A-Za-z0-9]+", "", 24),
     Pattern("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "", 40),
 )
-#: A value that more owners than this hold, in texts of their own, is a copied example.
+#: A value that more owners than this hold is a copied example.
 MAX_OWNERS = 10
 
 _STRIDE = 128
@@ -134,15 +134,13 @@ def candidate_spans(documents: DataFrame, repository: str = "source") -> DataFra
 def ownership(candidates: DataFrame) -> DataFrame:
     """(value, repositories, owners): how many distinct ones hold each value.
 
-    Owners that hold a value in the same texts, as forks and mirrors do, count
-    as one.  Equal rows meet before values are counted, so a value on a third
-    of all documents puts no such load on one task.
+    Equal rows meet before values are counted, so a value on a third of all
+    documents puts no such load on one task.
     """
-    held = candidates.select(F.explode("spans.value").alias("value"), "repository", "owner", "content").distinct()
-    texts = held.select("value", "owner", "content").distinct().groupBy("value", "owner")
-    texts = texts.agg(F.bit_xor("content").alias("texts"), F.count("*").alias("n")).select("value", "texts", "n")
-    owners = texts.distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    repositories = held.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
+    held = candidates.select(F.explode("spans.value").alias("value"), "repository", "owner").distinct()
+    # A null repository or owner is one of its own.
+    repositories = held.groupBy("value").agg(F.count("*").alias("repositories"))
+    owners = held.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
     return repositories.join(owners, "value")
 
 
@@ -154,29 +152,32 @@ def find_secrets(documents: DataFrame, repository: str = "source", max_owners: i
     """Secrets of every document, one row per input row.
 
     ``spans`` lists all reported spans as kind:start:end in characters, end
-    exclusive, and ``span_owners`` how many owners hold the value of each;
-    ``base_spans`` lists those of the kinds in ``BASE``.  ``n_copied`` counts
+    exclusive; ``span_owners`` and ``span_repositories`` say how many hold the
+    value of each, and ``base_spans`` lists those of the kinds in ``BASE``.  ``n_copied`` counts
     spans whose value more than ``max_owners`` hold, ``n_live`` the others.  A null
     text counts as empty, a null repository as one of its own; other columns
     are ignored and repeated rows are reported alike.
     """
     candidates = stored(candidate_spans(documents, repository), "secret_spans")
-    shared = ownership(candidates).where("owners > 1").select("value", "owners")
+    shared = ownership(candidates).where("repositories > 1")
+    # Equal texts hold equal values, so counts are put together once for each text.
     counts = (
         candidates.where(F.size("spans") > 0)
-        .select("doc_id", F.explode("spans.value").alias("value"))
+        .select("content", F.explode("spans.value").alias("value"))
         .distinct()
         .join(shared, "value")
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "owners"))).alias("counts"))
-        .withColumnRenamed("doc_id", "counted_id")
+        .groupBy(F.col("content").alias("counted"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", F.struct("owners", "repositories")))).alias("counts"))
     )
 
-    def with_owners(span: Column) -> Column:
-        return span.withField("owners", F.coalesce(F.try_element_at("counts", span["value"]), F.lit(1)))
+    def with_counts(span: Column) -> Column:
+        found = F.try_element_at("counts", span["value"])
+        for name in ("owners", "repositories"):
+            span = span.withField(name, F.coalesce(found[name], F.lit(1)))
+        return span
 
-    marked = candidates.join(counts, F.col("doc_id").eqNullSafe(F.col("counted_id")), "left").withColumn(
-        "spans", F.transform("spans", with_owners)
+    marked = candidates.join(counts, F.col("content") == F.col("counted"), "left").withColumn(
+        "spans", F.transform("spans", with_counts)
     )
 
     def is_base(span: Column) -> Column:
@@ -188,13 +189,17 @@ def find_secrets(documents: DataFrame, repository: str = "source", max_owners: i
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    def listed(name: str) -> Column:
+        return F.array_join(F.transform(reported, lambda s: s[name].cast("string")), ",").alias(f"span_{name}")
+
     reported = F.filter("spans", lambda s: is_base(s) | ~is_copied(s))
     return marked.select(
         "doc_id",
         *(count_of(p.kind) for p in BASE),
         _joined(F.filter("spans", is_base)).alias("base_spans"),
         _joined(reported).alias("spans"),
-        F.array_join(F.transform(reported, lambda s: s["owners"].cast("string")), ",").alias("span_owners"),
+        listed("owners"),
+        listed("repositories"),
         F.size(F.filter("spans", lambda s: ~is_copied(s))).cast("long").alias("n_live"),
         F.size(F.filter("spans", is_copied)).cast("long").alias("n_copied"),
     )

@@ -20,21 +20,31 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+#: What starts a part of a page that isn't shown, and what ends it.
+_HIDDEN = re.compile(r"<(?:!--|(script|style|template|noscript)\b)", re.IGNORECASE)
+_HIDDEN_END = {
+    name: re.compile(rf"</{name}\s*>" if name else "-->", re.IGNORECASE)
+    for name in ("", "script", "style", "template", "noscript")
+}
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
     r"section|table|td|th|title|tr|ul)\b[^>]*>",
     re.IGNORECASE,
 )
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
+_TITLE = re.compile(r"<title\b[^>]*>", re.IGNORECASE)
+_TITLE_END = re.compile(r"</title", re.IGNORECASE)
+_ANCHOR = re.compile(r"<a\b[^>]*>", re.IGNORECASE)
+_HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 #: Headers of the response record that its derivatives repeat.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
 #: Error of a response whose body is not all there.
 ENDS_EARLY = "body ends early"
+#: Media types, by their beginning or end, of pages with markup and of other texts.
+MARKUP_TYPES = ("text/html", "text/xml", "application/xml", "+xml")
+TEXT_TYPES = ("text/", "application/json", "application/javascript", "+json")
 
 SCHEMA = (
     "response_id string, target_uri string, kind string, record_id string, refers_to string, "
@@ -102,8 +112,12 @@ def decoded_body(http: Headers, body: bytes) -> tuple[str, str | None]:
         body, error = _dechunked(body)
     elif length.isdigit() and 0 < len(body) < int(length):
         error = ENDS_EARLY
-    if _header(http, "Content-Encoding").lower() in ("gzip", "deflate", "x-gzip"):
-        body, broken = _inflated(body)
+    # The last encoding named was applied last.
+    for encoding in reversed(_header(http, "Content-Encoding").lower().split(",")):
+        if encoding.strip() in ("gzip", "deflate", "x-gzip"):
+            body, broken = _inflated(body)
+        elif encoding.strip() not in ("", "identity"):
+            return "", f"unknown encoding: {encoding.strip()}"
     error = broken or error
     named = _CHARSET.search(_header(http, "Content-Type")) or _CHARSET.search(body[:2048].decode("latin-1"))
     try:
@@ -112,13 +126,57 @@ def decoded_body(http: Headers, body: bytes) -> tuple[str, str | None]:
         return body.decode("utf-8", "replace"), error
 
 
-def plain_text(page: str) -> str:
-    """Visible text of a page, one line for each block of it."""
-    page = _TAG.sub("", _BREAK.sub("\n", _DROPPED.sub(" ", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
+def media_type(http: Headers) -> str:
+    """The type that a response says it has, without parameters."""
+    return _header(http, "Content-Type").partition(";")[0].strip().lower()
+
+
+def _is_one_of(found: str, types: tuple[str, ...]) -> bool:
+    return any(found.endswith(t) if t.startswith("+") else found.startswith(t) for t in types)
+
+
+def without_hidden_parts(page: str) -> str:
+    """The page without comments, scripts and styles, in one pass from left to right.
+
+    Parts that nothing ends stay, and their end is looked for only once.
+    """
+    shown, copied, at, endless = [], 0, 0, set()
+    while start := _HIDDEN.search(page, at):
+        name, at = (start[1] or "").lower(), start.end()
+        end = None if name in endless else _HIDDEN_END[name].search(page, at)
+        if end:
+            shown += [page[copied : start.start()], " "]
+            copied = at = end.end()
+        else:
+            endless.add(name)
+    return "".join([*shown, page[copied:]])
+
+
+def _with_tags_as(tags: re.Pattern, replacement: str, page: str) -> str:
+    """No tag ends behind the last bracket, so none is looked for there."""
+    end = page.rfind(">") + 1
+    return tags.sub(replacement, page[:end]) + page[end:]
+
+
+def plain_text(shown: str) -> str:
+    """Visible text of a page without hidden parts, one line for each block of it."""
+    text = _with_tags_as(_TAG, "", _with_tags_as(_BREAK, "\n", shown))
+    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str:
+    start = _TITLE.search(page[: page.rfind(">") + 1])
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else ""
+
+
+def page_links(shown: str) -> list[str]:
+    """Targets of all links, in their order."""
+    anchors = _ANCHOR.findall(shown[: shown.rfind(">") + 1])
+    return [html.unescape(found[1]) for found in map(_HREF.search, anchors) if found]
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -152,19 +210,25 @@ def derive(record: bytes | None) -> list[dict]:
     except ValueError as problem:
         page, error = "", f"unreadable body: {problem}"
     error = error or (ENDS_EARLY if cut else None)
-    text = plain_text(page) if "<" in page else page.strip()
+    kind_of_page, shown = media_type(http), ""
+    if _is_one_of(kind_of_page, MARKUP_TYPES) or (not kind_of_page and "<" in page):
+        shown = without_hidden_parts(page)
+        text = plain_text(shown)
+    elif not kind_of_page or _is_one_of(kind_of_page, TEXT_TYPES):
+        text = page
+    else:
+        text, error = "", error or f"not text: {kind_of_page}"
     payload_digest = _header(headers, "WARC-Payload-Digest") or digest(body)
 
     ids = {kind: _derived_id(response_id, kind) for kind in ("metadata", "conversion")}
     shared = {name: _header(headers, name) for name in KEPT_HEADERS}
-    title = _TITLE.search(page)
-    links = dict.fromkeys(_absolute(address, html.unescape(x)) for x in _LINK.findall(_DROPPED.sub(" ", page)))
+    links = dict.fromkeys(_absolute(address, link) for link in page_links(shown))
     fields = [
         ("source-status", status),
         *((f"source-header-{name.lower()}", value) for name, value in http),
         ("source-payload-digest", payload_digest),
         ("source-block-digest", _header(headers, "WARC-Block-Digest")),
-        ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+        ("title", page_title(page) if shown else ""),
         *(("outlink", link) for link in links),
     ]
     blocks = {
@@ -211,8 +275,8 @@ def build_derivatives(responses: DataFrame, record: str = "record") -> DataFrame
     with the finished archive record and its content as text.  A row that is
     null, empty or no response record gives one row of kind ``rejected``; a
     body that can't be decoded, or ends early, gives the text that could be
-    read and an ``error``.  Repeated
-    rows are each derived, other columns are ignored, and an empty table gives
+    read and an ``error``, and so do images and other bodies that are no text.
+    Texts without markup stay as they are.  Repeated rows are each derived, other columns are ignored, and an empty table gives
     an empty result.
     """
     names = [field.split()[0] for field in SCHEMA.split(", ")]
