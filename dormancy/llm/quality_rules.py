@@ -130,11 +130,12 @@ class GramClassifier:
 def train_gram_classifier(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> GramClassifier:
     """Train on up to ``max_rows`` labelled documents.
 
-    A fifth of them is held back to calibrate the probabilities.  With fewer
+    An id that stands on several rows counts once, with its smallest text.  A fifth of them is held back to calibrate the probabilities.  With fewer
     than two classes, every document gets the share of good labels.
     """
     sample = labelled_ids(labels, "quality", max_rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -174,10 +174,14 @@ def _separation(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
-    """Train on up to ``max_rows`` labelled documents outside the held-out fold."""
+    """Train on up to ``max_rows`` labelled documents outside the held-out fold.
+
+    An id that stands on several rows counts once, with its smallest text.
+    """
     learnable = labels.where(label_fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     sample = labelled_ids(learnable, "toxic", max_rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +263,11 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_toxic_documents(documents: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns.
+
+    Null and empty texts get the base rate of toxic labels, repeated rows are
+    judged alike, and an empty table gives an empty result.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
