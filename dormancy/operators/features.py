@@ -118,42 +118,59 @@ def action_features(
     The statistics are made once for each user and joined to the profiles.
     """
     rollup = user_day_rollup(window, by)
-    stats = filter_min_activity(user_stats(rollup, watch_day, period, by), min_active)
+    stats = user_stats(rollup, watch_day, period, by)
     profiles = rollup.select(*by, "tdid", "installTime", "standardModel").distinct()
-    rows = with_tenure(profiles.join(stats, [*by, "tdid"]))
+    return profile_features(profiles, stats, min_active, min_tenure, by)
+
+
+def profile_features(
+    profiles: DataFrame, stats: DataFrame, min_active: float, min_tenure: float, by: list[str] = ()
+) -> DataFrame:
+    """The feature table: each established user's statistics on each of the user's profiles."""
+    rows = with_tenure(profiles.join(filter_min_activity(stats, min_active), [*by, "tdid"]))
     return filter_min_tenure(rows, min_tenure).select(*by, *FEATURE_TABLE_COLUMNS)
 
 
-def user_days(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
-    """One row per user and receive date: rollup rows, sums over their counts,
-    and ``gap``, the days since the user's previous date (null for the first)."""
-    keys, freq = [*by, "tdid"], F.col("freq").cast("double")
-    days = rollup.groupBy(*keys, "receiveTime").agg(
+def day_totals(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
+    """One row per user and receive date: rollup rows and sums over their counts."""
+    freq = F.col("freq").cast("double")
+    return rollup.groupBy(*by, "tdid", "receiveTime").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("freq").alias("freq"),
         F.sum(freq * freq).alias("squares"),
         F.max("freq").alias("most"),
         F.min("freq").alias("least"),
     )
-    previous = F.lag("receiveTime").over(Window.partitionBy(*keys).orderBy("receiveTime"))
-    return days.withColumn("gap", F.datediff("receiveTime", previous).cast("bigint"))
 
 
-def _gap_columns() -> dict[str, Column]:
-    """Gap statistics from a user's days; each further row on a day is one gap of 0."""
-    gap = F.col("gap")
+def user_days(rollup: DataFrame, by: list[str] = ()) -> DataFrame:
+    """A user's day totals with ``gap``, the days since the previous date (null for the first)."""
+    previous = F.lag("receiveTime").over(Window.partitionBy(*by, "tdid").orderBy("receiveTime"))
+    return day_totals(rollup, by).withColumn("gap", F.datediff("receiveTime", previous).cast("bigint"))
+
+
+def gap_columns(total: Column, squares: Column, longest: Column, shortest: Column, crowded: Column) -> dict[str, Column]:
+    """Gap statistics of a user from sums over the gaps between the user's dates.
+
+    ``crowded`` tells whether a date has several rows: each further row is one gap of 0.
+    """
     n = (F.sum("rows") - 1).cast("double")
-    total, squares = F.coalesce(F.sum(gap), F.lit(0)), F.coalesce(F.sum(gap * gap), F.lit(0))
-    shortest = F.when(F.max("rows") > 1, 0).otherwise(F.min(gap))
+    total, squares = F.coalesce(total, F.lit(0)), F.coalesce(squares, F.lit(0))
     columns = {
         "tMean": total / n,
-        "tMax": F.coalesce(F.max(gap), F.lit(0)).cast("double"),
-        "tMin": shortest.cast("double"),
+        "tMax": F.coalesce(longest, F.lit(0)).cast("double"),
+        "tMin": F.when(crowded, 0).otherwise(shortest).cast("double"),
         "tVar": (n * squares - total * total) / (n * n),
     }
     return {name: F.when(n > 0, column) for name, column in columns.items()}
 
 
+def _gap_columns() -> dict[str, Column]:
+    """Gap statistics from a user's days."""
+    gap = F.col("gap")
+    return gap_columns(F.sum(gap), F.sum(gap * gap), F.max(gap), F.min(gap), F.max("rows") > 1)
+
+
 def user_stats(rollup: DataFrame, watch_day: WatchDay, period: Period, by: list[str] = ()) -> DataFrame:
     """One row per user with all statistics, the last active day and the recency.
 
@@ -161,9 +178,20 @@ def user_stats(rollup: DataFrame, watch_day: WatchDay, period: Period, by: list[
     rows); ``fPeriodActive`` counts rollup rows, so two models on one day count
     twice.
     """
+    return combined_stats(user_days(rollup, by), _gap_columns(), watch_day, period, by)
+
+
+def combined_stats(
+    days: DataFrame, gaps: dict[str, Column], watch_day: WatchDay, period: Period, by: list[str] = ()
+) -> DataFrame:
+    """A user's statistics from the totals of single days, or of longer stretches.
+
+    ``receiveTime`` is the last date of a row; ``gaps`` are the gap statistics
+    as aggregates over the rows.
+    """
     n, total = F.sum("rows"), F.sum("freq").cast("double")
-    stats = user_days(rollup, by).groupBy(*by, "tdid").agg(
-        *(column.alias(name) for name, column in _gap_columns().items()),
+    stats = days.groupBy(*by, "tdid").agg(
+        *(column.alias(name) for name, column in gaps.items()),
         (total / n).alias("fMean"),
         F.max("most").cast("double").alias("fMax"),
         F.min("least").cast("double").alias("fMin"),

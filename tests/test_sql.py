@@ -7,6 +7,7 @@ import pytest
 from compare import diff, duck
 from dormancy.plans import (
     backfill,
+    block_jobs,
     enrichment_jobs as ej,
     enrichment_sql as es,
     extraction_jobs as xj,
@@ -44,6 +45,7 @@ CASES = {
     "action_features": (fj.run_action_features, fs.ACTION_FEATURES_SQL),
     "feature_count_report": (fj.run_feature_count_report, fs.FEATURE_COUNT_REPORT_SQL),
     "features_multi_window": (fj.run_features_multi_window, fs.FEATURES_MULTI_WINDOW_SQL),
+    "features_from_day_blocks": (block_jobs.run_features_from_day_blocks, fs.FEATURES_MULTI_WINDOW_SQL),
     "features_all_apps": (fj.run_features_all_apps, fs.FEATURES_ALL_APPS_SQL),
     "features_rolling_watch_days": (fj.run_features_rolling_watch_days, fs.FEATURES_ROLLING_WATCH_DAYS_SQL),
     "active_users": (fj.run_active_users, fs.ACTIVE_USERS_SQL),
