@@ -23,13 +23,16 @@ def select_features(features: DataFrame, drop: list[str] = UNUSED_FEATURES) -> D
     return features.drop(*drop)
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
+def drop_incomplete(df: DataFrame, optional: list[str] = ()) -> DataFrame:
     """Drop rows with a null in any column or NaN in any floating-point column.
 
-    An empty string is a value, not a gap, and stays.
+    An empty string is a value, not a gap, and stays.  ``optional`` columns
+    may have gaps.
     """
     cond = F.lit(True)
     for field in df.schema.fields:
+        if field.name in optional:
+            continue
         c = F.col(f"`{field.name}`")
         ok = c.isNotNull()
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

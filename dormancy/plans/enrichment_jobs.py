@@ -9,7 +9,7 @@ from dormancy.functions.parsing import os_version_code
 from dormancy.operators import enrich as enr
 from dormancy.operators import labels as lab
 from dormancy.plans.study import DEFAULT_STUDY, FIRST_WEEK_RANGE, Study, StudyInputs
-from dormancy.sources.sinks import write_table
+from dormancy.sources.sinks import write_buckets, write_table
 from dormancy.sources.tables import read_table
 from dormancy.sources.workspace import new_run_folder
 
@@ -80,6 +80,41 @@ def run_enriched_training_set(spark, tables_dir, study: Study = DEFAULT_STUDY) -
     return lab.label_features(with_usage, lab.active_users(inputs.lookahead()))
 
 
+def enrich_from_buckets(labeled: DataFrame, apps: DataFrame, usage: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows of ``run_enriched_training_set`` from tables that ``write_buckets`` stored by ``tdid``.
+
+    The joins by user come first, while rows still lie in their buckets, so
+    they need no shuffle.  Only then are devices joined, by model.
+    """
+    by_user = enr.join_app_features(enr.select_features(labeled), apps)
+    by_user = enr.join_initial_usage(by_user, usage)
+    complete = enr.drop_incomplete(enr.join_device_info(by_user, devices), optional=["initUsefreq"])
+    last = ["initUsefreq", "label"]
+    return complete.select(*(c for c in complete.columns if c not in last), *last)
+
+
+def run_enriched_from_buckets(
+    spark, tables_dir, study: Study = DEFAULT_STUDY, buckets: int | None = None
+) -> DataFrame:
+    """The enriched training set, with features, app profiles and first-week usage stored in buckets by user.
+
+    Storing costs one shuffle for each table.  It pays when the profile and
+    usage tables are kept and joined again for every watch day.
+    """
+    inputs = StudyInputs(spark, tables_dir, study)
+    folder = new_run_folder(spark, "user_buckets")
+    run = folder.rsplit("-", 1)[-1]
+    tables = {
+        "labeled": inputs.labeled(),
+        "apps": inputs.tables["app_features"],
+        "usage": inputs.tables["initial_usage"],
+    }
+    by_user = [
+        write_buckets(rows, f"dormancy_{name}_{run}", f"{folder}/{name}", buckets=buckets) for name, rows in tables.items()
+    ]
+    return enrich_from_buckets(*by_user, inputs.tables["device_models"])
+
+
 def run_os_version_code(spark, tables_dir, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Numeric OS version code per distinct reported OS string."""
     activity = StudyInputs(spark, tables_dir, study).activity

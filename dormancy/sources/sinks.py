@@ -58,6 +58,21 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     size_output(df, files).write.mode("overwrite").parquet(path)
 
 
+def write_buckets(df: DataFrame, table: str, path: str, key: str = "tdid", buckets: int | None = None) -> DataFrame:
+    """Store rows at ``path`` in buckets of ``key``, register them as ``table`` and return the table.
+
+    Tables with equal keys and numbers of buckets are joined bucket by bucket,
+    without a shuffle.  By default there are as many buckets as shuffle
+    partitions; give a number to tables that sessions with other settings share.
+    A key with very many rows fills one bucket, so keep such tables as they are.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    laid_out.option("path", path).mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def overwrite_days(df: DataFrame, root: str, n_days: int, files_per_day: int | None = 10) -> None:
     """Replace the ``day`` partitions of ``root`` that ``df`` has rows for.
 

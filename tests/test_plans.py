@@ -10,7 +10,9 @@ from dormancy.operators.extract import daily_activity
 from dormancy.operators.features import action_features
 from dormancy.operators.windows import lookback_window
 from dormancy.plans import feature_jobs
+from dormancy.plans.enrichment_jobs import enrich_from_buckets
 from dormancy.sources.raw_events import read_raw_events
+from dormancy.sources.sinks import write_buckets
 
 
 def _plan(df) -> str:
@@ -41,6 +43,29 @@ def test_labeled_plan_has_no_python(spark, small_dir):
     assert "EvalPython" not in plan
 
 
+def test_users_in_buckets_are_joined_without_a_shuffle(spark, small_dir, scratch):
+    tables = {
+        "labeled": feature_jobs.run_label_features(spark, small_dir),
+        "apps": spark.read.parquet(os.path.join(small_dir, "app_features.parquet")),
+        "usage": spark.read.parquet(os.path.join(small_dir, "initial_usage.parquet")),
+    }
+    stored = [write_buckets(rows, f"plan_{name}", f"{scratch}/{name}", buckets=3) for name, rows in tables.items()]
+    devices = spark.read.parquet(os.path.join(small_dir, "device_models.parquet"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = _plan(enrich_from_buckets(*stored, devices))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Only the join by device model moves rows.
+    shuffled = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(shuffled) == 2 and not any("tdid" in line for line in shuffled)
+    assert plan.count("SelectedBucketsCount: 3 out of 3") == 3
+
+
 def test_raw_scan_prunes_nested_columns_and_pushes_app_filter(spark, small_dir):
     raw = read_raw_events(spark, os.path.join(small_dir, "app_events.parquet"), "2026-09-10", "2026-09-20")
     plan = _plan(daily_activity(raw, ["K1", "K2"]))

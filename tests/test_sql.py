@@ -62,6 +62,7 @@ CASES = {
     "features_with_initial_usage": (ej.run_features_with_initial_usage, es.FEATURES_WITH_INITIAL_USAGE_SQL),
     "merge_features": (ej.run_merge_features, es.MERGE_FEATURES_SQL),
     "enriched_training_set": (ej.run_enriched_training_set, es.ENRICHED_TRAINING_SET_SQL),
+    "enriched_from_buckets": (ej.run_enriched_from_buckets, es.ENRICHED_TRAINING_SET_SQL),
     "os_version_code": (ej.run_os_version_code, es.OS_VERSION_CODE_SQL),
     "device_ram_numeric": (ej.run_device_ram_numeric, es.DEVICE_RAM_NUMERIC_SQL),
     "downsample_retained": (mj.run_downsample_retained, ms.DOWNSAMPLE_RETAINED_SQL),
