@@ -92,13 +92,17 @@ def boilerplate_lines(
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, site: str = "source", max_share: float = MAX_SHARE, max_long_share: float = MAX_LONG_SHARE
+    documents: DataFrame,
+    site: str = "source",
+    max_share: float = MAX_SHARE,
+    max_long_share: float = MAX_LONG_SHARE,
+    count_column: str | None = "dropped_lines",
 ) -> DataFrame:
-    """The documents without boilerplate lines, and ``dropped_lines`` beside them.
+    """The documents without boilerplate lines, and how many each lost in ``count_column``.
 
     Lines are compared without surrounding spaces; blank lines stay.  Rows,
-    their order of lines and all other columns are kept; an input column
-    ``dropped_lines`` is replaced.  A null site is a site of its own, a null text
+    their order of lines and all other columns are kept; an input column named
+    like ``count_column`` is replaced, and None adds no count.  A null site is a site of its own, a null text
     stays null, and a text that is all boilerplate stays as it is, so no page is
     lost whole.  A line on just two pages of a site stays on one of them.  An
     empty table gives an empty result.
@@ -119,8 +123,8 @@ def drop_boilerplate_lines(
     cleaned = cleaned.withColumn("kept", F.when(F.exists("kept", lambda x: F.trim(x) != ""), F.col("kept")))
     text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("page.text"))
     dropped = F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(0)
-    columns = [text.alias(c) if c == "text" else F.col(f"page.`{c}`").alias(c) for c in documents.columns if c != "dropped_lines"]
-    return cleaned.select(*columns, dropped.alias("dropped_lines"))
+    columns = [text.alias(c) if c == "text" else F.col(f"page.`{c}`").alias(c) for c in documents.columns if c != count_column]
+    return cleaned.select(*columns, *([dropped.alias(count_column)] if count_column else []))
 
 
 def drop_site_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,6 +19,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 #: Parts of the hash range whose words are totalled to set a cut-off.
 DRAW_BINS = 256
+#: What the mix adds to the columns of the documents.
+ADDED_COLUMNS = ["mix_size", "mix_source_size", "mix_target", "mix_copies"]
 
 
 def word_count(text: Column) -> Column:
@@ -57,11 +59,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 
 
 def _draw(seed: int) -> Column:
-    """A number from 0 to 1 that depends only on the document's id and the seed."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    """A number from 0 to 1 that depends only on the seed and the document's id, or its text if it has none."""
+    hashed = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    return F.pmod(hashed, F.lit(1 << 32)) / F.lit(float(1 << 32))
 
 
-def repetition_rates(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def repetition_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Whole copies and draw cut-off of each source, beside its target.
 
     The cut-off is the rate's fraction, moved to where the documents drawn
@@ -74,7 +77,7 @@ def repetition_rates(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Dat
     )
     bins = (
         sizes.where("size > 0")
-        .groupBy("source", F.floor(_draw(seed) * DRAW_BINS).alias("bin"))
+        .groupBy("source", F.floor(F.col("draw") * DRAW_BINS).alias("bin"))
         .agg(F.sum("size").alias("held"))
         .withColumn("reached", F.sum("held").over(Window.partitionBy("source").orderBy("bin")))
     )
@@ -100,26 +103,30 @@ def mix_sources(
     then ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_copies``.
 
     A null source is a source of its own, after all others.  Null and empty
-    texts have no words.  Rows that repeat an id are drawn alike, and an empty
-    table gives an empty result.
+    texts have no words.  Rows that repeat an id are drawn alike, and rows without
+    one by their text.  Input columns with the names of added ones are replaced.
+    An empty table gives an empty result.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
-    rates = stored(repetition_rates(sizes, source_targets(sizes, weights, max_repeats), seed), "mix_rates")
-    rates = rates.select(*(F.col(c).alias(f"mix_{c}") for c in rates.columns))
-    drawn = (_draw(seed) < F.col("mix_cutoff")).cast("int")
-    return documents.join(rates, F.col("source").eqNullSafe(F.col("mix_source")), "left").select(
-        *(documents[c] for c in documents.columns),
-        word_count(documents["text"]).alias("mix_size"),
-        "mix_source_size",
-        "mix_target",
-        (F.col("mix_whole") + F.coalesce(drawn, F.lit(0))).cast("int").alias("mix_copies"),
+    sizes = documents.select(_draw(seed).alias("draw"), "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes, "mix_sizes")
+    rates = stored(repetition_rates(sizes, source_targets(sizes, weights, max_repeats)), "mix_rates")
+    rates = rates.select(F.col("source").alias("rate_source"), F.struct("*").alias("rate"))
+    kept = [c for c in documents.columns if c not in ADDED_COLUMNS]
+    drawn = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("document"), _draw(seed).alias("draw"), word_count(F.col("text")).alias("size")
+    )
+    copies = F.col("rate.whole") + F.coalesce((F.col("draw") < F.col("rate.cutoff")).cast("int"), F.lit(0))
+    added = [F.col("size"), F.col("rate.source_size"), F.col("rate.target"), copies.cast("int")]
+    return drawn.join(rates, F.col("document.source").eqNullSafe(F.col("rate_source")), "left").select(
+        *(F.col(f"document.`{c}`").alias(c) for c in kept),
+        *(column.alias(name) for column, name in zip(added, ADDED_COLUMNS, strict=True)),
     )
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
     """One row for each copy the mix takes, with the input's columns only."""
-    columns = [c for c in mixed.columns if not c.startswith("mix_")]
-    copies = F.explode(F.expr("array_repeat(0, mix_copies)")).alias("mix_copy")
+    columns = [F.col(f"`{c}`") for c in mixed.columns if c not in ADDED_COLUMNS]
+    copies = F.explode(F.expr("array_repeat(0, mix_copies)")).alias("mix_copies")
     return mixed.select(*columns, copies).select(*columns)
 
 

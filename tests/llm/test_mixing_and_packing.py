@@ -27,6 +27,17 @@ def _shared_out(sizes: dict[str, int]) -> dict[str, float]:
         targets |= {s: 3.0 * sizes[s] for s in over}
 
 
+def test_documents_without_an_id_are_drawn_by_their_text(spark):
+    rows = [(None, f"text {i} of many words", "a", "clash") for i in range(300)] + [(i, "word " * 5, "b", "clash") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_source string")
+    mixed = source_mixing.mix_sources(documents)
+    assert {r.mix_source for r in mixed.collect()} == {"clash"}
+    copies = [r.mix_copies for r in mixed.where("source = 'a'").collect()]
+    # Source a has a third of the weight and half of the words.
+    assert len(copies) == 300 and 170 <= sum(copies) <= 230
+    assert source_mixing.emit_copies(mixed).columns == documents.columns
+
+
 def test_mix_reaches_the_targets(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randrange(1, 40), draw.choice(["a", "b", "b", "b", "b", "é", None]), "t", 1, "n") for i in range(3000)]
