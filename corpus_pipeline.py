@@ -24,10 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the boilerplate lines of each source from its documents."""
-    cleaned = site_lines.drop_boilerplate_lines(docs).drop("dropped_lines")
+    cleaned = site_lines.drop_boilerplate_lines(docs, count_column=None)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and draw documents so that sources reach their target weights."""
-    return source_mixing.emit_copies(source_mixing.mix_sources(docs))
+    # The whole row travels as one column, so no name of its columns can clash.
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return source_mixing.emit_copies(source_mixing.mix_sources(rows)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
