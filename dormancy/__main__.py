@@ -17,16 +17,30 @@ from pyspark.sql import SparkSession
 
 from dormancy.plans import (
     backfill,
+    block_jobs,
     enrichment_jobs,
     extraction_jobs,
     feature_jobs,
     forecast_jobs,
+    model_choice,
     model_jobs,
     retention_jobs,
+    usage_jobs,
 )
 from dormancy.plans.study import DEFAULT_STUDY
 
-MODULES = [extraction_jobs, backfill, feature_jobs, enrichment_jobs, model_jobs, forecast_jobs, retention_jobs]
+MODULES = [
+    extraction_jobs,
+    backfill,
+    usage_jobs,
+    feature_jobs,
+    block_jobs,
+    enrichment_jobs,
+    model_jobs,
+    forecast_jobs,
+    model_choice,
+    retention_jobs,
+]
 
 
 def jobs() -> dict:
