@@ -101,9 +101,14 @@ def finish_daily(counted: DataFrame, tz: str = "UTC", default_install: bool = Tr
 
 
 def daily_counts(raw: DataFrame, app_keys: AppKeys, day: Column, tz: str = "UTC") -> DataFrame:
-    """Counts of the kept events: those of the allow-listed apps with a device id."""
+    """Counts of the kept events: those of the allow-listed apps with a device id.
+
+    Apps are matched after counting.  A join by app before it would let Spark
+    count all events of one app in one task.  Spark still filters first when the
+    apps are a list or a table that it knows to be small.
+    """
     flat = flatten_events(raw.withColumn("_day", day), extra=["_day"])
-    return count_events(keep_apps(flat.where(F.col("tdid").isNotNull()), app_keys), F.col("_day"), tz)
+    return keep_apps(count_events(flat.where(F.col("tdid").isNotNull()), F.col("_day"), tz), app_keys)
 
 
 def daily_activity(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
+import re
 
+from builders import raw_rows
 from dormancy.operators.extract import daily_activity
 from dormancy.operators.features import action_features
 from dormancy.operators.windows import lookback_window
@@ -98,3 +101,18 @@ def test_hot_device_is_combined_before_the_shuffle(spark):
     shuffle = next(i for i, d in enumerate(details) if "Arguments: hashpartitioning(" in d)
     final = next(i for i, d in enumerate(details) if "Functions [1]: [count(1)]" in d)
     assert partial < shuffle < final
+
+
+def test_events_of_one_app_are_counted_in_many_tasks(spark):
+    day = dt.date(2026, 9, 1)
+    raw = raw_rows(spark, [(f"u{i}", 1_788_220_800_000, 1, "A", None, "m", day) for i in range(200)])
+    # Spark can't tell that this table is short.
+    apps = spark.range(3_000_000).selectExpr("'A' AS appKey").distinct()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = daily_activity(raw, apps)
+        plan = _plan(counts)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert counts.count() == 200
+    assert re.search(r"hashpartitioning\(\w+#\d+, tdid#", plan)
