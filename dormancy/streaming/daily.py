@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dormancy.operators import extract as ext
 from dormancy.sources.raw_events import RAW_EVENT_SCHEMA
 from dormancy.sources.sinks import folder_names, mark_path, overwrite_days
+from dormancy.sources.workspace import stored
 from dormancy.streaming.deltas import daily_rows, day_deltas, delta_days, store_batch
 
 PUBLISHED_FOLDER = "_published"
@@ -150,7 +151,13 @@ def start_daily_stream(
     With ``distinct_events`` rows that are equal in ``eventId`` count once.  The
     ids of a day are kept with the checkpoint until a later upload day has begun,
     so copies may arrive in other batches of their upload day.
+
+    A table of ``app_keys`` is stored once, when the stream starts.  Spark then
+    knows its size before each batch, and need not gather the events of an app in
+    one task to match a short list.
     """
+    if isinstance(app_keys, DataFrame):
+        app_keys = stored(app_keys, "tracked_apps")
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

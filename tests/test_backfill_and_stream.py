@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import d, raw_rows
 from dormancy.operators.extract import DAILY_COLUMNS, daily_activity
 from dormancy.plans.backfill import backfill_daily, completed_days, run_key_for
-from dormancy.streaming.daily import apply_batch, read_daily_table, start_daily_stream
+from dormancy.streaming.daily import apply_batch, publish_open_days, read_daily_table, start_daily_stream
 
 DAY_MS = 86_400_000
 BASE = 1_788_220_800_000  # 2026-09-01 00:00 UTC
@@ -229,3 +229,24 @@ def test_repeated_events_count_once_across_batches_and_restarts(spark, scratch):
             start_daily_stream(spark, landing, target, checkpoint, ["A"], distinct_events=True).awaitTermination()
     expected = daily_activity(raw.where("log_day <= '2026-09-03'"), ["A"])
     assert _rows(read_daily_table(spark, target)) == _rows(expected)
+
+
+def _one_busy_day(spark):
+    return raw_rows(spark, [(f"u{i}", BASE + i, 1, "A", None, f"m{i}", d("2026-09-01")) for i in range(400)])
+
+
+def _data_files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_stream_spreads_the_events_of_one_app(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "daily")
+    _one_busy_day(spark).write.parquet(landing)
+    # Spark can't tell that this table is short.
+    apps = spark.range(3_000_000).selectExpr("'A' AS appKey").distinct()
+    start_daily_stream(
+        spark, landing, target, os.path.join(scratch, "c"), apps, publish="on_close", distinct_events=True
+    ).awaitTermination()
+    assert len(_data_files(os.path.join(target, "_deltas", "day=2026-09-01"))) > 1
+    publish_open_days(spark, target)
+    assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(_one_busy_day(spark), ["A"]))
