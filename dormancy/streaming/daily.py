@@ -60,17 +60,22 @@ def apply_batch(
     tz: str = "UTC",
     files_per_day: int | None = None,
     publish: str = "each_batch",
+    session: SparkSession | None = None,
 ) -> None:
     """Store one batch's delta, then publish days (idempotent per batch).
 
     ``each_batch`` rebuilds every day the batch touched; ``on_close``
     rebuilds only days that a later upload day has closed.
+
+    Days are rebuilt in ``session``, by default that of the batch.  The session
+    of a stream that keeps state doesn't adapt its plans, and so would write each
+    day in one task.
     """
     if publish not in ("each_batch", "on_close"):
         raise ValueError(f"unknown publish mode {publish!r}")
     counts = ext.daily_counts(batch, app_keys, F.col("log_day"), tz)
     touched = store_batch(counts, target, stream, batch_id)
-    spark = batch.sparkSession
+    spark = session or batch.sparkSession
     if publish == "each_batch":
         rebuild_days(spark, target, touched, tz, files_per_day)
         return
@@ -168,7 +173,7 @@ def start_daily_stream(
     def add(batch: DataFrame, batch_id: int) -> None:
         # The checkpoint names the stream; a new checkpoint means a new stream.
         stream = spark.read.schema("id STRING").json(f"{checkpoint}/metadata").first()["id"]
-        apply_batch(batch, batch_id, stream, target, app_keys, tz, files_per_day, publish)
+        apply_batch(batch, batch_id, stream, target, app_keys, tz, files_per_day, publish, spark)
 
     writer = events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     if available_now:

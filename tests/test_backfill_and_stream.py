@@ -250,3 +250,25 @@ def test_stream_spreads_the_events_of_one_app(spark, scratch):
     assert len(_data_files(os.path.join(target, "_deltas", "day=2026-09-01"))) > 1
     publish_open_days(spark, target)
     assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(_one_busy_day(spark), ["A"]))
+
+
+def test_stream_with_distinct_events_writes_a_busy_day_in_several_tasks(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "daily")
+    _one_busy_day(spark).write.parquet(landing)
+    # Small sizes make these few rows a large day.
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        start_daily_stream(
+            spark, landing, target, os.path.join(scratch, "c"), ["A"], distinct_events=True
+        ).awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(_data_files(os.path.join(target, "day=2026-09-01"))) > 1
+    assert _rows(read_daily_table(spark, target)) == _rows(daily_activity(_one_busy_day(spark), ["A"]))
