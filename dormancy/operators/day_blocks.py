@@ -60,18 +60,20 @@ def _block_start(date: Column, days: Column) -> Column:
     return F.date_sub(date, F.pmod(offset, days))
 
 
-def block_summaries(counts: DataFrame) -> DataFrame:
+def block_summaries(counts: DataFrame, tasks: int | None = None) -> DataFrame:
     """A user's activity summed up over each block, from ``folder_counts``.
 
     ``block_days`` and ``block_start`` name the block, ``first`` and
     ``receiveTime`` are the first and last active date.  Only one row for each
     user and date is put in order, however many profiles a device reports.
+    Users are spread over ``tasks`` tasks; by default Spark chooses their number.
     """
     totals = day_totals(counts.where(~F.col("scattered")), by=["appKey"]).withColumn("scattered", F.lit(False))
     scattered = counts.where("scattered").select(*USER, "receiveTime", "scattered").distinct()
     ordered = Window.partitionBy(*USER).orderBy("receiveTime")
+    dates = totals.unionByName(scattered, allowMissingColumns=True)
     days = (
-        totals.unionByName(scattered, allowMissingColumns=True)
+        (dates.repartition(tasks, *USER) if tasks else dates)
         .withColumn("part", F.count_if("scattered").over(ordered))
         .withColumn("previous", F.when(~F.lag("scattered").over(ordered), F.lag("receiveTime").over(ordered)))
         .where(~F.col("scattered"))

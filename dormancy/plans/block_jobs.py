@@ -13,21 +13,29 @@ from dormancy.sources.tables import read_table
 from dormancy.sources.workspace import new_run_folder, stored
 
 
-def store_day_blocks(activity: DataFrame, target: str) -> None:
+#: A row becomes part of a block of every length, so tasks hold several times as many.
+ROWS_PER_TASK = 250_000
+
+
+def store_day_blocks(activity: DataFrame, target: str, rows_per_task: int = ROWS_PER_TASK) -> None:
     """Write the ``summaries``, ``profiles`` and ``scattered`` tables of all apps under ``target``.
 
     Rows are laid out by block, or by folder, so that a window's filter skips
     most files and row groups, and by user within one, so that a busy day
     spreads over many files.  Store the blocks anew when day folders change.
+
+    The number of tasks follows that of the rows, so the memory of a task stays
+    the same however long the history is.
     """
     counts = stored(folder_counts(activity), "folder_counts")
+    tasks = 1 + counts.count() // rows_per_task
     tables = {
-        "summaries": (block_summaries(counts), ["block_days", "block_start", "tdid"]),
+        "summaries": (block_summaries(counts, tasks), ["block_days", "block_start", "tdid"]),
         "profiles": (block_profiles(counts), ["block_start", "tdid"]),
         "scattered": (counts.where("scattered"), ["day", "tdid"]),
     }
     for name, (rows, layout) in tables.items():
-        laid_out = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        laid_out = rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
         laid_out.write.mode("overwrite").parquet(f"{target}/{name}")
 
 

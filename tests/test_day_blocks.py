@@ -63,3 +63,12 @@ def test_cover_is_gapless_and_short(days):
             at += dt.timedelta(days=length)
         assert at == first + dt.timedelta(days=days)
         assert len(blocks) <= days // BLOCK_DAYS[-1] + 6
+
+
+def test_tasks_follow_the_number_of_rows(spark, activity, scratch):
+    store_day_blocks(activity, scratch, rows_per_task=20)
+    files = spark.read.parquet(f"{scratch}/summaries").select("_metadata.file_path").distinct().count()
+    assert files > 3
+    study = Study(watch_day="2017-07-01", period=14, min_active=0, min_tenure=-10)
+    expected = action_features(lookback_window(activity, "A", "2017-07-01", 14), "2017-07-01", 14, 0, -10)
+    assert _rows(block_features(spark, scratch, "A", study)) == _rows(expected)
